@@ -8,10 +8,14 @@ appends) write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storebridge.config import SyncConfig
-from storebridge.operators import catalog, pricing, reports
+from storebridge.operators import capture, catalog, outbox, pricing, reports, sync
+from storebridge.plans import capture as capture_plan
+from storebridge.session import run_dir
 from storebridge.sources import erp as erp_src
 from storebridge.sources import shop as shop_src
 from storebridge.sources.tables import Tables, read_table
@@ -19,6 +23,11 @@ from storebridge.sources.tables import Tables, read_table
 DEFAULT = SyncConfig()
 
 
+def run_clock() -> datetime:
+    """Wall-clock time of a run in UTC, to the microsecond, without zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 # -- catalogue --------------------------------------------------------------
 
 def product_details(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +131,150 @@ def scan_shop(spark: SparkSession, root: str) -> DataFrame:
 def scan_erp(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return erp_src.scan_erp(t.erp_stock, t.shop_products, DEFAULT.store)
+
+
+# -- change capture -------------------------------------------------------------
+
+def stock_inserts(spark: SparkSession, root: str) -> DataFrame:
+    return capture.stock_inserts(read_table(spark, root, "erp_stock"))
+
+
+def stock_updates(spark: SparkSession, root: str) -> DataFrame:
+    return capture.stock_updates(read_table(spark, root, "erp_stock"))
+
+
+def product_inserts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capture.product_inserts(t.erp_products, t.product_lines, t.web_categories)
+
+
+def product_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capture.product_updates(t.erp_products, t.product_lines, t.web_categories)
+
+
+def price_inserts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capture.price_inserts(t.erp_prices, t.erp_products)
+
+
+def price_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capture.price_updates(t.erp_prices, t.erp_products)
+
+
+def category_changes(spark: SparkSession, root: str) -> DataFrame:
+    return capture.category_changes(read_table(spark, root, "web_categories"))
+
+
+def sale_events(spark: SparkSession, root: str) -> DataFrame:
+    return capture.sale_events(read_table(spark, root, "erp_sales"))
+
+
+def encode_payloads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capture.encode_payloads(t.erp_products, t.product_lines, t.web_categories)
+
+
+def capture_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Capture every change between the two latest snapshots and append the
+    events to a copy of the outbox under the shared folder; returns the
+    appended events as they landed."""
+    t = Tables(spark, root)
+    return capture_plan.capture_and_append(spark, t, run_dir(spark, "outbox"), run_time=run_clock())
+
+
+# -- outbox -----------------------------------------------------------------
+
+def compact_outbox(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.compact_outbox(read_table(spark, root, "sync_outbox"), DEFAULT.compact_limit)
+
+
+def compact_outbox_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.compact_outbox(read_table(spark, root, "sync_outbox"), DEFAULT.compact_limit, by_store=True)
+
+
+def route_events(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.route_events(read_table(spark, root, "sync_outbox"))
+
+
+def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.decoded_outbox(read_table(spark, root, "sync_outbox"))
+
+
+def outbox_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.outbox_backlog(read_table(spark, root, "sync_outbox"))
+
+
+def latest_per_sku(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.latest_per_sku(read_table(spark, root, "sync_outbox"))
+
+
+def purge_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    o = read_table(spark, root, "sync_outbox")
+    return outbox.purge_by_sku(o, outbox.latest_per_sku(o))
+
+
+def purge_outbox(spark: SparkSession, root: str) -> DataFrame:
+    o = read_table(spark, root, "sync_outbox")
+    return outbox.purge_outbox(o, outbox.compact_outbox(o, DEFAULT.compact_limit))
+
+
+def purge_outbox_bounded(spark: SparkSession, root: str) -> DataFrame:
+    o = read_table(spark, root, "sync_outbox")
+    return outbox.purge_outbox_bounded(o, outbox.compact_outbox(o, DEFAULT.compact_limit, by_store=True))
+
+
+# -- incremental sync ---------------------------------------------------------
+
+def _cycle(spark: SparkSession, root: str, by_store: bool = False):
+    t = Tables(spark, root)
+    return t, outbox.compact_outbox(t.sync_outbox, DEFAULT.compact_limit, by_store=by_store)
+
+
+def match_shop(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    return sync.match_shop(c, t.shop_products)
+
+
+def product_patches(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    return sync.product_patches(c, t.shop_products)
+
+
+def price_patches(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    return sync.price_patches(c, t.shop_products)
+
+
+def stock_patches(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    return sync.stock_patches(c, t.shop_products, DEFAULT.store)
+
+
+def drop_noop_patches(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    s = t.shop_products
+    return sync.drop_noop_patches(sync.product_patches(c, s), sync.price_patches(c, s),
+                                  sync.stock_patches(c, s, DEFAULT.store))
+
+
+def first_create_per_sku(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    return sync.first_create_per_sku(sync.match_shop(c, t.shop_products))
+
+
+def backfill_products(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root)
+    return sync.backfill_products(c, t.shop_products, t.erp_products, t.erp_prices)
+
+
+def safe_create_payloads(spark: SparkSession, root: str) -> DataFrame:
+    t, c = _cycle(spark, root, by_store=True)
+    return sync.safe_create_payloads(c, t.shop_products, t.erp_products, t.product_lines, t.web_categories,
+                                     t.erp_stock, t.erp_prices, DEFAULT)
+
+
+def category_payloads(spark: SparkSession, root: str) -> DataFrame:
+    _, c = _cycle(spark, root)
+    return sync.category_payloads(c)

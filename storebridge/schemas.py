@@ -104,3 +104,10 @@ CATEGORY_REPLIES = (
 
 OUTBOX_OUT_COLUMNS = ["id", "tipo", "crud", "codigo_item", "codigo_tienda", "stock", "infojson",
                       "fecha_transaccion", "fecha_actualizacion_stock"]
+
+
+def columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a flat DDL column list."""
+    import re
+    parts = re.split(r",\s*(?![^()<>]*[)>])", ddl)
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
