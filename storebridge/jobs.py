@@ -11,10 +11,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
-from storebridge.operators import capture, catalog, outbox, pricing, reports, sync
+from storebridge.operators import capture, catalog, orders, outbox, pricing, reports, sync
 from storebridge.plans import capture as capture_plan
+from storebridge.plans import intake
 from storebridge.session import run_dir
 from storebridge.sources import erp as erp_src
 from storebridge.sources import shop as shop_src
@@ -278,3 +280,117 @@ def safe_create_payloads(spark: SparkSession, root: str) -> DataFrame:
 def category_payloads(spark: SparkSession, root: str) -> DataFrame:
     _, c = _cycle(spark, root)
     return sync.category_payloads(c)
+
+
+# -- order intake -------------------------------------------------------------
+
+# Secret that signs the deliveries of the bundled sample data.  Real runs pass
+# their own through the Spark setting ``spark.storebridge.webhookSecret``.
+SAMPLE_WEBHOOK_SECRET = "wh-demo-secret-7Qx2"
+
+
+def intake_config(spark: SparkSession) -> SyncConfig:
+    secret = spark.conf.get("spark.storebridge.webhookSecret", None) or SAMPLE_WEBHOOK_SECRET
+    return DEFAULT.with_(secret=secret)
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    return orders.classify_deliveries(read_table(spark, root, "webhook_deliveries"), intake_config(spark).secret)
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return orders.parse_orders(_classified(spark, root))
+
+
+def verify_signatures(spark: SparkSession, root: str) -> DataFrame:
+    return orders.verify_signatures(read_table(spark, root, "webhook_deliveries"), intake_config(spark).secret)
+
+
+def classify_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return _classified(spark, root).select("delivery_id", "verdict")
+
+
+def parse_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _parsed(spark, root).select(*orders.PARSED_COLUMNS)
+
+
+def billing_fields(spark: SparkSession, root: str) -> DataFrame:
+    return orders.billing_fields(_parsed(spark, root))
+
+
+def order_notes(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_notes(_parsed(spark, root))
+
+
+def order_times(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_times(_parsed(spark, root), DEFAULT.zone)
+
+
+def vat_split(spark: SparkSession, root: str) -> DataFrame:
+    return orders.vat_amounts(_parsed(spark, root), DEFAULT.vat_rate)
+
+
+def shipping_charge_lines(spark: SparkSession, root: str) -> DataFrame:
+    return orders.shipping_charge_lines(_parsed(spark, root), DEFAULT)
+
+
+def new_orders(spark: SparkSession, root: str) -> DataFrame:
+    ledger = orders.ledger_ids(read_table(spark, root, "sync_outbox"))
+    return orders.new_orders(_parsed(spark, root), ledger).select("order_id", "delivery_id")
+
+
+def flag_synced(spark: SparkSession, root: str) -> DataFrame:
+    ledger = orders.ledger_ids(read_table(spark, root, "sync_outbox"))
+    return orders.flag_synced(_parsed(spark, root), ledger)
+
+
+def _intake(spark: SparkSession, root: str) -> intake.IntakeResult:
+    t = Tables(spark, root)
+    return intake.ingest(t.webhook_deliveries, t.sync_outbox, t.erp_prices, t.exchange_rates, t.erp_proformas,
+                         intake_config(spark))
+
+
+def assign_proforma_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    cands = orders.intake_candidates(_parsed(spark, root), orders.ledger_ids(t.sync_outbox))
+    return orders.assign_proforma_ids(cands, orders.last_proforma_id(t.erp_proformas))
+
+
+def proforma_headers(spark: SparkSession, root: str) -> DataFrame:
+    return _intake(spark, root).headers
+
+
+def proforma_lines(spark: SparkSession, root: str) -> DataFrame:
+    return _intake(spark, root).lines
+
+
+def ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _intake(spark, root).ledger
+
+
+def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One intake run over all landed deliveries into a fresh store; returns
+    each delivery's outcome as committed."""
+    t = Tables(spark, root)
+    return intake.run_intake(spark, t.webhook_deliveries, t, run_dir(spark, "intake"), intake_config(spark),
+                             batch_id=0, run_time=run_clock())
+
+
+def commit_proformas(spark: SparkSession, root: str) -> DataFrame:
+    """Land one intake batch in one write and read the three tables back from it:
+    one row per committed order with its header, line count and ledger status."""
+    t = Tables(spark, root)
+    path = run_dir(spark, "intake")
+    intake.run_intake(spark, t.webhook_deliveries, t, path, intake_config(spark), batch_id=0, run_time=run_clock())
+    return intake.committed_orders(spark.read.parquet(path))
+
+
+def purge_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Undo the web orders whose ledger status is cancelled, landing the three
+    reduced tables together; returns what was removed."""
+    t = Tables(spark, root)
+    o = t.sync_outbox
+    ids = o.filter((F.col("tipo") == 3) & (F.col("ecommerce_status") == 5)).select("id_venta")
+    result = intake.purge_orders(ids, o, t.erp_proformas, t.erp_proforma_lines)
+    intake.write_purge(result, run_dir(spark, "purge"))
+    return result["report"]
