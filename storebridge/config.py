@@ -21,7 +21,7 @@ class SyncConfig:
     secret         Webhook signing secret; required by order intake.
     usuario        ERP user recorded on web quotations.
     batch_size     SKUs per full-sync request (10 to 100).
-    compact_limit  Events taken by one incremental sync cycle.
+    compact_limit  Events taken by one incremental sync cycle; None takes every pending group.
     safe           Use the loss-free variants of compaction, purge and creates.
     """
 
@@ -38,14 +38,14 @@ class SyncConfig:
     invoice_name: str = "CClientes Varios Venta Online"
     invoice_number: str = "0"
     batch_size: int = 50
-    compact_limit: int = 100
+    compact_limit: int | None = 100
     safe: bool = False
 
     def __post_init__(self) -> None:
         if not 10 <= self.batch_size <= 100:
             raise ValueError(f"batch_size must be between 10 and 100, got {self.batch_size}")
-        if self.compact_limit < 1:
-            raise ValueError("compact_limit must be positive")
+        if self.compact_limit is not None and self.compact_limit < 1:
+            raise ValueError("compact_limit must be positive or None (no limit)")
 
     def with_(self, **changes) -> "SyncConfig":
         return replace(self, **changes)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from storebridge.config import SyncConfig
 from storebridge.operators import capture, catalog, orders, outbox, pricing, reports, sync
 from storebridge.plans import capture as capture_plan
-from storebridge.plans import intake
-from storebridge.session import run_dir
+from storebridge.plans import full_sync, intake, sync_cycle
+from storebridge.session import run_dir, shared_dir
 from storebridge.sources import erp as erp_src
 from storebridge.sources import shop as shop_src
 from storebridge.sources.tables import Tables, read_table
@@ -394,3 +394,33 @@ def purge_orders(spark: SparkSession, root: str) -> DataFrame:
     result = intake.purge_orders(ids, o, t.erp_proformas, t.erp_proforma_lines)
     intake.write_purge(result, run_dir(spark, "purge"))
     return result["report"]
+
+
+# -- sync cycles and full sync ------------------------------------------------
+
+def plan_sync(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental cycle over the pending outbox: what is sent and acknowledged."""
+    t = Tables(spark, root)
+    return sync_cycle.plan_sync(t.sync_outbox, t.shop_products, t.erp_products, t.erp_prices, DEFAULT)
+
+
+def sync_convergence(spark: SparkSession, root: str) -> DataFrame:
+    """Loss-free cycles, each taking every pending group, until the outbox has
+    nothing left to send; one row per cycle."""
+    t = Tables(spark, root)
+    return sync_cycle.sync_convergence(spark, t, run_dir(spark, "converge"),
+                                       DEFAULT.with_(safe=True, compact_limit=None))
+
+
+def batch_requests(spark: SparkSession, root: str) -> DataFrame:
+    """SKU, request number and action of the full catalogue; the request
+    documents themselves are written by ``resume_full_sync``."""
+    return full_sync.batch_requests(full_catalog(spark, root), DEFAULT.batch_size)
+
+
+def resume_full_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Run (or resume) the full sync into a fresh state folder and return what was sent."""
+    state = full_sync.new_state_dir(shared_dir(spark))
+    cat = full_catalog(spark, root)
+    full_sync.run_full_sync(spark, cat, state, DEFAULT.batch_size)
+    return full_sync.sent_catalog(spark, cat, state)

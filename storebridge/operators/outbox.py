@@ -176,26 +176,36 @@ def purge_by_sku(outbox: DataFrame, sent: DataFrame) -> DataFrame:
     return fam.join(skus, item_key() == skus["k"], "left_semi").select("id")
 
 
-def purge_outbox(outbox: DataFrame, acknowledged: DataFrame) -> DataFrame:
+def _small(df: DataFrame, bounded: bool) -> DataFrame:
+    """Broadcast a side only when its size is bounded by the cycle limit;
+    otherwise Spark picks the join from measured sizes."""
+    return F.broadcast(df) if bounded else df
+
+
+def purge_outbox(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = True,
+                 family: list[int] = PRODUCT_TYPES) -> DataFrame:
     """Ids removed after a cycle: the acknowledged product events plus every
     product event whose SKU and whose operation each occur among them, of any
-    id, so later unsent events go too."""
-    ack = acknowledged.filter(F.col("tipo").isin(PRODUCT_TYPES))
-    skus = F.broadcast(ack.select(item_key().alias("k")).distinct())
-    cruds = F.broadcast(ack.select(F.col("crud").alias("c")).distinct())
-    fam = outbox.filter(F.col("tipo").isin(PRODUCT_TYPES))
+    id, so later unsent events go too.  ``bounded`` says the acknowledged set
+    is limited by the cycle size; ``family`` is the event types purged together
+    (product events by default, ``[10]`` for categories)."""
+    ack = acknowledged.filter(F.col("tipo").isin(family))
+    skus = _small(ack.select(item_key().alias("k")).distinct(), bounded)
+    cruds = F.broadcast(ack.select(F.col("crud").alias("c")).distinct())  # at most the few operation codes
+    fam = outbox.filter(F.col("tipo").isin(family))
     similar = (fam.join(skus, item_key() == skus["k"], "left_semi")
                .join(cruds, fam["crud"] == cruds["c"], "left_semi").select("id"))
     return ack.select("id").union(similar).distinct()
 
 
-def purge_outbox_bounded(outbox: DataFrame, acknowledged: DataFrame) -> DataFrame:
+def purge_outbox_bounded(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = True,
+                         family: list[int] = PRODUCT_TYPES) -> DataFrame:
     """Ids removed after a cycle without losing work: events of the same SKU,
     type, operation and store as an acknowledged one and not newer than it."""
-    ack = F.broadcast(acknowledged.filter(F.col("tipo").isin(PRODUCT_TYPES)).select(
+    ack = _small(acknowledged.filter(F.col("tipo").isin(family)).select(
         item_key().alias("a_k"), F.col("tipo").alias("a_tipo"), F.col("crud").alias("a_crud"),
-        F.col("codigo_tienda").alias("a_store"), F.col("id").alias("a_id")))
-    fam = outbox.filter(F.col("tipo").isin(PRODUCT_TYPES))
+        F.col("codigo_tienda").alias("a_store"), F.col("id").alias("a_id")), bounded)
+    fam = outbox.filter(F.col("tipo").isin(family))
     cond = ((item_key() == ack["a_k"]) & (fam["tipo"] == ack["a_tipo"]) & (fam["crud"] == ack["a_crud"])
             & fam["codigo_tienda"].eqNullSafe(ack["a_store"]) & (fam["id"] <= ack["a_id"]))
     return fam.join(ack, cond, "left_semi").select("id")
