@@ -18,6 +18,9 @@ from storebridge.operators import capture, catalog, orders, outbox, pricing, rep
 from storebridge.plans import capture as capture_plan
 from storebridge.plans import full_sync, intake, sync_cycle
 from storebridge.session import run_dir, shared_dir
+from storebridge.streaming import orders as stream_orders
+from storebridge.streaming import outbox as stream_outbox
+from storebridge.streaming.sources import landed_stream
 from storebridge.sources import erp as erp_src
 from storebridge.sources import shop as shop_src
 from storebridge.sources.tables import Tables, read_table
@@ -424,3 +427,33 @@ def resume_full_sync(spark: SparkSession, root: str) -> DataFrame:
     cat = full_catalog(spark, root)
     full_sync.run_full_sync(spark, cat, state, DEFAULT.batch_size)
     return full_sync.sent_catalog(spark, cat, state)
+
+
+# -- streams ----------------------------------------------------------------
+
+def latest_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed outbox through the compaction state and return the view it keeps."""
+    events = landed_stream(spark, root, "sync_outbox", files="sync_outbox.parquet")
+    base = run_dir(spark, "latest-events")
+    stream_outbox.run_latest_event_stream(events, f"{base}/view", f"{base}/checkpoint").awaitTermination()
+    return stream_outbox.latest_events(spark, f"{base}/view")
+
+
+def order_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed deliveries through intake and return every delivery's outcome."""
+    t = Tables(spark, root)
+    deliveries = landed_stream(spark, root, "webhook_deliveries", files="webhook_deliveries.parquet")
+    base = run_dir(spark, "order-stream")
+    stream_orders.run_order_stream(spark, deliveries, t, f"{base}/store", f"{base}/checkpoint",
+                                   intake_config(spark)).awaitTermination()
+    return intake.outcomes_view(spark.read.parquet(f"{base}/store"))
+
+
+def outbox_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed outbox through timed sync cycles; returns each cycle's plan rows."""
+    t = Tables(spark, root)
+    events = landed_stream(spark, root, "sync_outbox", files="sync_outbox.parquet")
+    base = run_dir(spark, "outbox-stream")
+    stream_outbox.run_outbox_stream(spark, events, t, f"{base}/state", f"{base}/checkpoint",
+                                    DEFAULT).awaitTermination()
+    return spark.read.parquet(f"{base}/state/cycles")

@@ -38,8 +38,8 @@ def ingest(deliveries: DataFrame, outbox: DataFrame, prices: DataFrame, rates: D
     last_id: Column = O.last_proforma_id(proformas)
     if store is not None:
         classified = classified.join(store.select("delivery_id"), "delivery_id", "left_anti")
-        booked = store.filter(F.col("outcome") == "new").select("order_id")
-        ledger = ledger.unionByName(booked).distinct()
+        seen = store.filter(F.col("accepted") & F.col("order_id").isNotNull()).select("order_id")
+        ledger = ledger.unionByName(seen).distinct()
         last_id = F.greatest(last_id, store.select(F.coalesce(F.max("negr"), F.lit(0))).scalar())
     parsed = O.parse_orders(classified)
     has_rate = rates.select(F.count(F.lit(1)) > 0).scalar()
@@ -74,7 +74,8 @@ def ingest(deliveries: DataFrame, outbox: DataFrame, prices: DataFrame, rates: D
               .when(~F.col("bookable"), F.col("reject_reason")))
     outcomes = j.select("delivery_id", "order_id", outcome.alias("outcome"),
                         F.when(outcome == "new", F.col("negr")).alias("negr"),
-                        F.when(outcome == "rejected", reason).alias("reason"))
+                        F.when(outcome == "rejected", reason).alias("reason"),
+                        (accepted & F.col("is_obj") & F.col("order_id").isNotNull()).alias("accepted"))
     return IntakeResult(outcomes, headers, lines, ledger_rows)
 
 
@@ -146,6 +147,8 @@ def run_intake(spark: SparkSession, deliveries: DataFrame, tables, store_path: s
                batch_id: int, run_time) -> DataFrame:
     """Plan a run against the store, land it in one write, return the new outcomes."""
     store = read_store(spark, store_path)
+    if store is not None:
+        store = store.filter(F.col("batch_id") != batch_id)
     result = ingest(deliveries, tables.sync_outbox, tables.erp_prices, tables.exchange_rates,
                     tables.erp_proformas, cfg, store)
     write_batch(nested_batch(result, run_time), store_path, batch_id)
