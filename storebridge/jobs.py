@@ -298,7 +298,7 @@ def intake_config(spark: SparkSession) -> SyncConfig:
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return orders.classify_deliveries(read_table(spark, root, "webhook_deliveries"), intake_config(spark).secret)
+    return orders.prepare_deliveries(read_table(spark, root, "webhook_deliveries"), intake_config(spark).secret)
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:

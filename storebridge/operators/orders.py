@@ -43,52 +43,27 @@ LEDGER_SQL = "SELECT DISTINCT id_venta FROM sync_outbox WHERE tipo = 3 AND id_ve
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each delivery once (a delivery landed twice is an exact copy)."""
-    return deliveries.dropDuplicates(["delivery_id"])
+    """Each delivery once.  A delivery landed twice is an exact copy, so a hash
+    ``distinct`` suffices (it combines map-side and never sorts the bodies)."""
+    return deliveries.distinct()
 
 
 def _media_type(content_type: Column) -> Column:
     return F.lower(F.trim(F.split(F.coalesce(content_type, F.lit("")), ";").getItem(0)))
 
 
-def verify_signatures(deliveries: DataFrame, secret: str) -> DataFrame:
-    """``ok`` when the signature is the base64 HMAC-SHA256 of the raw body under ``secret``."""
-    return distinct_deliveries(deliveries).select(
-        "delivery_id", signature_matches(secret, F.col("body"), F.col("signature")).alias("ok"))
-
-
-def classify_deliveries(deliveries: DataFrame, secret: str) -> DataFrame:
-    """Verdict per delivery, first rule wins: no body → rejected; a form body
-    carrying ``webhook_id=<digit>`` → ping; not JSON content → rejected; bad
-    signature → rejected; body not valid JSON → rejected; else accepted.
-
-    Keeps every delivery column plus ``verdict``, ``reason`` and the parsed
-    body ``doc`` (VARIANT) for the next steps.
-    """
-    d = distinct_deliveries(deliveries)
-    media = _media_type(F.col("content_type"))
-    body = F.col("body")
-    doc = J.parse_strict(body)
-    rules = [
-        (body.isNull() | (body == ""), "rejected", "empty body"),
-        ((media == "application/x-www-form-urlencoded") & body.rlike("webhook_id=[0-9]"), "ping", None),
-        (media != "application/json", "rejected", "content type is not application/json"),
-        (~signature_matches(_secret(secret), body, F.col("signature")), "rejected", "signature mismatch"),
-        (doc.isNull(), "rejected", "body is not valid JSON"),
-    ]
-    verdict, reason = F.lit("accepted"), F.lit(None).cast("string")
-    for cond, v, r in reversed(rules):
-        verdict = F.when(cond, F.lit(v)).otherwise(verdict)
-        reason = F.when(cond, F.lit(r).cast("string")).otherwise(reason)
-    return d.select("*", verdict.alias("verdict"), reason.alias("reason"), doc.alias("doc"))
-
-
 def _secret(secret: str) -> str:
     if not secret:
         raise ValueError("a webhook secret is required")
     return secret
 
 
+def verify_signatures(deliveries: DataFrame, secret: str) -> DataFrame:
+    """``ok`` when the signature is the base64 HMAC-SHA256 of the raw body under ``secret``."""
+    return distinct_deliveries(deliveries).select(
+        "delivery_id", signature_matches(_secret(secret), F.col("body"), F.col("signature")).alias("ok"))
+
+
 def _line_item(x: Column) -> Column:
     return F.struct(J.any_field(x, "id", "bigint").alias("id"), J.any_field(x, "sku", "string").alias("sku"),
                     J.any_field(x, "name", "string").alias("name"),
@@ -116,27 +91,70 @@ def _total(doc: Column) -> Column:
     return F.coalesce(plain_decimal(text), J.number_field(doc, "total", "decimal(18,2)"))
 
 
-def parse_orders(classified: DataFrame) -> DataFrame:
-    """Typed order rows of accepted deliveries whose body is a JSON object.
+def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = True) -> DataFrame:
+    """Classify and parse each distinct delivery once.
+
+    Verdict, first rule wins: no body → rejected; a form body carrying
+    ``webhook_id=<digit>`` → ping; not JSON content → rejected; bad signature →
+    rejected; body not valid JSON → rejected; else accepted.  The signature is
+    checked on the raw body before the body is read.  For an accepted JSON
+    object the order fields are typed; otherwise they are null.
 
-    Carries ``received_at`` besides the order fields, for picking each order's
-    first delivery.
+    The body is parsed and the signature computed in a projection of their
+    own, so each happens once per delivery; the typed result is checkpointed
+    (``materialize``) because every intake step reads it.
     """
-    acc = classified.filter((F.col("verdict") == "accepted") & J.is_object(F.col("doc")))
+    secret = _secret(secret)
+    d = distinct_deliveries(deliveries)
+    media = _media_type(F.col("content_type"))
+    body = F.col("body")
+    first = d.select(
+        "delivery_id", "received_at", "body",
+        (body.isNull() | (body == "")).alias("_empty"),
+        ((media == "application/x-www-form-urlencoded") & F.coalesce(body.rlike("webhook_id=[0-9]"), F.lit(False)))
+        .alias("_ping"),
+        (media != "application/json").alias("_not_json_type"),
+        signature_matches(secret, body, F.col("signature")).alias("_sig_ok"),
+        J.parse_strict(body).alias("doc"))
+    rules = [
+        (F.col("_empty"), "rejected", "empty body"),
+        (F.col("_ping"), "ping", None),
+        (F.col("_not_json_type"), "rejected", "content type is not application/json"),
+        (~F.col("_sig_ok"), "rejected", "signature mismatch"),
+        (F.col("doc").isNull(), "rejected", "body is not valid JSON"),
+    ]
+    verdict, reason = F.lit("accepted"), F.lit(None).cast("string")
+    for cond, v, r in reversed(rules):
+        verdict = F.when(cond, F.lit(v)).otherwise(verdict)
+        reason = F.when(cond, F.lit(r).cast("string")).otherwise(reason)
     doc = F.col("doc")
-    return acc.select(
-        "delivery_id",
-        J.any_field(doc, "id", "bigint").alias("order_id"),
-        J.any_field(doc, "status", "string").alias("status"),
-        parse_local_iso(J.text_field(doc, "date_created")).alias("date_created"),
-        _total(doc).alias("total"),
-        J.any_field(doc, "billing.first_name", "string").alias("first_name"),
-        J.any_field(doc, "billing.last_name", "string").alias("last_name"),
-        J.any_field(doc, "billing.company", "string").alias("company"),
-        _array(doc, "line_items", _line_item).alias("line_items"),
-        _array(doc, "shipping_lines", _shipping_line).alias("shipping_lines"),
-        _array(doc, "meta_data", _meta_entry).alias("meta_data"),
-        "received_at")
+    is_obj = J.is_object(doc)
+    take = lambda c: F.when(is_obj, c)
+    out = first.select(
+        "delivery_id", "received_at", verdict.alias("verdict"), reason.alias("reason"), is_obj.alias("is_obj"),
+        take(J.any_field(doc, "id", "bigint")).alias("order_id"),
+        take(J.any_field(doc, "status", "string")).alias("status"),
+        take(parse_local_iso(J.text_field(doc, "date_created"))).alias("date_created"),
+        take(_total(doc)).alias("total"),
+        take(J.any_field(doc, "billing.first_name", "string")).alias("first_name"),
+        take(J.any_field(doc, "billing.last_name", "string")).alias("last_name"),
+        take(J.any_field(doc, "billing.company", "string")).alias("company"),
+        take(_array(doc, "line_items", _line_item)).alias("line_items"),
+        take(_array(doc, "shipping_lines", _shipping_line)).alias("shipping_lines"),
+        take(_array(doc, "meta_data", _meta_entry)).alias("meta_data"))
+    return out.checkpoint() if materialize else out
+
+
+def classify_deliveries(deliveries: DataFrame, secret: str) -> DataFrame:
+    """Verdict and reason of every distinct delivery (see ``prepare_deliveries``)."""
+    return prepare_deliveries(deliveries, secret).select("delivery_id", "verdict", "reason")
+
+
+def parse_orders(prepared: DataFrame) -> DataFrame:
+    """Typed order rows of accepted deliveries whose body is a JSON object,
+    with ``received_at`` for picking each order's first delivery."""
+    return (prepared.filter((F.col("verdict") == "accepted") & F.col("is_obj"))
+            .select(*PARSED_COLUMNS, "received_at"))
 
 
 def _meta_value(key: str) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
-from storebridge.functions import json as J
 from storebridge.operators import orders as O
 
 OUTCOME_COLUMNS = ["delivery_id", "order_id", "outcome", "negr", "reason"]
@@ -33,7 +32,7 @@ class IntakeResult:
 def ingest(deliveries: DataFrame, outbox: DataFrame, prices: DataFrame, rates: DataFrame,
            proformas: DataFrame, cfg: SyncConfig, store: DataFrame | None = None) -> IntakeResult:
     """Plan one intake run.  ``store`` holds earlier runs' rows (see ``write_batch``)."""
-    classified = O.classify_deliveries(deliveries, cfg.secret)
+    classified = O.prepare_deliveries(deliveries, cfg.secret)
     ledger = O.ledger_ids(outbox)
     last_id: Column = O.last_proforma_id(proformas)
     if store is not None:
@@ -52,10 +51,8 @@ def ingest(deliveries: DataFrame, outbox: DataFrame, prices: DataFrame, rates: D
     lines = O.proforma_lines(numbered, prices, cfg)
     ledger_rows = O.ledger_rows(numbered)
 
-    is_obj = J.is_object(F.col("doc"))
-    per = classified.select("delivery_id", "verdict", "reason",
-                            F.when(is_obj, J.any_field(F.col("doc"), "id", "bigint")).alias("order_id"),
-                            is_obj.alias("is_obj"))
+    per = classified.select("delivery_id", "verdict", "reason", "order_id",
+                            F.coalesce(F.col("is_obj"), F.lit(False)).alias("is_obj"))
     firsts = cands.select(F.col("delivery_id").alias("first_id"), "order_id", "bookable", "reject_reason")
     known = ledger.select("order_id", F.lit(True).alias("in_ledger"))
     j = (per.join(known, "order_id", "left").join(firsts, "order_id", "left")

@@ -128,7 +128,8 @@ def test_classification_rules(spark):
             ("e", '{"id":1}', "application/json", "bad"), ("f", '{"id":1', "application/json", None),
             ("g", '{"id":1}', "Application/JSON; charset=utf-8", None), ("h", '{"id":1} x', "application/json", None)]
     data = [(i, b, ct, sig(b) if s is None and b else s) for i, b, ct, s in rows]
-    df = spark.createDataFrame(data, "delivery_id string, body string, content_type string, signature string")
+    df = spark.createDataFrame(data, "delivery_id string, body string, content_type string, signature string") \
+        .withColumn("received_at", F.current_timestamp().cast("timestamp_ntz"))
     got = {r.delivery_id: r.verdict for r in O.classify_deliveries(df, "k").collect()}
     assert got == {"a": "rejected", "b": "ping", "c": "rejected", "d": "rejected", "e": "rejected",
                    "f": "rejected", "g": "accepted", "h": "rejected"}
@@ -144,7 +145,7 @@ def test_pickup_lines_are_not_charged(spark):
 
 
 def test_billing_fields_first_exact_key(spark, sf001):
-    parsed = O.parse_orders(O.classify_deliveries(read_table(spark, sf001, "webhook_deliveries"), SECRET))
+    parsed = O.parse_orders(O.prepare_deliveries(read_table(spark, sf001, "webhook_deliveries"), SECRET))
     _, docs = intake_by_hand(sf001, SECRET)
     for r in O.billing_fields(parsed).collect():
         meta = docs[r.delivery_id].get("meta_data") or []
