@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storebridge.functions.json import to_json_keep_nulls
 from storebridge.functions.numbering import number_rows
 from storebridge.functions.text import strip_ws, text_differs, trim_spaces
-from storebridge.operators.pricing import best_price_capture
+from storebridge.operators.pricing import BEST_PRICE_CAPTURE_SQL, best_price_capture
 from storebridge.operators.snapshots import (current_categories, current_products, lines_by_code,
                                              previous_categories, previous_products)
 from storebridge.sources.tables import current_rows, previous_rows
@@ -98,6 +98,31 @@ WHERE prev.codcat IS NULL
    OR coalesce(cur.woocommerce_id, -1) <> coalesce(prev.woocommerce_id, -1)
 """
 
+_PRICE_EVENTS_SQL = """
+WITH snaps AS (SELECT max(snapshot_date) AS cur,
+                      (SELECT max(snapshot_date) FROM erp_prices
+                       WHERE snapshot_date < (SELECT max(snapshot_date) FROM erp_prices)) AS prev FROM erp_prices),
+     known AS (SELECT DISTINCT trim(coditm) AS sku FROM erp_products
+               WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_products)),
+     cur AS (SELECT trim(coditm) AS sku, trim(unidadvta) AS unit, tipounidad, pventa FROM erp_prices
+             WHERE snapshot_date = (SELECT cur FROM snaps) AND trim(coditm) IN (SELECT sku FROM known)),
+     prev AS (SELECT trim(coditm) AS sku, trim(unidadvta) AS unit, tipounidad, pventa FROM erp_prices
+              WHERE snapshot_date = (SELECT prev FROM snaps)),
+     best AS ({best})
+SELECT cur.sku AS codigo_item, cur.unit AS unidadvta, CAST(9 AS TINYINT) AS tipo, '{crud}' AS crud,
+       CASE WHEN best.precio IS NOT NULL THEN best.precio ELSE cur.pventa END AS precio,
+       CASE WHEN best.precio IS NOT NULL THEN best.unidad ELSE cur.unit END AS unidad
+FROM cur LEFT JOIN best ON best.coditm = cur.sku
+WHERE {where}
+"""
+
+PRICE_INSERTS_SQL = _PRICE_EVENTS_SQL.replace("{crud}", "I").replace(
+    "{where}", "NOT EXISTS (SELECT 1 FROM prev WHERE prev.sku = cur.sku AND prev.unit = cur.unit)")
+
+PRICE_UPDATES_SQL = _PRICE_EVENTS_SQL.replace("{crud}", "U").replace("{where}", """EXISTS (
+  SELECT 1 FROM prev WHERE prev.sku = cur.sku AND prev.unit = cur.unit
+    AND (prev.pventa IS DISTINCT FROM cur.pventa OR prev.tipounidad IS DISTINCT FROM cur.tipounidad))""")
+
 SALE_EVENTS_SQL = """
 SELECT negr AS id_venta, CAST(1 AS TINYINT) AS tipo FROM erp_sales WHERE fechapro >= TIMESTAMP '2026-12-01 00:00:00'
 """
@@ -107,6 +132,10 @@ def _tipo(n: int) -> Column:
     return F.lit(n).cast("tinyint").alias("tipo")
 
 
+PRICE_INSERTS_SQL = PRICE_INSERTS_SQL.replace("{best}", BEST_PRICE_CAPTURE_SQL)
+PRICE_UPDATES_SQL = PRICE_UPDATES_SQL.replace("{best}", BEST_PRICE_CAPTURE_SQL)
+
+
 # -- stock ------------------------------------------------------------------
 
 def _stock_by_key(rows: DataFrame) -> DataFrame:
