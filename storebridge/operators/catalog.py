@@ -65,6 +65,40 @@ FROM p LEFT JOIN product_lines l ON rtrim(p.codlin) = rtrim(l.codlin)
 """.replace("{best_price_full}", BEST_PRICE_FULL_SQL)
 
 
+CURRENT_SKUS_SQL = """SELECT DISTINCT trim(coditm) AS sku FROM erp_products
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_products)"""
+
+SHOP_ONLY_PRODUCTS_SQL = """
+SELECT id, sku, CASE WHEN nullif(trim(sku), '') IS NULL THEN 'no_sku' ELSE 'unknown_sku' END AS reason
+FROM shop_products WHERE nullif(trim(sku), '') IS NULL OR trim(sku) NOT IN ({skus})
+""".replace("{skus}", CURRENT_SKUS_SQL)
+
+DUPLICATE_SHOP_SKUS_SQL = """
+SELECT trim(sku) AS sku, count(*) AS n, list_sort(list(id)) AS ids FROM shop_products
+WHERE nullif(trim(sku), '') IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+CATALOG_PAGES_SQL = """
+SELECT count(*) AS n_skus, CAST(ceil(count(*) / 50) AS BIGINT) AS pages FROM ({skus})
+""".replace("{skus}", CURRENT_SKUS_SQL)
+
+SKU_PAGE_SQL = """
+SELECT sku AS coditm, pos FROM (
+  SELECT sku, row_number() OVER (ORDER BY CAST(sku AS DECIMAL(38,0)), sku) AS pos FROM ({skus}))
+WHERE pos BETWEEN 1 AND 50
+""".replace("{skus}", CURRENT_SKUS_SQL)
+
+SHOP_LISTING_SQL = """
+SELECT id, name, sku, short_description, regular_price AS price, stock_quantity, categories FROM shop_products
+"""
+
+SCAN_ERP_SQL = """
+SELECT trim(codtda) AS codtda, trim(coditm) AS coditm, stock FROM erp_stock
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_stock) AND trim(codtda) = '01'
+  AND trim(coditm) IN (SELECT trim(sku) FROM shop_products WHERE nullif(trim(sku), '') IS NOT NULL)
+"""
+
+
 def product_details(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Current products with their line's category and that category's shop id; orphans kept."""
     prod = current_products(products)
@@ -130,6 +164,32 @@ def full_catalog(products: DataFrame, lines: DataFrame, categories: DataFrame, s
         F.coalesce(F.col("codean"), F.lit("")).alias("ean"))
 
 
+BATCH_REQUESTS_SQL = """
+SELECT sku, CAST(ceil(row_number() OVER (ORDER BY CAST(sku AS DECIMAL(38,0)), sku) / 50) AS INTEGER) AS request_no,
+       action FROM ({catalog})
+"""
+
+CATALOG_DRIFT_SQL = """
+WITH c AS ({catalog})
+SELECT c.sku, c.shop_id,
+       c.name IS DISTINCT FROM s.name AS name_differs,
+       c.stock_quantity IS DISTINCT FROM s.stock_quantity AS stock_differs,
+       c.regular_price IS DISTINCT FROM s.regular_price AS price_differs,
+       c.short_description IS DISTINCT FROM s.short_description AS unit_differs,
+       c.low_stock_amount IS DISTINCT FROM s.low_stock_amount AS min_differs,
+       c.ean IS DISTINCT FROM s.ean AS ean_differs,
+       c.category_id IS NOT NULL AND NOT coalesce(list_contains(list_transform(s.categories, lambda x: x.id), c.category_id), false)
+         AS category_differs
+FROM c JOIN shop_products s ON s.id = c.shop_id WHERE c.action = 'update'
+"""
+
+
+def _with_in_sync(sql: str) -> str:
+    flags = ["name_differs", "stock_differs", "price_differs", "unit_differs", "min_differs", "ean_differs",
+             "category_differs"]
+    return f"SELECT *, NOT ({' OR '.join(flags)}) AS in_sync FROM ({sql})"
+
+
 def catalog_drift(catalog: DataFrame, shop: DataFrame) -> DataFrame:
     """For each listed SKU, which shop fields disagree with what the ERP would send."""
     s = shop.select(F.col("id").alias("shop_id"), F.col("name").alias("s_name"),
@@ -217,3 +277,7 @@ def page_of_skus(products: DataFrame, size: int = 50) -> DataFrame:
     from storebridge.functions.numbering import number_rows
     numbered = number_rows(current_skus(products), [F.col("num"), F.col("coditm")], 1, "pos")
     return numbered.withColumn("page", F.ceil(F.col("pos") / F.lit(size)).cast("int"))
+
+
+BATCH_REQUESTS_SQL = BATCH_REQUESTS_SQL.replace("{catalog}", FULL_CATALOG_SQL)
+CATALOG_DRIFT_SQL = _with_in_sync(CATALOG_DRIFT_SQL.replace("{catalog}", FULL_CATALOG_SQL))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
 from storebridge.functions.text import strip_ws
-from storebridge.operators.catalog import full_catalog
-from storebridge.operators.outbox import COMPACT_OUTBOX_SQL, PRODUCT_TYPES, decode_payloads, route_events
+from storebridge.operators.catalog import FULL_CATALOG_SQL, full_catalog
+from storebridge.operators.outbox import COMPACT_OUTBOX_BY_STORE_SQL, COMPACT_OUTBOX_SQL, PRODUCT_TYPES, decode_payloads, route_events
 from storebridge.operators.pricing import best_price_backfill
 from storebridge.operators.snapshots import current_products
 
@@ -35,6 +35,16 @@ MATCH_SHOP_SQL = MATCH_SHOP_SQL.replace("{compact}", COMPACT_OUTBOX_SQL)
 FIRST_CREATE_PER_SKU_SQL = FIRST_CREATE_PER_SKU_SQL.replace("{match}", MATCH_SHOP_SQL)
 
 
+SAFE_CREATE_PAYLOADS_SQL = """
+WITH c AS ({compact}), cat AS ({catalog})
+SELECT cat.sku, 'create' AS action, CAST(NULL AS BIGINT) AS shop_id, name, stock_quantity, regular_price, status,
+       short_description, low_stock_amount, category_id, ean
+FROM cat WHERE cat.sku IN (
+  SELECT trim(codigo_item) FROM c WHERE tipo IN (6, 8, 9) AND trim(codigo_item) <> ''
+    AND trim(codigo_item) NOT IN (SELECT sku FROM shop_products WHERE sku IS NOT NULL))
+"""
+
+
 def _events_with_sku(compacted: DataFrame) -> DataFrame:
     return (compacted.filter(F.col("tipo").isin(PRODUCT_TYPES))
             .withColumn("sku", strip_ws("codigo_item")).filter(F.col("sku") != ""))
@@ -217,3 +227,7 @@ def check_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     got = replies.groupBy("request_no").agg(F.count(F.lit(1)).alias("n_replied"))
     j = sent.join(got, "request_no", "left").withColumn("n_replied", F.coalesce("n_replied", F.lit(0)))
     return j.withColumn("ok", (F.col("n_replied") > 0) & (F.col("n_replied") == F.col("n_sent")))
+
+
+SAFE_CREATE_PAYLOADS_SQL = SAFE_CREATE_PAYLOADS_SQL.replace("{compact}", COMPACT_OUTBOX_BY_STORE_SQL).replace(
+    "{catalog}", FULL_CATALOG_SQL)

@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from storebridge.config import SyncConfig
 from storebridge.operators import orders as O
 
+PURGE_ORDERS_SQL = """
+WITH led AS (SELECT DISTINCT id_venta, id_proforma AS negr FROM sync_outbox WHERE tipo = 3
+             AND id_venta IN (SELECT id_venta FROM sync_outbox WHERE tipo = 3 AND ecommerce_status = 5))
+SELECT led.id_venta, led.negr,
+       (SELECT count(*) FROM erp_proforma_lines l WHERE l.negr = led.negr) AS lines_removed,
+       EXISTS (SELECT 1 FROM erp_proformas p WHERE p.negr = led.negr) AS header_removed
+FROM led
+"""
+
 OUTCOME_COLUMNS = ["delivery_id", "order_id", "outcome", "negr", "reason"]
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from storebridge import jobs
 from storebridge.operators import capture, catalog, outbox, pricing, reports, sync
+from storebridge.plans import intake
 
 CASES = [
     (jobs.product_details, catalog.PRODUCT_DETAILS_SQL),
@@ -44,6 +45,16 @@ CASES = [
     (jobs.latest_event_stream, outbox.LATEST_EVENTS_SQL),
     (jobs.price_inserts, capture.PRICE_INSERTS_SQL),
     (jobs.price_updates, capture.PRICE_UPDATES_SQL),
+    (jobs.shop_only_products, catalog.SHOP_ONLY_PRODUCTS_SQL),
+    (jobs.duplicate_shop_skus, catalog.DUPLICATE_SHOP_SKUS_SQL),
+    (jobs.catalog_pages, catalog.CATALOG_PAGES_SQL),
+    (jobs.sku_page, catalog.SKU_PAGE_SQL),
+    (jobs.shop_listing, catalog.SHOP_LISTING_SQL),
+    (jobs.scan_erp, catalog.SCAN_ERP_SQL),
+    (jobs.batch_requests, catalog.BATCH_REQUESTS_SQL),
+    (jobs.catalog_drift, catalog.CATALOG_DRIFT_SQL),
+    (jobs.safe_create_payloads, sync.SAFE_CREATE_PAYLOADS_SQL),
+    (jobs.purge_orders, intake.PURGE_ORDERS_SQL),
 ]
 
 
@@ -54,6 +65,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
