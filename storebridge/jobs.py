@@ -220,21 +220,27 @@ def purge_by_sku(spark: SparkSession, root: str) -> DataFrame:
     return outbox.purge_by_sku(o, outbox.latest_per_sku(o))
 
 
+def _acknowledged(o: DataFrame, by_store: bool) -> DataFrame:
+    """A cycle's compacted events, computed once: they are bounded by the cycle
+    limit and the purge reads them three times."""
+    return outbox.compact_outbox(o, DEFAULT.compact_limit, by_store=by_store).checkpoint()
+
+
 def purge_outbox(spark: SparkSession, root: str) -> DataFrame:
     o = read_table(spark, root, "sync_outbox")
-    return outbox.purge_outbox(o, outbox.compact_outbox(o, DEFAULT.compact_limit))
+    return outbox.purge_outbox(o, _acknowledged(o, False))
 
 
 def purge_outbox_bounded(spark: SparkSession, root: str) -> DataFrame:
     o = read_table(spark, root, "sync_outbox")
-    return outbox.purge_outbox_bounded(o, outbox.compact_outbox(o, DEFAULT.compact_limit, by_store=True))
+    return outbox.purge_outbox_bounded(o, _acknowledged(o, True))
 
 
 # -- incremental sync ---------------------------------------------------------
 
 def _cycle(spark: SparkSession, root: str, by_store: bool = False):
     t = Tables(spark, root)
-    return t, outbox.compact_outbox(t.sync_outbox, DEFAULT.compact_limit, by_store=by_store)
+    return t, _acknowledged(t.sync_outbox, by_store)
 
 
 def match_shop(spark: SparkSession, root: str) -> DataFrame:
