@@ -5,11 +5,9 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from storebridge import jobs
 from storebridge.operators import outbox as OB
-from storebridge.operators import orders as O
 from storebridge.operators import pricing, reports
 from storebridge.operators import sync as S
 from storebridge.sources.shop import scan_shop

@@ -1,7 +1,6 @@
 from collections import Counter
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig

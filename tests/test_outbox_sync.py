@@ -1,7 +1,6 @@
 from decimal import Decimal
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from storebridge.functions.numbering import number_rows

@@ -4,7 +4,6 @@ import json
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from storebridge import jobs
 from storebridge.config import SyncConfig
