@@ -282,7 +282,8 @@ def proforma_lines(numbered: DataFrame, prices: DataFrame, cfg: SyncConfig) -> D
     """Item lines (1..n in array order) then charged shipping lines (n+1.. in
     array order) of each numbered order."""
     items = numbered.select("order_id", "negr", F.posexplode("line_items").alias("p", "it"))
-    units = selling_unit(prices).select(F.col("coditm").alias("_sku"), F.col("unidad").alias("_unit"))
+    wanted = items.select(strip_ws(F.col("it.sku")).alias("sku"))
+    units = selling_unit(prices, wanted).select(F.col("coditm").alias("_sku"), F.col("unidad").alias("_unit"))
     items = items.join(units, strip_ws(F.col("it.sku")) == units["_sku"], "left")
     item_lines = items.select(
         "order_id", (F.col("p") + 1).cast("int").alias("line_no"), F.col("it.sku").alias("coditm"),

@@ -102,11 +102,16 @@ def best_price_full(prices: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.col("b.pventa"), F.col("b.costoact")).cast("decimal(18,2)").alias("precio"))
 
 
-def selling_unit(prices: DataFrame) -> DataFrame:
+def selling_unit(prices: DataFrame, only_skus: DataFrame | None = None) -> DataFrame:
     """Unit that order lines of each SKU are booked in: a class 1 unit if the
-    SKU has one, else any unit; the smallest when several qualify."""
+    SKU has one, else any unit; the smallest when several qualify.
+
+    ``only_skus`` (column ``sku``) limits the work to the SKUs a run needs.
+    """
     cur = (current_rows(prices).filter(F.col("unidadvta").isNotNull())
            .select(strip_ws("coditm").alias("sku"), strip_ws("unidadvta").alias("unit"),
                    F.when(F.col("tipounidad") == 1, 0).otherwise(1).alias("pref")))
+    if only_skus is not None:
+        cur = cur.join(only_skus.select("sku").distinct(), "sku", "left_semi")
     return (cur.groupBy("sku").agg(F.min(F.struct("pref", "unit")).alias("b"))
             .select(F.col("sku").alias("coditm"), F.col("b.unit").alias("unidad")))

@@ -42,11 +42,18 @@ def ingest(deliveries: DataFrame, outbox: DataFrame, prices: DataFrame, rates: D
            proformas: DataFrame, cfg: SyncConfig, store: DataFrame | None = None) -> IntakeResult:
     """Plan one intake run.  ``store`` holds earlier runs' rows (see ``write_batch``)."""
     classified = O.prepare_deliveries(deliveries, cfg.secret)
-    ledger = O.ledger_ids(outbox)
+    # History tables (ledger, store) grow without bound while a run is small:
+    # reduce them to the run's own keys with semi joins before any anti join,
+    # so only the run's keys are shuffled or broadcast.
+    run_orders = classified.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
+    ledger = O.ledger_ids(outbox).join(run_orders, "order_id", "left_semi")
     last_id: Column = O.last_proforma_id(proformas)
     if store is not None:
-        classified = classified.join(store.select("delivery_id"), "delivery_id", "left_anti")
-        seen = store.filter(F.col("accepted") & F.col("order_id").isNotNull()).select("order_id")
+        seen_deliveries = store.select("delivery_id").join(classified.select("delivery_id"), "delivery_id",
+                                                           "left_semi")
+        classified = classified.join(seen_deliveries, "delivery_id", "left_anti")
+        seen = (store.filter(F.col("accepted") & F.col("order_id").isNotNull()).select("order_id")
+                .join(run_orders, "order_id", "left_semi"))
         ledger = ledger.unionByName(seen).distinct()
         last_id = F.greatest(last_id, store.select(F.coalesce(F.max("negr"), F.lit(0))).scalar())
     parsed = O.parse_orders(classified)
