@@ -463,3 +463,21 @@ def outbox_stream(spark: SparkSession, root: str) -> DataFrame:
     stream_outbox.run_outbox_stream(spark, events, t, f"{base}/state", f"{base}/checkpoint",
                                     DEFAULT).awaitTermination()
     return spark.read.parquet(f"{base}/state/cycles")
+
+
+
+# -- further reports ----------------------------------------------------------
+
+def store_stock_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_stock_summary(read_table(spark, root, "erp_stock"))
+
+
+def price_choice_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pricing.price_choice_disagreements(t.erp_prices, t.erp_products)
+
+
+def intake_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily intake report over all landed deliveries."""
+    t = Tables(spark, root)
+    return intake.intake_summary(_intake(spark, root), t.webhook_deliveries)

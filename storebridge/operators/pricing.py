@@ -115,3 +115,31 @@ def selling_unit(prices: DataFrame, only_skus: DataFrame | None = None) -> DataF
         cur = cur.join(only_skus.select("sku").distinct(), "sku", "left_semi")
     return (cur.groupBy("sku").agg(F.min(F.struct("pref", "unit")).alias("b"))
             .select(F.col("sku").alias("coditm"), F.col("b.unit").alias("unidad")))
+
+
+PRICE_CHOICE_DISAGREEMENTS_SQL = """
+WITH c AS ({capture}), b AS ({backfill}), f AS ({full})
+SELECT c.coditm, c.unidad AS capture_unit, c.precio AS capture_price, b.unidad AS backfill_unit,
+       b.precio AS backfill_price, f.precio AS full_price
+FROM c JOIN b ON b.coditm = c.coditm JOIN f ON f.coditm = c.coditm
+WHERE c.unidad IS DISTINCT FROM b.unidad OR c.precio IS DISTINCT FROM b.precio
+   OR b.precio IS DISTINCT FROM f.precio OR c.precio IS DISTINCT FROM f.precio
+""".replace("{capture}", BEST_PRICE_CAPTURE_SQL).replace("{backfill}", BEST_PRICE_BACKFILL_SQL).replace(
+    "{full}", BEST_PRICE_FULL_SQL)
+
+
+def price_choice_disagreements(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """SKUs whose price differs between change capture, incremental backfill
+    and the full sync, with each choice: the shop can show different prices
+    for one SKU depending on which path last wrote it."""
+    c = best_price_capture(prices, products).select(
+        "coditm", F.col("unidad").alias("capture_unit"), F.col("precio").alias("capture_price"))
+    b = best_price_backfill(prices, products).select(
+        "coditm", F.col("unidad").alias("backfill_unit"), F.col("precio").alias("backfill_price"))
+    f = best_price_full(prices, products).select("coditm", F.col("precio").alias("full_price"))
+    j = c.join(b, "coditm").join(f, "coditm")
+
+    def differs(x: str, y: str):
+        return ~F.col(x).eqNullSafe(F.col(y))
+    return j.filter(differs("capture_unit", "backfill_unit") | differs("capture_price", "backfill_price")
+                    | differs("backfill_price", "full_price") | differs("capture_price", "full_price"))

@@ -47,6 +47,14 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_stock) AND trim(codtda
 """
 
 
+STORE_STOCK_SUMMARY_SQL = """
+SELECT trim(codtda) AS store, count(DISTINCT trim(coditm)) FILTER (WHERE stock > 0) AS skus_in_stock,
+       coalesce(sum(stock) FILTER (WHERE stock > 0), 0) AS units_in_stock,
+       count(*) FILTER (WHERE stock < 0) AS negative_rows, count(*) FILTER (WHERE stock IS NULL) AS null_rows
+FROM erp_stock WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_stock) GROUP BY 1
+"""
+
+
 def _cap(n: int) -> int:
     if n < 1:
         raise ValueError("n must be positive")
@@ -108,3 +116,15 @@ def write_csv_export(rows: DataFrame, path: str) -> str:
     """
     rows.coalesce(1).write.mode("errorifexists").option("header", "false").csv(path)
     return path
+
+
+def store_stock_summary(stock: DataFrame) -> DataFrame:
+    """Per store, from the current stock snapshot: SKUs and units in stock, and
+    the rows that need a look (negative or missing stock)."""
+    cur = current_rows(stock).withColumn("store", strip_ws("codtda"))
+    positive = F.col("stock") > 0
+    return cur.groupBy("store").agg(
+        F.count_distinct(F.when(positive, strip_ws("coditm"))).alias("skus_in_stock"),
+        F.coalesce(F.sum(F.when(positive, F.col("stock"))), F.lit(0)).cast("decimal(25,4)").alias("units_in_stock"),
+        F.count_if(F.col("stock") < 0).alias("negative_rows"),
+        F.count_if(F.col("stock").isNull()).alias("null_rows"))

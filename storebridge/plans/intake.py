@@ -231,3 +231,16 @@ def current_version(spark: SparkSession, base_path: str) -> str:
     v = (spark.read.parquet(f"{base_path.rstrip('/')}/_versions")
          .orderBy(F.col("committed_at").desc(), F.col("version").desc()).first())
     return f"{base_path.rstrip('/')}/version={v['version']}"
+
+
+def intake_summary(result: IntakeResult, deliveries: DataFrame) -> DataFrame:
+    """Per day of arrival: deliveries by outcome and the gross total booked."""
+    day = deliveries.select("delivery_id", F.to_date("received_at").alias("day")).distinct()
+    booked = result.headers.select("order_id", "pventa")
+    j = (result.outcomes.join(day, "delivery_id")
+         .join(booked, (result.outcomes["outcome"] == "new") & (result.outcomes["order_id"] == booked["order_id"]),
+               "left"))
+    count = lambda o: F.count_if(F.col("outcome") == o).alias(o)
+    return j.groupBy("day").agg(F.count(F.lit(1)).alias("deliveries"), count("new"), count("duplicate"),
+                                count("rejected"), count("ping"),
+                                F.coalesce(F.sum("pventa"), F.lit(0)).cast("decimal(20,2)").alias("booked_total"))

@@ -55,6 +55,8 @@ CASES = [
     (jobs.catalog_drift, catalog.CATALOG_DRIFT_SQL),
     (jobs.safe_create_payloads, sync.SAFE_CREATE_PAYLOADS_SQL),
     (jobs.purge_orders, intake.PURGE_ORDERS_SQL),
+    (jobs.store_stock_summary, reports.STORE_STOCK_SUMMARY_SQL),
+    (jobs.price_choice_disagreements, pricing.PRICE_CHOICE_DISAGREEMENTS_SQL),
 ]
 
 

@@ -155,3 +155,12 @@ def test_billing_fields_first_exact_key(spark, sf001):
             return ""
         assert (r.ruc, r.dni, r.comprobante) == (first("billing_ruc"), first("billing_dni"),
                                                  first("billing_comprobante"))
+
+
+def test_intake_summary_counts_outcomes_per_day(spark, sf001):
+    from storebridge import jobs
+    want, _ = intake_by_hand(sf001, SECRET)
+    rows = jobs.intake_summary(spark, sf001).collect()
+    assert sum(r.deliveries for r in rows) == len(want)
+    for outcome in ("new", "duplicate", "rejected", "ping"):
+        assert sum(getattr(r, outcome) for r in rows) == sum(1 for v in want.values() if v[1] == outcome)
