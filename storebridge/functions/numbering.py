@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storebridge.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -25,7 +27,7 @@ def number_rows(df: DataFrame, order: list[Column | str], start: Column | int, n
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_ranges = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    sorted_ranges = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     positioned = (sorted_ranges
                   .withColumn("_range", F.spark_partition_id())
                   .withColumn("_pos", F.monotonically_increasing_id()

@@ -17,7 +17,7 @@ from storebridge.config import SyncConfig
 from storebridge.operators import capture, catalog, orders, outbox, pricing, reports, sync
 from storebridge.plans import capture as capture_plan
 from storebridge.plans import full_sync, intake, sync_cycle
-from storebridge.session import run_dir, shared_dir
+from storebridge.session import materialize, run_dir, shared_dir
 from storebridge.streaming import orders as stream_orders
 from storebridge.streaming import outbox as stream_outbox
 from storebridge.streaming.sources import landed_stream
@@ -223,7 +223,7 @@ def purge_by_sku(spark: SparkSession, root: str) -> DataFrame:
 def _acknowledged(o: DataFrame, by_store: bool) -> DataFrame:
     """A cycle's compacted events, computed once: they are bounded by the cycle
     limit and the purge reads them three times."""
-    return outbox.compact_outbox(o, DEFAULT.compact_limit, by_store=by_store).checkpoint()
+    return materialize(outbox.compact_outbox(o, DEFAULT.compact_limit, by_store=by_store))
 
 
 def purge_outbox(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from storebridge.functions.text import strip_ws
 from storebridge.functions.times import local_to_utc, parse_local_iso
 from storebridge.operators.pricing import selling_unit
 from storebridge.operators.reports import latest_official_rate
+from storebridge.session import materialize as materialize_df
 
 # Shop order status names and their ledger codes.
 ORDER_STATUS_CODES = {"pending": 1, "processing": 2, "on-hold": 3, "completed": 4,
@@ -142,7 +143,7 @@ def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = T
         take(_array(doc, "line_items", _line_item)).alias("line_items"),
         take(_array(doc, "shipping_lines", _shipping_line)).alias("shipping_lines"),
         take(_array(doc, "meta_data", _meta_entry)).alias("meta_data"))
-    return out.checkpoint() if materialize else out
+    return materialize_df(out) if materialize else out
 
 
 def classify_deliveries(deliveries: DataFrame, secret: str) -> DataFrame:
@@ -264,11 +265,11 @@ def last_proforma_id(proformas: DataFrame) -> Column:
 
 def proforma_headers(numbered: DataFrame, rates: DataFrame, cfg: SyncConfig) -> DataFrame:
     """One quotation header per numbered order (needs the parsed order columns and ``negr``)."""
-    rate = F.broadcast(latest_official_rate(rates).select(F.col("oficial").alias("tcambio")))
+    rate = latest_official_rate(rates).select("oficial").scalar()
     net, vat = vat_split(F.col("total"), cfg.vat_rate)
     when_made = local_to_utc(F.col("date_created"), cfg.zone)
     tasa = F.lit(cfg.vat_rate).cast("decimal(5,2)")
-    return numbered.crossJoin(rate).select(
+    return numbered.withColumn("tcambio", rate).select(
         "order_id", "negr", when_made.alias("fecha"), F.lit(cfg.store).alias("codtda"),
         F.lit(cfg.customer).alias("codclt"), net.alias("vventa"), vat.alias("vigv"),
         F.col("total").cast("decimal(18,2)").alias("pventa"), tasa.alias("tasaigv"),

@@ -169,19 +169,22 @@ def latest_per_sku(outbox: DataFrame, n: int = 50) -> DataFrame:
                     digits_only("codigo_item").alias("sku_digits"))
 
 
-def purge_by_sku(outbox: DataFrame, sent: DataFrame) -> DataFrame:
-    """Ids of every product-family event of the SKUs a legacy sync sent (``sent.sku_digits``)."""
-    skus = F.broadcast(sent.select(F.col("sku_digits").alias("k")).filter(F.col("k") != "").distinct())
-    fam = outbox.filter(F.col("tipo").isin(PRODUCT_TYPES))
-    return fam.join(skus, item_key() == skus["k"], "left_semi").select("id")
-
-
 def _small(df: DataFrame, bounded: bool) -> DataFrame:
     """Broadcast a side only when its size is bounded by the cycle limit;
     otherwise Spark picks the join from measured sizes."""
     return F.broadcast(df) if bounded else df
 
 
+def purge_by_sku(outbox: DataFrame, sent: DataFrame, bounded: bool = True) -> DataFrame:
+    """Ids of every product-family event of the SKUs a legacy sync sent (``sent.sku_digits``).
+
+    The legacy sync sends at most ``latest_per_sku``'s n SKUs, so the SKU set
+    is broadcast; pass ``bounded=False`` for a larger set."""
+    skus = _small(sent.select(F.col("sku_digits").alias("k")).filter(F.col("k") != "").distinct(), bounded)
+    fam = outbox.filter(F.col("tipo").isin(PRODUCT_TYPES))
+    return fam.join(skus, item_key() == skus["k"], "left_semi").select("id")
+
+
 def purge_outbox(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = True,
                  family: list[int] = PRODUCT_TYPES) -> DataFrame:
     """Ids removed after a cycle: the acknowledged product events plus every

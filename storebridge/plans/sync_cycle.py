@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
+from storebridge.session import materialize
 from storebridge.operators import outbox as OB
 from storebridge.operators import sync as S
 from storebridge.operators.snapshots import current_categories
@@ -42,7 +43,7 @@ def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices:
                categories: DataFrame | None = None, stock: DataFrame | None = None) -> CyclePlan:
     # The cycle's events are bounded by the limit and feed every branch below:
     # compute them once and cut the lineage there.
-    compacted = OB.compact_outbox(outbox, cfg.compact_limit, by_store=cfg.safe).checkpoint()
+    compacted = materialize(OB.compact_outbox(outbox, cfg.compact_limit, by_store=cfg.safe))
     bounded = cfg.compact_limit is not None
     routed = OB.route_events(compacted.withColumn("fecha_actualizacion_stock", F.lit(None)))
     cat_payload = S.category_payloads(compacted)

@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    This cuts lineage: a lost executor recomputes from the written copy, and
+    values that depend on partitioning (ranges, row positions) stay fixed.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
