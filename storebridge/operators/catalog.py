@@ -131,6 +131,30 @@ def sku_map(products: DataFrame, shop: DataFrame) -> DataFrame:
                     "regular_price", "ean"))
 
 
+def product_payloads(fields: DataFrame) -> DataFrame:
+    """Shop product payload from raw fields, with the sync's defaults.
+
+    Input columns: sku, name, stock, price, stockmin, unit, category, ean
+    (any may be null).  A missing name becomes 'Producto <sku>', stock and
+    price become 0, a stock minimum of 0 is no minimum, the unit is the short
+    description, a category id of 0 is no category, and a zero price publishes
+    the product as 'pending'.  The ERP active flag is not sent.
+    """
+    regular_price = F.coalesce(F.col("price"), F.lit(0)).cast("decimal(18,2)")
+    return fields.select(
+        "*",
+        F.coalesce(F.col("name"), F.concat(F.lit("Producto "), F.col("sku"))).alias("_name"),
+        F.coalesce(F.col("stock"), F.lit(0)).cast("decimal(15,4)").alias("stock_quantity"),
+        regular_price.alias("regular_price"),
+        F.when(regular_price == 0, "pending").otherwise("publish").alias("status"),
+        F.coalesce(F.col("unit"), F.lit("")).alias("short_description"),
+        F.when(F.col("stockmin") != 0, F.col("stockmin")).cast("decimal(15,4)").alias("low_stock_amount"),
+        F.when(F.col("category") != 0, F.col("category")).cast("int").alias("category_id"),
+        F.coalesce(F.col("ean"), F.lit("")).alias("_ean"),
+    ).drop("name", "stock", "price", "stockmin", "unit", "category", "ean").withColumnRenamed(
+        "_name", "name").withColumnRenamed("_ean", "ean")
+
+
 def full_catalog(products: DataFrame, lines: DataFrame, categories: DataFrame, stock: DataFrame,
                  prices: DataFrame, shop: DataFrame, cfg: SyncConfig = SyncConfig(),
                  only_skus: DataFrame | None = None) -> DataFrame:
@@ -149,19 +173,13 @@ def full_catalog(products: DataFrame, lines: DataFrame, categories: DataFrame, s
     stock_s = restrict(stock_in_store(stock, cfg.store), "sku")
     price = restrict(best_price_full(prices, products).withColumnRenamed("coditm", "sku"), "sku")
     j = (details.join(shop_ids, "sku", "left").join(stock_s, "sku", "left").join(price, "sku", "left"))
-    regular_price = F.coalesce(F.col("precio"), F.lit(0)).cast("decimal(18,2)")
-    return j.select(
-        "sku",
-        F.when(F.col("shop_id").isNotNull(), "update").otherwise("create").alias("action"),
-        "shop_id",
-        F.coalesce(F.col("desitm"), F.concat(F.lit("Producto "), F.col("sku"))).alias("name"),
-        F.coalesce(F.col("stock"), F.lit(0)).cast("decimal(15,4)").alias("stock_quantity"),
-        regular_price.alias("regular_price"),
-        F.when(regular_price == 0, "pending").otherwise("publish").alias("status"),
-        F.coalesce(F.col("unidad"), F.lit("")).alias("short_description"),
-        F.when(F.col("stockmin") != 0, F.col("stockmin")).cast("decimal(15,4)").alias("low_stock_amount"),
-        F.when(F.col("woocommerce_id_cat") != 0, F.col("woocommerce_id_cat")).alias("category_id"),
-        F.coalesce(F.col("codean"), F.lit("")).alias("ean"))
+    fields = j.select("sku", "shop_id", F.col("desitm").alias("name"), "stock", F.col("precio").alias("price"),
+                      "stockmin", F.col("unidad").alias("unit"), F.col("woocommerce_id_cat").alias("category"),
+                      F.col("codean").alias("ean"))
+    return product_payloads(fields).select(
+        "sku", F.when(F.col("shop_id").isNotNull(), "update").otherwise("create").alias("action"), "shop_id",
+        "name", "stock_quantity", "regular_price", "status", "short_description", "low_stock_amount",
+        "category_id", "ean")
 
 
 BATCH_REQUESTS_SQL = """

@@ -114,6 +114,13 @@ def compact_outbox(outbox: DataFrame, limit: int | None = 100, by_store: bool =
                        "infojson", "fecha_transaccion")
 
 
+def clean_skus(events: DataFrame, legacy: bool = False) -> DataFrame:
+    """Events with ``sku``: the SKU as trimmed text, events with a blank SKU
+    dropped.  ``legacy=True`` keeps only the digits, as the older sync did."""
+    sku = digits_only("codigo_item") if legacy else strip_ws("codigo_item")
+    return events.withColumn("sku", F.nullif(sku, F.lit(""))).filter(F.col("sku").isNotNull())
+
+
 def route_events(outbox: DataFrame) -> DataFrame:
     """Pending events that a sync can use: product events with a SKU, category
     events whose code is a positive integer."""

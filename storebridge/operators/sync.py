@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
 from storebridge.functions.text import strip_ws
-from storebridge.operators.catalog import FULL_CATALOG_SQL, full_catalog
+from storebridge.operators.catalog import FULL_CATALOG_SQL, full_catalog, product_payloads
 from storebridge.operators.outbox import COMPACT_OUTBOX_BY_STORE_SQL, COMPACT_OUTBOX_SQL, PRODUCT_TYPES, decode_payloads, route_events
 from storebridge.operators.pricing import best_price_backfill
 from storebridge.operators.snapshots import current_products
@@ -160,21 +160,18 @@ def backfill_products(compacted: DataFrame, shop: DataFrame, products: DataFrame
     def pick(erp: str, own: Column) -> Column:
         return F.when(backfill, F.col(erp)).otherwise(own)
 
-    name = pick("p_desc", F.col("descripcion"))
-    precio = pick("p_price", F.when(F.col("tipo") == 9, F.col("precio")))
-    regular = F.coalesce(precio, F.lit(0)).cast("decimal(18,2)")
-    stockmin = pick("p_min", F.col("stockmin"))
-    category = F.when(backfill, F.lit(None).cast("int")).otherwise(F.col("woocommerce_id_cat"))
-    return j.select(
+    fields = j.select(
         "sku", "id",
-        F.coalesce(name, F.concat(F.lit("Producto "), F.col("sku"))).alias("name"),
-        regular.alias("regular_price"),
-        F.when(regular == 0, "pending").otherwise("publish").alias("status"),
-        F.coalesce(pick("p_unit", F.col("unidad")), F.lit("")).alias("short_description"),
-        F.when(stockmin != 0, stockmin).cast("decimal(15,4)").alias("low_stock_amount"),
-        F.when(category != 0, category).cast("int").alias("category_id"),
-        F.coalesce(pick("p_ean", F.col("codean")), F.lit("")).alias("ean"),
-        F.lit(0).cast("decimal(15,4)").alias("stock_quantity"))
+        pick("p_desc", F.col("descripcion")).alias("name"),
+        F.lit(0).alias("stock"),
+        pick("p_price", F.when(F.col("tipo") == 9, F.col("precio"))).alias("price"),
+        pick("p_min", F.col("stockmin")).alias("stockmin"),
+        pick("p_unit", F.col("unidad")).alias("unit"),
+        F.when(backfill, F.lit(None).cast("int")).otherwise(F.col("woocommerce_id_cat")).alias("category"),
+        pick("p_ean", F.col("codean")).alias("ean"))
+    return product_payloads(fields).select(
+        "sku", "id", "name", "regular_price", "status", "short_description", "low_stock_amount", "category_id",
+        "ean", "stock_quantity")
 
 
 def safe_create_payloads(compacted: DataFrame, shop: DataFrame, products: DataFrame, lines: DataFrame,
