@@ -52,6 +52,12 @@ def text_or_empty(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit(""))
 
 
-def text_differs(a: Column, b: Column) -> Column:
-    """ERP change test for text: null as '', trailing blanks ignored, case-sensitive."""
+def text_differs(a: Column, b: Column, collation: str | None = None) -> Column:
+    """ERP change test for text: null as '', trailing blanks ignored, case-sensitive.
+
+    ``collation`` (for example ``UTF8_LCASE_RTRIM``) compares under a Spark
+    collation instead, for databases whose comparisons ignore case.
+    """
+    if collation:
+        return F.collate(text_or_empty(a), collation) != F.collate(text_or_empty(b), collation)
     return F.rtrim(text_or_empty(a)) != F.rtrim(text_or_empty(b))

@@ -195,20 +195,22 @@ def product_inserts(products: DataFrame, lines: DataFrame, categories: DataFrame
     return _product_events(product_payload(cur.join(prev, "sku", "left_anti"), lines, categories), "C")
 
 
-def product_updates(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
+def product_updates(products: DataFrame, lines: DataFrame, categories: DataFrame,
+                    collation: str | None = None) -> DataFrame:
     """An update event for each SKU whose descriptive fields changed.
 
-    Text compares with null as '' and trailing blanks ignored; the active flag
-    with null as 0; the stock minimum by value with null as -1.
+    Text compares with null as '' and trailing blanks ignored (or under
+    ``collation``); the active flag with null as 0; the stock minimum by value
+    with null as -1.
     """
     cur = current_products(products)
     prev = previous_products(products).select("sku", *[F.col(c).alias(f"p_{c}") for c in
                                                        ["desitm", "unidad", "codlin", "codean", "ubicacion",
                                                         "activo", "stockmin"]])
     j = cur.join(prev, "sku")
-    changed = (text_differs(F.col("desitm"), F.col("p_desitm")) | text_differs(F.col("unidad"), F.col("p_unidad"))
-               | text_differs(F.col("codlin"), F.col("p_codlin")) | text_differs(F.col("codean"), F.col("p_codean"))
-               | text_differs(F.col("ubicacion"), F.col("p_ubicacion"))
+    def td(c: str) -> Column:
+        return text_differs(F.col(c), F.col(f"p_{c}"), collation)
+    changed = (td("desitm") | td("unidad") | td("codlin") | td("codean") | td("ubicacion")
                | (F.coalesce("activo", F.lit(0)) != F.coalesce("p_activo", F.lit(0)))
                | (F.coalesce("stockmin", F.lit(-1)) != F.coalesce("p_stockmin", F.lit(-1))))
     changed_rows = j.filter(changed).select(cur.columns)
@@ -270,7 +272,7 @@ def price_updates(prices: DataFrame, products: DataFrame) -> DataFrame:
 
 # -- categories and sales -----------------------------------------------------
 
-def category_changes(categories: DataFrame) -> DataFrame:
+def category_changes(categories: DataFrame, collation: str | None = None) -> DataFrame:
     """Category events: 'I' for a new category, 'U' when its name (null as '',
     trailing blanks ignored), active flag (null as 0) or shop id (null as -1)
     changed."""
@@ -280,7 +282,7 @@ def category_changes(categories: DataFrame) -> DataFrame:
                                                      ["descat", "activo", "woocommerce_id"]])
     j = cur.join(prev, "codcat", "left")
     is_new = F.col("known").isNull()
-    changed = (text_differs(F.col("descat"), F.col("p_descat"))
+    changed = (text_differs(F.col("descat"), F.col("p_descat"), collation)
                | (F.coalesce("activo", F.lit(0)) != F.coalesce("p_activo", F.lit(0)))
                | (F.coalesce("woocommerce_id", F.lit(-1)) != F.coalesce("p_woocommerce_id", F.lit(-1))))
     return j.filter(is_new | changed).select(

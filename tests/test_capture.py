@@ -117,3 +117,11 @@ def test_category_changes(spark):
     df = spark.createDataFrame(rows, "codcat int, snapshot_date date, descat string, activo int, woocommerce_id int")
     got = {r.codigo_item: (r.crud, r.descripcion, r.activo) for r in C.category_changes(df).collect()}
     assert got == {"1": ("U", "A", 0), "3": ("U", "C2", 0), "4": ("I", "N", 0)}
+
+
+def test_case_insensitive_collation_option(spark):
+    # Made-up categories: only the case of a name changes.
+    rows = [(1, D1, "Pinturas", 1, 10), (1, D2, "PINTURAS  ", 1, 10)]
+    df = spark.createDataFrame(rows, "codcat int, snapshot_date date, descat string, activo int, woocommerce_id int")
+    assert C.category_changes(df).count() == 1
+    assert C.category_changes(df, collation="UTF8_LCASE_RTRIM").count() == 0
