@@ -430,7 +430,8 @@ def batch_requests(spark: SparkSession, root: str) -> DataFrame:
 def resume_full_sync(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the full sync into a fresh state folder and return what was sent."""
     state = full_sync.new_state_dir(shared_dir(spark))
-    cat = full_catalog(spark, root)
+    # The catalogue feeds both the paging and the report of what was sent.
+    cat = materialize(full_catalog(spark, root))
     full_sync.run_full_sync(spark, cat, state, DEFAULT.batch_size)
     return full_sync.sent_catalog(spark, cat, state)
 
