@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storebridge.functions.text import WHITE_SPACE, strip_ws
+from storebridge.functions.text import strip_ws
+
+# The four characters JSON allows between tokens: space, tab, line feed, carriage return.
+JSON_WHITE_SPACE = " \t\n\r"
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
@@ -22,7 +25,7 @@ def parse_strict(text: Column) -> Column:
     malformed.  The parser stops after the first value, so text whose outer
     brackets do not close at its end (``{"a":1} junk``) is rejected here.
     """
-    s = strip_ws(text)
+    s = F.btrim(text, F.lit(JSON_WHITE_SPACE))
     closes = (F.when(s.startswith("{"), s.endswith("}"))
               .when(s.startswith("["), s.endswith("]"))
               .otherwise(F.lit(True)))
@@ -70,5 +73,5 @@ def to_json_keep_nulls(struct: Column) -> Column:
     return F.to_json(struct, {"ignoreNullFields": "false"})
 
 
-__all__ = ["WHITE_SPACE", "parse_strict", "is_object", "text_field", "number_field", "any_field",
+__all__ = ["JSON_WHITE_SPACE", "parse_strict", "is_object", "text_field", "number_field", "any_field",
            "clean_text", "to_json_keep_nulls"]

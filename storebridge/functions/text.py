@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters counted as white space when trimming: ASCII controls tab to
-# carriage return, space, and the Unicode space separators, line and paragraph
-# separators and the byte-order mark.
-WHITE_SPACE = r"[\t\n\x0B\f\r \u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF]"
+# Characters counted as white space when trimming, by code point: tab, line
+# feed, vertical tab, form feed, carriage return, space, no-break space, ogham
+# space mark, the spaces U+2000 to U+200A, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic
+# space and the byte-order mark.
+WHITE_SPACE_CODE_POINTS = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                           0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]
+WHITE_SPACE_CHARS = "".join(chr(c) for c in WHITE_SPACE_CODE_POINTS)
 
 
 def col(c: str | Column) -> Column:
@@ -17,7 +21,7 @@ def col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Trim white space of every kind from both ends (Spark's ``trim`` only drops spaces)."""
-    return F.regexp_replace(col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def trim_spaces(c: str | Column) -> Column:
