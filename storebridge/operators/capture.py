@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storebridge.functions.json import to_json_keep_nulls
-from storebridge.functions.numbering import number_rows
+from storebridge.functions.numbering import number_rows_any_order
 from storebridge.functions.text import strip_ws, text_differs, trim_spaces
 from storebridge.operators.pricing import BEST_PRICE_CAPTURE_SQL, best_price_capture
 from storebridge.operators.snapshots import (current_categories, current_products, lines_by_code,
@@ -304,8 +304,9 @@ def capture_changes(stock: DataFrame, products: DataFrame, prices: DataFrame, li
                     categories: DataFrame, outbox: DataFrame, run_time: datetime) -> DataFrame:
     """All stock, product, price and category events of two snapshots as outbox rows.
 
-    Ids continue from the outbox's largest id; numbering is distributed (see
-    ``number_rows``).  ``infojson`` is built with ``to_json`` so it is always
+    Ids continue from the outbox's largest id, distinct and consecutive; their
+    order within one run carries no meaning, so they are drawn without a sort
+    (see ``number_rows_any_order``).  ``infojson`` is built with ``to_json`` so it is always
     valid JSON.
     """
     null_str = F.lit(None).cast("string")
@@ -326,8 +327,7 @@ def capture_changes(stock: DataFrame, products: DataFrame, prices: DataFrame, li
         to_json_keep_nulls(F.struct("descripcion", "woocommerce_id", "activo")).alias("infojson"))
     events = stock_ev.unionByName(product_ev).unionByName(price_ev).unionByName(cat_ev)
     last_id = outbox.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = number_rows(events, ["tipo", "crud", "codigo_item", "codigo_tienda", "infojson", "stock"],
-                           last_id + 1, "id")
+    numbered = number_rows_any_order(events, last_id + 1, "id")
     return numbered.select("id", "tipo", "crud", "codigo_item", "codigo_tienda", "stock", "infojson",
                            F.lit(run_time).cast("timestamp_ntz").alias("fecha_transaccion"),
                            F.lit(None).cast("timestamp_ntz").alias("fecha_actualizacion_stock"))

@@ -109,3 +109,11 @@ def test_numbering_is_consecutive_and_ordered(spark):
 def test_numbering_empty_input(spark):
     df = spark.createDataFrame([], "k bigint")
     assert number_rows(df, ["k"], 1, "n").count() == 0
+
+
+def test_numbering_in_any_order_is_consecutive(spark):
+    from storebridge.functions.numbering import number_rows_any_order
+    df = spark.range(0, 3000, numPartitions=5).select(F.col("id").alias("k"))
+    out = number_rows_any_order(df, 7, "n").collect()
+    assert sorted(r.n for r in out) == list(range(7, 3007))
+    assert len({r.k for r in out}) == 3000
