@@ -20,7 +20,8 @@ def capture_and_append(spark: SparkSession, tables, outbox_path: str, run_time:
                                      tables.product_lines, tables.web_categories, tables.sync_outbox,
                                      run_time)
     append_events(events, outbox_path)
-    return spark.read.schema(_outbox_event_schema()).parquet(outbox_path)
+    landed = spark.read.schema(_outbox_event_schema()).parquet(outbox_path)
+    return landed.select(*schemas.OUTBOX_OUT_COLUMNS)
 
 
 def append_events(events: DataFrame, outbox_path: str) -> None:
