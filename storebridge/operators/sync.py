@@ -61,10 +61,13 @@ def match_shop(compacted: DataFrame, shop: DataFrame) -> DataFrame:
                     F.when(F.col("shop_id").isNotNull(), "update").otherwise("create").alias("action"))
 
 
-def _updates_of(compacted: DataFrame, shop: DataFrame, tipo: int) -> DataFrame:
-    m = match_shop(compacted, shop).filter(F.col("action") == "update").select("id", "shop_id")
+def _updates_of(compacted: DataFrame, shop: DataFrame, tipo: int, matches: DataFrame | None = None,
+                decoded: DataFrame | None = None) -> DataFrame:
+    m = (matches if matches is not None else match_shop(compacted, shop))
+    m = m.filter(F.col("action") == "update").select("id", "shop_id")
     ev = compacted.filter(F.col("tipo") == tipo).join(m, "id")
-    return decode_payloads(ev).join(ev.select("id", "shop_id", "stock", "codigo_tienda"), "id")
+    d = decoded if decoded is not None else decode_payloads(ev)
+    return d.join(ev.select("id", "shop_id", "stock", "codigo_tienda"), "id")
 
 
 def _changed(fields: dict[str, Column]) -> Column:
@@ -72,9 +75,14 @@ def _changed(fields: dict[str, Column]) -> Column:
     return F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
-def product_patches(compacted: DataFrame, shop: DataFrame) -> DataFrame:
-    """Fields a product event would change on its shop product, set only where they differ."""
-    d = _updates_of(compacted, shop, 6)
+def product_patches(compacted: DataFrame, shop: DataFrame, matches: DataFrame | None = None,
+                    decoded: DataFrame | None = None) -> DataFrame:
+    """Fields a product event would change on its shop product, set only where they differ.
+
+    ``matches`` (from ``match_shop``) and ``decoded`` (from ``decode_payloads``)
+    may be passed when a cycle has them already.
+    """
+    d = _updates_of(compacted, shop, 6, matches, decoded)
     s = shop.select(F.col("id").alias("shop_id"), F.col("name").alias("s_name"), F.col("ean").alias("s_ean"),
                     F.col("short_description").alias("s_unit"), F.col("low_stock_amount").alias("s_min"),
                     F.col("categories").alias("s_cats"))
@@ -98,9 +106,10 @@ def product_patches(compacted: DataFrame, shop: DataFrame) -> DataFrame:
         _changed(conds).alias("changed"))
 
 
-def price_patches(compacted: DataFrame, shop: DataFrame) -> DataFrame:
+def price_patches(compacted: DataFrame, shop: DataFrame, matches: DataFrame | None = None,
+                  decoded: DataFrame | None = None) -> DataFrame:
     """The price a price event would set on its shop product, when it differs."""
-    d = _updates_of(compacted, shop, 9)
+    d = _updates_of(compacted, shop, 9, matches, decoded)
     s = shop.select(F.col("id").alias("shop_id"), F.col("regular_price").alias("s_price"))
     j = d.join(s, "shop_id", "left")
     precio = F.coalesce(F.col("precio"), F.lit(0)).cast("decimal(18,2)")
@@ -109,10 +118,12 @@ def price_patches(compacted: DataFrame, shop: DataFrame) -> DataFrame:
                     _changed({"regular_price": differs}).alias("changed"))
 
 
-def stock_patches(compacted: DataFrame, shop: DataFrame, store: str = "01") -> DataFrame:
+def stock_patches(compacted: DataFrame, shop: DataFrame, store: str = "01",
+                  matches: DataFrame | None = None) -> DataFrame:
     """The stock a stock event of the shop's store would set, when it differs.
     Stock events of other stores never patch."""
-    m = match_shop(compacted, shop).filter(F.col("action") == "update").select("id", "shop_id")
+    m = (matches if matches is not None else match_shop(compacted, shop))
+    m = m.filter(F.col("action") == "update").select("id", "shop_id")
     ev = compacted.filter(F.col("tipo") == 8).join(m, "id")
     s = shop.select(F.col("id").alias("shop_id"), F.col("stock_quantity").alias("s_stock"))
     j = ev.join(s, "shop_id", "left")
@@ -138,16 +149,17 @@ def first_create_per_sku(matches: DataFrame) -> DataFrame:
 
 
 def backfill_products(compacted: DataFrame, shop: DataFrame, products: DataFrame,
-                      prices: DataFrame) -> DataFrame:
+                      prices: DataFrame, matches: DataFrame | None = None,
+                      decoded: DataFrame | None = None) -> DataFrame:
     """Create payloads of the incremental sync.
 
     An event without a description takes description, unit, barcode and stock
     minimum from the current product and its price from ``best_price_backfill``
     (no category); otherwise the event's own payload is used.  Stock starts at 0.
     """
-    firsts = first_create_per_sku(match_shop(compacted, shop))
+    firsts = first_create_per_sku(matches if matches is not None else match_shop(compacted, shop))
     ev = compacted.join(firsts.select("id", "sku"), "id")
-    d = decode_payloads(ev).join(ev.select("id", "sku"), "id")
+    d = (decoded if decoded is not None else decode_payloads(ev)).join(ev.select("id", "sku", "tipo"), ["id", "tipo"])
     skus = firsts.select("sku")
     prod = (current_products(products).join(skus, "sku", "left_semi")
             .select("sku", strip_ws("desitm").alias("p_desc"), strip_ws("unidad").alias("p_unit"),
@@ -187,11 +199,11 @@ def safe_create_payloads(compacted: DataFrame, shop: DataFrame, products: DataFr
                        "low_stock_amount", "category_id", "ean")
 
 
-def category_payloads(compacted: DataFrame) -> DataFrame:
+def category_payloads(compacted: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """The category upsert payload: one entry per compacted category event with a name."""
     routed = route_events(compacted.withColumn("fecha_actualizacion_stock", F.lit(None)))
     cats = compacted.join(routed.filter(F.col("route") == "category").select("id"), "id", "left_semi")
-    d = decode_payloads(cats).join(cats.select("id", "codigo_item"), "id")
+    d = (decoded if decoded is not None else decode_payloads(cats)).join(cats.select("id", "codigo_item"), "id")
     return d.filter(F.col("descripcion").isNotNull()).select(
         "id", strip_ws("codigo_item").try_cast("int").alias("cod_cat_local"),
         F.col("descripcion").alias("name"), F.col("woocommerce_id").alias("shop_id"))

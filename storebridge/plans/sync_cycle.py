@@ -46,20 +46,25 @@ def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices:
     compacted = materialize(OB.compact_outbox(outbox, cfg.compact_limit, by_store=cfg.safe))
     bounded = cfg.compact_limit is not None
     routed = OB.route_events(compacted.withColumn("fecha_actualizacion_stock", F.lit(None)))
-    cat_payload = S.category_payloads(compacted)
+    # Matching, decoding and the matched shop rows are bounded by the cycle's
+    # events and read by every branch: compute each once.
+    decoded = materialize(OB.decode_payloads(compacted))
+    matches = materialize(S.match_shop(compacted, shop))
+    shop_rows = shop.join(matches.select(F.col("shop_id").alias("id")).distinct(), "id", "left_semi")
+    cat_payload = S.category_payloads(compacted, decoded)
     has_categories = cat_payload.select(F.count(F.lit(1)) > 0).scalar()
 
-    matches = S.match_shop(compacted, shop)
     if cfg.safe:
         if lines is None or categories is None or stock is None:
             raise ValueError("safe mode builds creates from the full catalogue: pass lines, categories and stock")
         creates = S.safe_create_payloads(compacted, shop, products, lines, categories, stock, prices, cfg)
     else:
-        creates = S.backfill_products(compacted, shop, products, prices)
+        creates = S.backfill_products(compacted, shop, products, prices, matches, decoded)
     has_creates = creates.select(F.count(F.lit(1)) > 0).scalar()
 
-    patches = [S.product_patches(compacted, shop), S.price_patches(compacted, shop),
-               S.stock_patches(compacted, shop, cfg.store)]
+    patches = [S.product_patches(compacted, shop_rows, matches, decoded),
+               S.price_patches(compacted, shop_rows, matches, decoded),
+               S.stock_patches(compacted, shop_rows, cfg.store, matches)]
     noop = S.drop_noop_patches(*patches)
     updates = patches[0].select("id", F.col("id").alias("id_event"), "shop_id", "changed", F.to_json(F.struct(
         "name", "ean", "short_description", "low_stock_amount", "category_id")).alias("fields"))
