@@ -37,6 +37,12 @@ class CyclePlan:
     updates: DataFrame     # sparse patches that change something: id, shop_id, fields..., changed
     removed: DataFrame     # outbox ids to delete once the shop accepted the requests
 
+    def fixed(self) -> "CyclePlan":
+        """The same plan with its parts written once, for callers that read
+        them several times (a report, then the writes of ``apply``)."""
+        return CyclePlan(materialize(self.events), materialize(self.categories), materialize(self.creates),
+                         materialize(self.updates), self.removed)
+
 
 def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices: DataFrame,
                cfg: SyncConfig = SyncConfig(), lines: DataFrame | None = None,
@@ -222,7 +228,7 @@ def sync_convergence(spark: SparkSession, tables, folder: str, cfg: SyncConfig =
         if cfg.safe else {}
     report = []
     for n in range(1, max_cycles + 1):
-        plan = plan_cycle(state.outbox(), state.shop(), tables.erp_products, tables.erp_prices, cfg, **dims)
+        plan = plan_cycle(state.outbox(), state.shop(), tables.erp_products, tables.erp_prices, cfg, **dims).fixed()
         counts = plan.events.agg(F.count(F.lit(1)).alias("events"), F.count_if("sent").alias("sent"),
                                  F.count_if("acknowledged").alias("acknowledged")).first()
         if counts["acknowledged"]:

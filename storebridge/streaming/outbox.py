@@ -74,7 +74,7 @@ def run_outbox_stream(spark: SparkSession, events: DataFrame, tables, state: str
         st.cycles = batch_id
         dims = dict(lines=tables.product_lines, categories=tables.web_categories, stock=tables.erp_stock) \
             if cfg.safe else {}
-        plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims)
+        plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims).fixed()
         plan.events.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/cycles")
         st.apply(plan)
