@@ -215,9 +215,16 @@ def latest_per_sku(spark: SparkSession, root: str) -> DataFrame:
     return outbox.latest_per_sku(read_table(spark, root, "sync_outbox"))
 
 
+def _purged(spark: SparkSession, o: DataFrame, removed: DataFrame, name: str) -> DataFrame:
+    """Write the outbox without ``removed`` under the shared folder; return the removed ids."""
+    removed = materialize(removed)
+    outbox.write_outbox_without(o, removed, run_dir(spark, name))
+    return removed
+
+
 def purge_by_sku(spark: SparkSession, root: str) -> DataFrame:
     o = read_table(spark, root, "sync_outbox")
-    return outbox.purge_by_sku(o, outbox.latest_per_sku(o))
+    return _purged(spark, o, outbox.purge_by_sku(o, outbox.latest_per_sku(o)), "outbox-purged-by-sku")
 
 
 def _acknowledged(o: DataFrame, by_store: bool) -> DataFrame:
@@ -228,12 +235,12 @@ def _acknowledged(o: DataFrame, by_store: bool) -> DataFrame:
 
 def purge_outbox(spark: SparkSession, root: str) -> DataFrame:
     o = read_table(spark, root, "sync_outbox")
-    return outbox.purge_outbox(o, _acknowledged(o, False))
+    return _purged(spark, o, outbox.purge_outbox(o, _acknowledged(o, False)), "outbox-purged")
 
 
 def purge_outbox_bounded(spark: SparkSession, root: str) -> DataFrame:
     o = read_table(spark, root, "sync_outbox")
-    return outbox.purge_outbox_bounded(o, _acknowledged(o, True))
+    return _purged(spark, o, outbox.purge_outbox_bounded(o, _acknowledged(o, True)), "outbox-purged-bounded")
 
 
 # -- incremental sync ---------------------------------------------------------

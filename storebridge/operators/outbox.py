@@ -226,6 +226,12 @@ def remove_ids(outbox: DataFrame, removed: DataFrame) -> DataFrame:
     return outbox.join(removed.select("id"), "id", "left_anti")
 
 
+def write_outbox_without(outbox: DataFrame, removed: DataFrame, path: str) -> None:
+    """Write the outbox without the removed ids as a new table at ``path``;
+    the input is never overwritten, so readers of it are never disturbed."""
+    remove_ids(outbox, removed).write.mode("errorifexists").parquet(path)
+
+
 def acked_ids(sent: DataFrame, similar: DataFrame) -> DataFrame:
     """Distinct union of acknowledged and look-alike event ids."""
     return sent.select("id").union(similar.select("id")).distinct()

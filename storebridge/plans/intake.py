@@ -244,3 +244,22 @@ def intake_summary(result: IntakeResult, deliveries: DataFrame) -> DataFrame:
     return j.groupBy("day").agg(F.count(F.lit(1)).alias("deliveries"), count("new"), count("duplicate"),
                                 count("rejected"), count("ping"),
                                 F.coalesce(F.sum("pventa"), F.lit(0)).cast("decimal(20,2)").alias("booked_total"))
+
+
+def append_ledger_to_outbox(store: DataFrame, outbox: DataFrame, outbox_path: str) -> DataFrame:
+    """Append committed ledger rows that the outbox does not hold yet.
+
+    Intake commits its ledger rows together with headers and lines in the
+    store; this step copies them into the outbox table (web sale, tipo 3) with
+    fresh ids after the outbox's largest id.  Orders already in the outbox
+    ledger are skipped, so running it again appends nothing.  Returns the
+    appended rows.
+    """
+    from storebridge.functions.numbering import number_rows_any_order
+    from storebridge.plans.capture import append_events
+    have = outbox.filter(F.col("tipo") == 3).select("id_venta").distinct()
+    todo = ledger_view(store).join(have, "id_venta", "left_anti")
+    last_id = outbox.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    rows = number_rows_any_order(todo, last_id + 1, "id")
+    append_events(rows, outbox_path)
+    return rows

@@ -164,3 +164,18 @@ def test_intake_summary_counts_outcomes_per_day(spark, sf001):
     assert sum(r.deliveries for r in rows) == len(want)
     for outcome in ("new", "duplicate", "rejected", "ping"):
         assert sum(getattr(r, outcome) for r in rows) == sum(1 for v in want.values() if v[1] == outcome)
+
+
+def test_ledger_rows_reach_the_outbox_once(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    store = str(tmp_path / "store")
+    intake.run_intake(spark, t.webhook_deliveries, t, store, CFG, batch_id=0, run_time=None)
+    committed = spark.read.parquet(store)
+    out = str(tmp_path / "outbox")
+    first = intake.append_ledger_to_outbox(committed, t.sync_outbox, out).collect()
+    assert len(first) == intake.ledger_view(committed).count() > 0
+    ids = sorted(r.id for r in first)
+    last = t.sync_outbox.agg(F.max("id")).first()[0]
+    assert ids == list(range(last + 1, last + 1 + len(ids)))
+    grown = t.sync_outbox.unionByName(spark.read.parquet(out))
+    assert intake.append_ledger_to_outbox(committed, grown, str(tmp_path / "again")).count() == 0
