@@ -122,7 +122,11 @@ def latest_official_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_in_stock(spark: SparkSession, root: str) -> DataFrame:
-    return reports.in_stock(read_table(spark, root, "erp_stock"), DEFAULT.store)
+    """Write the store's in-stock SKUs as a headerless CSV under the shared
+    folder and return the exported rows in file order."""
+    rows = materialize(reports.in_stock(read_table(spark, root, "erp_stock"), DEFAULT.store))
+    reports.write_csv_export(rows, run_dir(spark, "in-stock-csv"))
+    return rows
 
 
 def shop_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -429,9 +433,12 @@ def sync_convergence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_requests(spark: SparkSession, root: str) -> DataFrame:
-    """SKU, request number and action of the full catalogue; the request
-    documents themselves are written by ``resume_full_sync``."""
-    return full_sync.batch_requests(full_catalog(spark, root), DEFAULT.batch_size)
+    """Cut the full catalogue into numbered requests, write one JSON request
+    document per page under the shared folder, and return each SKU's request
+    number and action."""
+    pages = materialize(full_sync.paged(full_catalog(spark, root), DEFAULT.batch_size))
+    full_sync.write_documents(full_sync.request_documents(pages), run_dir(spark, "requests"))
+    return pages.select("sku", "request_no", "action")
 
 
 def resume_full_sync(spark: SparkSession, root: str) -> DataFrame:
