@@ -16,6 +16,7 @@ CFG = SyncConfig(secret=SECRET)
 
 
 def test_hmac_matches_known_value(spark):
+    # Made-up secret and body with a known signature.
     df = spark.createDataFrame([('{"id":17111}',)], "body string")
     assert df.select(hmac_sha256_base64("secret", F.col("body"))).first()[0] == \
         "U645Konp47gsjqTMgQHjmAToHYP8ArsdZdAsp2aRQ5E="
@@ -23,7 +24,7 @@ def test_hmac_matches_known_value(spark):
 
 def test_long_secret_is_hashed_first(spark):
     import base64, hashlib, hmac
-    key = "k" * 100
+    key = "k" * 100  # made-up key longer than one hash block
     df = spark.createDataFrame([("body",)], "body string")
     want = base64.b64encode(hmac.new(key.encode(), b"body", hashlib.sha256).digest()).decode()
     assert df.select(hmac_sha256_base64(key, F.col("body"))).first()[0] == want
