@@ -496,3 +496,13 @@ def intake_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily intake report over all landed deliveries."""
     t = Tables(spark, root)
     return intake.intake_summary(_intake(spark, root), t.webhook_deliveries)
+
+
+def intake_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected deliveries of an intake run over all landed deliveries, with
+    the reason and arrival time, for follow-up with the shop."""
+    t = Tables(spark, root)
+    rejected = _intake(spark, root).outcomes.filter(F.col("outcome") == "rejected")
+    arrived = t.webhook_deliveries.select("delivery_id", "received_at", "topic").distinct()
+    return rejected.join(arrived, "delivery_id", "left").select(
+        "delivery_id", "order_id", "received_at", "topic", "reason")

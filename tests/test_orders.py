@@ -180,3 +180,11 @@ def test_ledger_rows_reach_the_outbox_once(spark, sf0001, tmp_path):
     assert ids == list(range(last + 1, last + 1 + len(ids)))
     grown = t.sync_outbox.unionByName(spark.read.parquet(out))
     assert intake.append_ledger_to_outbox(committed, grown, str(tmp_path / "again")).count() == 0
+
+
+def test_intake_rejects_list_every_rejected_delivery(spark, sf001):
+    from storebridge import jobs
+    want, _ = intake_by_hand(sf001, SECRET)
+    rows = jobs.intake_rejects(spark, sf001).collect()
+    assert {r.delivery_id for r in rows} == {k for k, v in want.items() if v[1] == "rejected"}
+    assert all(r.reason for r in rows)
