@@ -130,7 +130,9 @@ def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = T
         reason = F.when(cond, F.lit(r).cast("string")).otherwise(reason)
     doc = F.col("doc")
     is_obj = J.is_object(doc)
-    take = lambda c: F.when(is_obj, c)
+    def take(c):
+        return F.when(is_obj, c)
+
     out = first.select(
         "delivery_id", "received_at", verdict.alias("verdict"), reason.alias("reason"), is_obj.alias("is_obj"),
         take(J.any_field(doc, "id", "bigint")).alias("order_id"),

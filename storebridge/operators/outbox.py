@@ -141,8 +141,12 @@ def decode_payloads(events: DataFrame) -> DataFrame:
     """
     v = J.parse_strict(F.col("infojson"))
     obj = J.is_object(v)
-    t = lambda k: J.clean_text(J.text_field(v, k))
-    n = lambda k, ty: J.number_field(v, k, ty)
+    def t(k):
+        return J.clean_text(J.text_field(v, k))
+
+    def n(k, ty):
+        return J.number_field(v, k, ty)
+
     return events.select(
         "id", "tipo", obj.alias("valid"),
         t("descripcion").alias("descripcion"), t("unidad").alias("unidad"),

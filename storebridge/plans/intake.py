@@ -240,7 +240,9 @@ def intake_summary(result: IntakeResult, deliveries: DataFrame) -> DataFrame:
     j = (result.outcomes.join(day, "delivery_id")
          .join(booked, (result.outcomes["outcome"] == "new") & (result.outcomes["order_id"] == booked["order_id"]),
                "left"))
-    count = lambda o: F.count_if(F.col("outcome") == o).alias(o)
+    def count(o):
+        return F.count_if(F.col("outcome") == o).alias(o)
+
     return j.groupBy("day").agg(F.count(F.lit(1)).alias("deliveries"), count("new"), count("duplicate"),
                                 count("rejected"), count("ping"),
                                 F.coalesce(F.sum("pventa"), F.lit(0)).cast("decimal(20,2)").alias("booked_total"))

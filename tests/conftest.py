@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from storebridge.session import build_session  # noqa: E402
+from storebridge.session import build_session
 
 
 def data_dir(sf: str = "sf0.01") -> str:

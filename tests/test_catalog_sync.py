@@ -60,7 +60,9 @@ def test_backfill_matches_hand_reading(spark, sf001):
         _, f = decode(events[eid].infojson)
         if f["descripcion"] is None:
             p = prods.get(sku, {})
-            strip = lambda v: v.strip() if v is not None else None
+            def strip(v):
+                return v.strip() if v is not None else None
+
             name, unit, ean, smin = strip(p.get("desitm")), strip(p.get("unidad")), strip(p.get("codean")), p.get("stockmin")
             precio, cat = best.get(sku), None
         else:

@@ -73,7 +73,9 @@ def test_order_stream_restart_equals_batch(spark, sf001, tmp_path):
     got = intake.outcomes_view(spark.read.parquet(store)).collect()
     want = intake.ingest(t.webhook_deliveries, t.sync_outbox, t.erp_prices, t.exchange_rates, t.erp_proformas,
                          cfg).outcomes.collect()
-    strip = lambda rows: sorted((r.delivery_id, r.order_id, r.outcome) for r in rows)
+    def strip(rows):
+        return sorted((r.delivery_id, r.order_id, r.outcome) for r in rows)
+
     assert strip(got) == strip(want)
     negrs = sorted(r.negr for r in got if r.outcome == "new")
     assert negrs == sorted(r.negr for r in want if r.outcome == "new")

@@ -40,9 +40,14 @@ def test_signatures_notes_and_sync_flags_match_hand_reading(spark, sf001):
     for r in jobs.order_notes(spark, sf001).collect():
         _, doc = strict_json(deliveries[r.delivery_id]["body"])
         meta = doc.get("meta_data") or []
-        first = lambda k: next(((m.get("value") or "") for m in meta if m.get("key") == k), "")
         b = doc.get("billing") or {}
-        s = lambda k: b.get(k) or ""
+
+        def first(k, meta=meta):
+            return next(((m.get("value") or "") for m in meta if m.get("key") == k), "")
+
+        def s(k, b=b):
+            return b.get(k) or ""
+
         assert r.observ == (f"VENTA ECOMMERCE - TIPO:{first('billing_comprobante')} - RUC: {first('billing_ruc')}"
                             f" - RazonSocial: {s('company')} - DNI: {first('billing_dni')}"
                             f" - NOMBRES: {s('first_name')} {s('last_name')}")
