@@ -41,3 +41,18 @@ def test_outbox_scan_is_pruned_and_filtered(spark, sf0001):
     assert all("PushedFilters: [IsNull(fecha_actualizacion_stock)" in s for s in scans)
     # The grouping pass reads only the key columns, never the payload text.
     assert any("infojson" not in s.split("ReadSchema:")[1] for s in scans)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_no_rows_funnel_into_one_task(spark, sf0001, job):
+    """Data never meets in a single partition: the only single-partition
+    exchanges carry one partial aggregate per input partition (a global max or
+    count) or one count per numbering range, and no join pairs every row with
+    every other."""
+    plan = _plan(job(spark, sf0001))
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan)
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1].strip().lstrip(":+- ")
+            assert re.match(r"(Hash|Sort)Aggregate\(keys?=\[(_range#\d+)?\]", child), child
