@@ -19,9 +19,40 @@ DEFAULT_CONF = {
 }
 
 
+# Target size of one shuffle or scan partition: small enough to sort and
+# aggregate in an executor's memory share without spilling much, large enough
+# that per-task overhead stays small.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(total_cores: int, shuffle_bytes: int) -> dict[str, str]:
+    """Partition settings for a cluster of ``total_cores`` whose largest shuffle
+    moves about ``shuffle_bytes`` (the pruned columns a stage reads, before
+    partial aggregation shrinks them).
+
+    The initial shuffle width gives every partition about ``PARTITION_BYTES``
+    (and at least three tasks per core, so stragglers even out); adaptive
+    execution then merges partitions that turn out small and splits skewed
+    join partitions.  Scans are split at the same size.  A 10 TB shuffle
+    starts with about 40,000 partitions rather than Spark's 200.
+    """
+    width = max(3 * total_cores, -(-shuffle_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * PARTITION_BYTES),
+    }
+
+
 def build_session(app: str = "storebridge", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the settings the jobs expect."""
+    """Return a session with the settings the jobs expect.
+
+    On a cluster, pass ``scale_conf(...)`` (merged with any other settings) as
+    ``conf`` to size partitions for the input.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
