@@ -506,3 +506,8 @@ def intake_rejects(spark: SparkSession, root: str) -> DataFrame:
     arrived = t.webhook_deliveries.select("delivery_id", "received_at", "topic").distinct()
     return rejected.join(arrived, "delivery_id", "left").select(
         "delivery_id", "order_id", "received_at", "topic", "reason")
+
+
+def quotation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.quotation_gaps(t.sync_outbox, t.erp_proformas, t.erp_proforma_lines)

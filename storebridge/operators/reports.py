@@ -54,6 +54,26 @@ SELECT trim(codtda) AS store, count(DISTINCT trim(coditm)) FILTER (WHERE stock >
 FROM erp_stock WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_stock) GROUP BY 1
 """
 
+QUOTATION_GAPS_SQL = """
+WITH numbers AS (
+    SELECT id_proforma AS negr, 'ledger' AS src FROM sync_outbox WHERE tipo = 3
+    UNION ALL SELECT negr, 'header' FROM erp_proformas
+    UNION ALL SELECT negr, 'line' FROM erp_proforma_lines),
+counts AS (
+    SELECT negr, count(*) FILTER (WHERE src = 'ledger') AS ledger_rows,
+           count(*) FILTER (WHERE src = 'header') AS header_rows,
+           count(*) FILTER (WHERE src = 'line') AS line_rows
+    FROM numbers WHERE negr IS NOT NULL GROUP BY negr)
+SELECT negr, 'ledger_without_header' AS issue, ledger_rows, header_rows, line_rows FROM counts
+WHERE ledger_rows > 0 AND header_rows = 0
+UNION ALL SELECT negr, 'lines_without_header', ledger_rows, header_rows, line_rows FROM counts
+WHERE line_rows > 0 AND header_rows = 0
+UNION ALL SELECT negr, 'header_without_lines', ledger_rows, header_rows, line_rows FROM counts
+WHERE header_rows > 0 AND line_rows = 0
+UNION ALL SELECT negr, 'repeated_header', ledger_rows, header_rows, line_rows FROM counts
+WHERE header_rows > 1
+"""
+
 
 def _cap(n: int) -> int:
     if n < 1:
@@ -128,3 +148,35 @@ def store_stock_summary(stock: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(positive, F.col("stock"))), F.lit(0)).cast("decimal(25,4)").alias("units_in_stock"),
         F.count_if(F.col("stock") < 0).alias("negative_rows"),
         F.count_if(F.col("stock").isNull()).alias("null_rows"))
+
+
+def quotation_gaps(ledger: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Quotation numbers whose ledger row, header and lines do not fit together.
+
+    A quotation is written as a header, its lines and (for web orders) ledger
+    rows; a failed or partial write or a partial purge leaves one without the
+    others.  Issues, one row each: ``ledger_without_header``,
+    ``lines_without_header``, ``header_without_lines`` and ``repeated_header``,
+    with the number of rows each table holds for that quotation.  Ledger rows
+    are the outbox's order rows (type 3); several per quotation are status
+    changes, not an issue.
+
+    The three number columns are unioned with a source tag and counted in one
+    aggregation, so there is a single shuffle, partial counts are taken before
+    it, and no outer join is needed.
+    """
+    numbers = (ledger.filter(F.col("tipo") == 3).select(F.col("id_proforma").alias("negr"), F.lit("ledger").alias("src"))
+               .unionByName(headers.select("negr", F.lit("header").alias("src")))
+               .unionByName(lines.select("negr", F.lit("line").alias("src"))))
+    counts = (numbers.filter(F.col("negr").isNotNull()).groupBy("negr")
+              .agg(F.count_if(F.col("src") == "ledger").alias("ledger_rows"),
+                   F.count_if(F.col("src") == "header").alias("header_rows"),
+                   F.count_if(F.col("src") == "line").alias("line_rows")))
+    led, head, lin = F.col("ledger_rows"), F.col("header_rows"), F.col("line_rows")
+    issues = F.array(
+        F.when((led > 0) & (head == 0), F.lit("ledger_without_header")),
+        F.when((lin > 0) & (head == 0), F.lit("lines_without_header")),
+        F.when((head > 0) & (lin == 0), F.lit("header_without_lines")),
+        F.when(head > 1, F.lit("repeated_header")))
+    return (counts.select("negr", F.explode(F.filter(issues, lambda i: i.isNotNull())).alias("issue"),
+                          "ledger_rows", "header_rows", "line_rows"))
