@@ -131,10 +131,12 @@ def in_stock(stock: DataFrame, store: str) -> DataFrame:
 def write_csv_export(rows: DataFrame, path: str) -> str:
     """Write a sorted listing as one headerless CSV file set under ``path``.
 
-    The range-partitioned sort runs in parallel; ``coalesce(1)`` then only
-    concatenates the sorted ranges in order into one file.
+    The sort is range-partitioned, so each task writes one part file holding
+    one range, and the part names carry the range's position: reading the
+    parts in name order gives the whole listing in order.  No task handles
+    more than its own range, however large the listing grows.
     """
-    rows.coalesce(1).write.mode("errorifexists").option("header", "false").csv(path)
+    rows.write.mode("errorifexists").option("header", "false").csv(path)
     return path
 
 

@@ -121,6 +121,25 @@ def test_in_stock_csv_is_sorted_and_headerless(spark, sf001, tmp_path):
     assert lines == sorted(lines, key=int) and lines
 
 
+
+def test_in_stock_csv_spans_parts_in_range_order(spark, sf001, tmp_path):
+    """Each range of the sort lands in its own part file; name order is SKU order."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = reports.in_stock(read_table(spark, sf001, "erp_stock"), "01")
+        path = reports.write_csv_export(rows, str(tmp_path / "export"))
+        files = sorted(glob.glob(f"{path}/part-*.csv"))
+        lines = []
+        for f in files:
+            with open(f, newline="") as fh:
+                lines += [r[0] for r in csv.reader(fh)]
+        assert len(files) > 1
+        assert lines == sorted(lines, key=int) == [r.coditm for r in rows.collect()]
+    finally:
+        spark.conf.set(key, before)
+
 def test_scan_shop_reads_pages_with_fixed_schema(spark, tmp_path):
     # Made-up landed category page with one record that does not fit the schema.
     page = tmp_path / "categories.json"
