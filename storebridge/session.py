@@ -9,13 +9,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and
 # skew splitting, UTC session time so timestamp_ntz values never shift, and no
-# web UI.
+# web UI.  Streaming state lives in RocksDB on local disk rather than on the
+# JVM heap, since the compaction stream keeps one row per (SKU, type,
+# operation); changelog checkpoints upload only each batch's changes.  The
+# state store is fixed when a stream's checkpoint is first written.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
