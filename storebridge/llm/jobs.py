@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storebridge.llm import quality, toxicity
+from storebridge.llm.near_duplicates import near_duplicates
 from storebridge.llm.tables import read
 
 
@@ -25,3 +26,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.judge(read(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "reasons")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_duplicates(read(spark, sf_dir, "documents"), width=3, percent=85)
