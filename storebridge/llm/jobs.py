@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from storebridge.llm import quality, toxicity
 from storebridge.llm.near_duplicates import near_duplicates
+from storebridge.llm.packing import pack
+from storebridge.llm.secrets import listed_secrets
 from storebridge.llm.tables import read
 
 
@@ -31,3 +33,14 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(read(spark, sf_dir, "documents"), width=3, percent=85)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, as counts, a digest and a list of places."""
+    return listed_secrets(read(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the packed sequences."""
+    return pack(read(spark, sf_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

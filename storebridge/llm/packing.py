@@ -196,8 +196,8 @@ def _packed(pieces: DataFrame, capacity: int, epochs: int, name: str) -> DataFra
     shards = max(1, -(-pieces.count() // SHARD))
     rows = pieces.select(
         F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).cast("long").alias("island"), F.lit(0).cast("long").alias("elite"),
-        "key", "length", F.lit(-1).cast("long").alias("bin"), F.lit(0.0).alias("score"))
+        F.explode(F.array(*[F.lit(i).cast("long") for i in range(ISLANDS)])).alias("island"),
+        F.lit(0).cast("long").alias("elite"), "key", "length", F.lit(-1).cast("long").alias("bin"), F.lit(0.0).alias("score"))
     for epoch in range(epochs):
         rows = _epoch(rows, capacity, epoch)
     rows = fixed(rows, name)
