@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storebridge.llm import quality, toxicity
+from storebridge.llm import mixing, pages, personal_data, quality, toxicity
 from storebridge.llm.near_duplicates import near_duplicates
+from storebridge.llm.neighbours import nearest
 from storebridge.llm.packing import pack
 from storebridge.llm.secrets import listed_secrets
 from storebridge.llm.tables import read
@@ -44,3 +45,39 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document with its place in the packed sequences."""
     return pack(read(spark, sf_dir, "documents")).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    vectors = read(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract(read(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """Labelled documents with their domain: good or poor text."""
+    return labels.select("doc_id", F.when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to take every document so that nine tenths of the tokens are good text."""
+    return mixing.fit_rates(read(spark, sf_dir, "documents"), quality_domains(read(spark, sf_dir, "labels")),
+                            {"good": 0.9, "poor": 0.1})
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document, as counts, a digest and a list of places."""
+    docs = read(spark, sf_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs))
+    names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -120,7 +120,8 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, orderly_below: float = 0.001, false_share: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, orderly_below: float = 0.001, false_share: float = 0.01,
+                 with_rows: bool = False) -> DataFrame:
     """Secrets in every document: ``base`` (spans of the patterns) and ``spans`` (with
     the random tokens outside them), each an array of (start, kind, end), in
     code points with the end exclusive.  ``kind`` indexes ``KINDS``.
@@ -128,15 +129,17 @@ def find_secrets(docs: DataFrame, orderly_below: float = 0.001, false_share: flo
     A token takes part in the tests from 20 characters on.  It is ruled out if a
     random string looks as orderly with less than ``orderly_below`` chance.
     ``false_share`` bounds the expected share of false reports per length class.
-    A null text counts as empty; repeated rows each give a row.
+    A null text counts as empty; repeated rows each give a row.  ``with_rows`` adds
+    the input row as the struct ``row``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
-        "doc_id", F.concat(_matches(F.col("text"), ASSIGN, 0, 6, 2), _matches(F.col("text"), ACCESS, 1, 20),
+    kept = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if with_rows else []
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *kept).select(
+        "doc_id", *["row"][:len(kept)], F.concat(_matches(F.col("text"), ASSIGN, 0, 6, 2), _matches(F.col("text"), ACCESS, 1, 20),
                            _matches(F.col("text"), HEX, 2, 24)).alias("base"),
         F.transform(F.filter(_matches(F.col("text"), TOKEN, 3, 20), lambda s: s["value"].rlike("[0-9]")
                              & s["value"].rlike("[A-Za-z]")), _battery).alias("tokens"))
-    found = fixed(found.select("doc_id", F.transform("base", lambda s: s.dropFields("value")).alias("base"), "tokens"),
+    found = fixed(found.select("doc_id", *["row"][:len(kept)], F.transform("base", lambda s: s.dropFields("value")).alias("base"), "tokens"),
                   "secret-spans")
     # How many tokens of a length class reach each level of surprise, from the top;
     # the lowest level whose expected false reports stay within the share is the limit.
@@ -151,7 +154,24 @@ def find_secrets(docs: DataFrame, orderly_below: float = 0.001, false_share: flo
         t["surprise"] >= F.try_element_at("limits", t["size"]), F.lit(False)) & ~F.exists(
         "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))),
         lambda t: F.struct(t["start"].alias("start"), F.lit(3).alias("kind"), t["end"].alias("end")))
-    return found.join(F.broadcast(limits)).select("doc_id", "base", F.concat("base", added).alias("spans"))
+    return found.join(F.broadcast(limits)).select("doc_id", *["row"][:len(kept)], "base", F.concat("base", added).alias("spans"))
+
+
+def redacted(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans
+    become one.  A column n_chars, if there is one, follows the new text."""
+    found = find_secrets(docs, with_rows=True)
+    text = F.col("row.text")
+    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    clean = F.aggregate(F.array_sort("spans"), state, lambda acc, s: F.struct(
+        F.greatest(acc["at"], s["end"]).alias("at"),
+        F.when(s["start"] < acc["at"], acc["done"]).otherwise(F.concat(
+            acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).alias("done")),
+        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
+    changed = found.select("row", F.when(F.size("spans") > 0, clean).otherwise(text).alias("text"), F.size("spans").alias("n"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("n") > 0, F.length("text").cast("long")).otherwise(
+        F.col("row.n_chars")) if "n_chars" in docs.columns else None}
+    return changed.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def listed_secrets(docs: DataFrame) -> DataFrame:
