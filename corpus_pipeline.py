@@ -17,20 +17,15 @@ from storebridge.llm.secrets import redacted
 from storebridge.llm.tables import fixed, read
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is in ``ids``; documents without an id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("gone")), F.col("doc_id") == F.col("gone"), "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity reaches the threshold of their language."""
-    model = toxicity.fit(docs, read(spark, sf_dir, "labels"))
-    return _without(docs, fixed(toxicity.score(docs, model).where("toxic"), "toxic"))
+    return toxicity.without_toxic(docs, toxicity.fit(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five words, 0.8)."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    gone = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone"))
+    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storebridge.llm import mixing, pages, personal_data, quality, toxicity
 from storebridge.llm.near_duplicates import near_duplicates
 from storebridge.llm.neighbours import nearest
-from storebridge.llm.packing import pack
+from storebridge.llm.packing import plan
 from storebridge.llm.secrets import listed_secrets
 from storebridge.llm.tables import read
 
@@ -43,8 +43,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document with its place in the packed sequences."""
-    return pack(read(spark, sf_dir, "documents")).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces, places = plan(read(spark, sf_dir, "documents"))
+    # The checksum is taken before the join, so that tokens are read but not moved.
+    return pieces.select("key", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).join(
+        places, "key").drop("key")
 
 
 def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

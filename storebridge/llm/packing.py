@@ -207,14 +207,14 @@ def _packed(pieces: DataFrame, capacity: int, epochs: int, name: str) -> DataFra
         "shard", "bin", "key", "length").dropDuplicates(["key"])
 
 
-def pack(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None, epochs: int = 2,
-         well_filled: float = 0.98) -> DataFrame:
-    """Pack all documents into sequences of at most ``capacity`` tokens.
-
-    Returns a row per piece: doc_id, piece, start (tokens of its document before
-    it), length, ids (little-endian unsigned 32-bit), sequence_id and offset in the
-    sequence.  Offsets leave no gaps.  A null text is an empty document and holds
-    the separator only; repeated rows are packed each for itself.
+def plan(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None, epochs: int = 2,
+         well_filled: float = 0.98) -> tuple[DataFrame, DataFrame]:
+    """The written pieces of all documents, and the place of each.
+
+    The pieces have key, doc_id, piece, start (tokens of its document before it),
+    length and ids (little-endian unsigned 32-bit); the places have key, sequence_id
+    and offset in the sequence.  Offsets leave no gaps.  A null text is an empty
+    document and holds the separator only; repeated rows are packed each for itself.
     """
     pieces = fixed(tokenized_pieces(docs, tokenizer_json(tokenizer_dir), capacity), "pieces")
     part = _packed(pieces.where(F.col("length") < capacity).select("key", "length"), capacity, epochs, "packing")
@@ -229,6 +229,11 @@ def pack(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None
         again.select("key", "length", (number + 1).alias("sequence_id"))).union(
         pieces.where(F.col("length") == capacity).select("key", "length", (F.col("key") * 3 + 2).alias("sequence_id")))
     before = "coalesce(sum(length) over (partition by sequence_id order by key rows between unbounded preceding and 1 preceding), 0)"
-    places = placed.select(F.col("key").alias("of"), "sequence_id", F.expr(before).alias("offset"))
-    return pieces.join(places, F.col("key") == F.col("of")).select(
-        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    return pieces, placed.select("key", "sequence_id", F.expr(before).alias("offset"))
+
+
+def pack(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of at most ``capacity`` tokens: the pieces of
+    ``plan`` with their tokens and places."""
+    pieces, places = plan(docs, capacity, tokenizer_dir)
+    return pieces.join(places, "key").drop("key")
