@@ -22,14 +22,13 @@ def parse_strict(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON value, else null.
 
     Raw control characters inside strings and duplicate keys make the text
-    malformed.  The parser stops after the first value, so text whose outer
-    brackets do not close at its end (``{"a":1} junk``) is rejected here.
+    malformed.  The parser stops after the first value, so the text is read once
+    as the only element of an array and once as a member of an object: whatever
+    follows the value (``{"a":1} junk``, ``{"a":1}}``, a second value) breaks one of them.
     """
-    s = F.btrim(text, F.lit(JSON_WHITE_SPACE))
-    closes = (F.when(s.startswith("{"), s.endswith("}"))
-              .when(s.startswith("["), s.endswith("]"))
-              .otherwise(F.lit(True)))
-    return F.when(closes, F.try_parse_json(text))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.size(listed) == 1, F.variant_get(member, "$.v", "variant"))
 
 
 def is_object(v: Column) -> Column:

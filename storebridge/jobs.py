@@ -471,12 +471,13 @@ def order_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outbox_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed outbox through timed sync cycles; returns each cycle's plan rows."""
+    """Stream the landed outbox through timed sync cycles, without loss and without a
+    limit on a cycle's events; returns each cycle's plan rows."""
     t = Tables(spark, root)
     events = landed_stream(spark, root, "sync_outbox", files="sync_outbox.parquet")
     base = run_dir(spark, "outbox-stream")
     stream_outbox.run_outbox_stream(spark, events, t, f"{base}/state", f"{base}/checkpoint",
-                                    DEFAULT).awaitTermination()
+                                    DEFAULT.with_(safe=True, compact_limit=None)).awaitTermination()
     return spark.read.parquet(f"{base}/state/cycles")
 
 

@@ -88,8 +88,7 @@ def _array(doc: Column, key: str, element) -> Column:
 
 
 def _total(doc: Column) -> Column:
-    text = J.text_field(doc, "total")
-    return F.coalesce(plain_decimal(text), J.number_field(doc, "total", "decimal(18,2)"))
+    return plain_decimal(J.text_field(doc, "total"))
 
 
 def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = True) -> DataFrame:

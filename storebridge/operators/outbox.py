@@ -186,17 +186,17 @@ def _small(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else df
 
 
-def purge_by_sku(outbox: DataFrame, sent: DataFrame, bounded: bool = True) -> DataFrame:
+def purge_by_sku(outbox: DataFrame, sent: DataFrame, bounded: bool = False) -> DataFrame:
     """Ids of every product-family event of the SKUs a legacy sync sent (``sent.sku_digits``).
 
-    The legacy sync sends at most ``latest_per_sku``'s n SKUs, so the SKU set
-    is broadcast; pass ``bounded=False`` for a larger set."""
+    ``bounded=True`` broadcasts the SKUs; use it where their number has a limit,
+    as that of ``latest_per_sku`` has."""
     skus = _small(sent.select(F.col("sku_digits").alias("k")).filter(F.col("k") != "").distinct(), bounded)
     fam = outbox.filter(F.col("tipo").isin(PRODUCT_TYPES))
     return fam.join(skus, item_key() == skus["k"], "left_semi").select("id")
 
 
-def purge_outbox(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = True,
+def purge_outbox(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = False,
                  family: list[int] = PRODUCT_TYPES) -> DataFrame:
     """Ids removed after a cycle: the acknowledged product events plus every
     product event whose SKU and whose operation each occur among them, of any
@@ -212,7 +212,7 @@ def purge_outbox(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = Tru
     return ack.select("id").union(similar).distinct()
 
 
-def purge_outbox_bounded(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = True,
+def purge_outbox_bounded(outbox: DataFrame, acknowledged: DataFrame, bounded: bool = False,
                          family: list[int] = PRODUCT_TYPES) -> DataFrame:
     """Ids removed after a cycle without losing work: events of the same SKU,
     type, operation and store as an acknowledged one and not newer than it."""
@@ -236,15 +236,10 @@ def write_outbox_without(outbox: DataFrame, removed: DataFrame, path: str) -> No
     remove_ids(outbox, removed).write.mode("errorifexists").parquet(path)
 
 
-def acked_ids(sent: DataFrame, similar: DataFrame) -> DataFrame:
-    """Distinct union of acknowledged and look-alike event ids."""
-    return sent.select("id").union(similar.select("id")).distinct()
-
-
-# Shop API keys: consumer keys start with ``ck_``, secrets with ``cs_``.
-API_KEY_PATTERN = r"c(s|k)_\w+"
+# Shop API keys are words that start with ``ck_`` (consumer key) or ``cs_`` (secret).
+API_KEY_PATTERN = r"\b(ck|cs)_\w+"
 
 
 def redact_errors(errors: DataFrame, column: str = "message") -> DataFrame:
     """Mask shop API keys in a table of logged errors, keeping the key's prefix."""
-    return errors.withColumn(column, F.regexp_replace(F.col(column), API_KEY_PATTERN, "c$1_XXXXX"))
+    return errors.withColumn(column, F.regexp_replace(F.col(column), API_KEY_PATTERN, "$1_XXXXX"))

@@ -90,7 +90,7 @@ def product_patches(compacted: DataFrame, shop: DataFrame, matches: DataFrame |
     category = F.coalesce(F.col("woocommerce_id_cat"), F.lit(0))
     conds = {
         "name": F.col("descripcion").isNotNull() & ~F.col("descripcion").eqNullSafe(F.col("s_name")),
-        "ean": ~F.coalesce(F.col("codean"), F.lit("")).eqNullSafe(F.col("s_ean")),
+        "ean": ~F.col("codean").eqNullSafe(F.col("s_ean")),
         "short_description": ~F.col("unidad").eqNullSafe(F.col("s_unit")),
         "low_stock_amount": ~F.col("stockmin").eqNullSafe(F.col("s_min")),
         "category_id": ~F.coalesce(F.exists("s_cats", lambda c: c["id"] == category), F.lit(False)),

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storebridge.session import path_exists
 from storebridge.functions.numbering import number_rows
 
 PAYLOAD_FIELDS = ["sku", "name", "stock_quantity", "regular_price", "status", "short_description",
@@ -60,10 +61,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
 
 def sent_skus(spark: SparkSession, state: str) -> DataFrame | None:
     """The progress table: SKUs in committed request documents, with their request number."""
-    import os
-    from urllib.parse import urlparse
-    p = urlparse(state)
-    if p.scheme in ("", "file") and not os.path.exists(f"{p.path}/requests"):
+    if not path_exists(spark, f"{state}/requests"):
         return None
     docs = spark.read.schema("request_no int, skus array<string>, document string").json(f"{state}/requests")
     return docs.select(F.explode("skus").alias("sku"), "request_no")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storebridge.session import path_exists
 from storebridge.config import SyncConfig
 from storebridge.operators import orders as O
 
@@ -122,14 +123,11 @@ def write_batch(batch: DataFrame, store_path: str, batch_id: int) -> None:
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     """Committed rows of earlier runs, or None for a new store."""
-    import os
-    from urllib.parse import urlparse
-    local = urlparse(store_path).scheme in ("", "file")
-    if local and not os.path.exists(urlparse(store_path).path):
+    if not path_exists(spark, store_path):
         return None
     try:
         return spark.read.parquet(store_path)
-    except Exception as err:  # an empty or missing store on a remote file system
+    except Exception as err:  # a store that no run has filled yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise

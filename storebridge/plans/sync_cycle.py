@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
-from storebridge.session import materialize
+from storebridge.session import materialize, path_exists
 from storebridge.operators import outbox as OB
 from storebridge.operators import sync as S
 from storebridge.operators.snapshots import current_categories
@@ -165,30 +165,42 @@ def shop_after(spark: SparkSession, plan: CyclePlan, shop: DataFrame) -> DataFra
 class SyncState:
     """Outbox and shop as a cycle sees them, kept as logs beside the read-only inputs.
 
-    Removed outbox ids are appended to ``removed``; changed shop rows are
-    appended to ``shop_changes`` with their cycle number.  Nothing is ever
-    rewritten, so each cycle costs what it changes, not the table sizes.
+    Removed outbox ids, changed shop rows and the categories after each cycle are
+    written under the cycle's number, so a cycle costs what it changes, not the
+    table sizes.  ``cycles`` is the last number applied; what lies beyond it is
+    left over from a run that broke off, is not read, and is replaced when the
+    cycle is applied again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, outbox: DataFrame, shop: DataFrame, categories: DataFrame):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.base_outbox, self.base_shop, self.categories = outbox, shop, categories
+        self.base_outbox, self.base_shop, self.base_categories = outbox, shop, categories
         self.cycles = 0
+        if path_exists(spark, f"{self.folder}/categories"):  # continue after the last cycle
+            self.cycles = spark.read.schema("cycle bigint").parquet(f"{self.folder}/categories").agg(
+                F.coalesce(F.max("cycle"), F.lit(0))).first()[0]
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        import os
-        from urllib.parse import urlparse
-        path = f"{self.folder}/{name}"
-        u = urlparse(path)
-        if u.scheme in ("", "file") and not os.path.exists(u.path):
+        path, schema = f"{self.folder}/{name}", f"{schema}, cycle bigint"
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).where(F.col("cycle") <= self.cycles)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/cycle={self.cycles}")
+
+    @property
+    def categories(self) -> DataFrame:
+        """The categories with the shop ids given so far."""
+        written = self._read("categories", ", ".join(f"{n} {t}" for n, t in self.base_categories.dtypes))
+        last = written.agg(F.max("cycle")).first()[0]
+        return self.base_categories if last is None else written.where(F.col("cycle") == last).drop("cycle")
 
     def outbox(self) -> DataFrame:
         return OB.remove_ids(self.base_outbox, self._read("removed", "id bigint"))
 
     def shop(self) -> DataFrame:
-        schema = ", ".join(f"{n} {t}" for n, t in self.base_shop.dtypes) + ", cycle int"
+        schema = ", ".join(f"{n} {t}" for n, t in self.base_shop.dtypes)
         changes = self._read("shop_changes", schema)
         latest = changes.groupBy("id").agg(F.max("cycle").alias("cycle"))
         current = changes.join(latest, ["id", "cycle"], "left_semi").drop("cycle")
@@ -196,20 +208,18 @@ class SyncState:
 
     def apply(self, plan: CyclePlan) -> None:
         """Record a cycle whose requests the shop accepted."""
+        shop_rows, categories = shop_after(self.spark, plan, self.shop()), self.categories
         self.cycles += 1
-        shop_rows = shop_after(self.spark, plan, self.shop())
-        shop_rows.withColumn("cycle", F.lit(self.cycles)).write.mode("append").parquet(f"{self.folder}/shop_changes")
-        plan.removed.write.mode("append").parquet(f"{self.folder}/removed")
+        self._write(shop_rows, "shop_changes")
+        self._write(plan.removed, "removed")
         upserts = plan.categories.groupBy(F.col("cod_cat_local").alias("codcat")).agg(F.min("shop_id").alias("sid"))
-        top = self.categories.select(F.coalesce(F.max("woocommerce_id"), F.lit(0))).scalar()
+        top = categories.select(F.coalesce(F.max("woocommerce_id"), F.lit(0))).scalar()
         from storebridge.functions.numbering import number_rows
         ids = number_rows(upserts, ["codcat"], top + 1, "_new").select(
             "codcat", F.coalesce("sid", "_new").cast("int").alias("reply_id"))
-        cats = (self.categories.join(ids, "codcat", "left")
+        cats = (categories.join(ids, "codcat", "left")
                 .withColumn("woocommerce_id", F.coalesce("reply_id", "woocommerce_id")).drop("reply_id"))
-        path = f"{self.folder}/categories/cycle={self.cycles}"
-        cats.write.mode("errorifexists").parquet(path)
-        self.categories = self.spark.read.parquet(path)
+        self._write(cats, "categories")
 
 
 def sync_convergence(spark: SparkSession, tables, folder: str, cfg: SyncConfig = SyncConfig(),
@@ -237,4 +247,6 @@ def sync_convergence(spark: SparkSession, tables, folder: str, cfg: SyncConfig =
         report.append((n, counts["events"], counts["sent"], counts["acknowledged"], pending))
         if pending == 0 or counts["acknowledged"] == 0:
             break
+    else:
+        raise RuntimeError(f"{pending} events are still pending after {max_cycles} cycles")
     return spark.createDataFrame(report, "cycle int, events long, sent long, acknowledged long, pending_after long")

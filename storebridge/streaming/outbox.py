@@ -10,6 +10,7 @@ from storebridge.operators import outbox as OB
 from storebridge.plans import sync_cycle
 
 LATEST_COLUMNS = OB.COMPACT_COLUMNS
+CYCLES_PER_BATCH = 10_000
 
 
 def latest_event_updates(events: DataFrame) -> DataFrame:
@@ -56,28 +57,35 @@ def latest_events(spark: SparkSession, out_path: str) -> DataFrame:
 
 def run_outbox_stream(spark: SparkSession, events: DataFrame, tables, state: str, checkpoint: str,
                       cfg: SyncConfig = SyncConfig(), available_now: bool = True, every: str = "60 seconds"):
-    """Run one sync cycle per micro-batch of arriving outbox events.
-
-    Arrived events are appended to a pending table (a batch is read only once,
-    so events a cycle defers must stay there); each cycle plans over the
-    pending table minus removed ids, records its plan and applies it.
-    Micro-batches run one after another, so cycles never overlap.
+    """Run sync cycles per micro-batch of arriving outbox events until no cycle
+    acknowledges anything more.
+
+    Arrived events are appended to a pending table; each cycle plans over the
+    pending table minus removed ids, records its plan and applies it.  Everything
+    is written under the number of the cycle, which follows from the batch, so a
+    batch that is run again replaces its first attempt.  Micro-batches run one
+    after another, so cycles never overlap.
     """
     arrived = f"{state}/arrived"
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(arrived))
-        pending = spark.read.parquet(arrived).drop("batch_id")
+        pending = spark.read.parquet(arrived).where(F.col("batch_id") <= batch_id).drop("batch_id")
         st = sync_cycle.SyncState(spark, f"{state}/cycle-state", pending, tables.shop_products,
                                   _categories(tables))
-        st.cycles = batch_id
+        st.cycles = batch_id * CYCLES_PER_BATCH
         dims = dict(lines=tables.product_lines, categories=tables.web_categories, stock=tables.erp_stock) \
             if cfg.safe else {}
-        plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims).fixed()
-        plan.events.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{state}/cycles")
-        st.apply(plan)
+        for number in range(st.cycles + 1, st.cycles + CYCLES_PER_BATCH):
+            plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims).fixed()
+            plan.events.write.mode("overwrite").parquet(f"{state}/cycles/cycle={number}")
+            if plan.events.where("acknowledged").isEmpty():
+                return
+            st.apply(plan)
+            if OB.route_events(st.outbox()).isEmpty():
+                return
+        raise RuntimeError(f"batch {batch_id} is not done after {CYCLES_PER_BATCH} cycles")
 
     writer = events.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

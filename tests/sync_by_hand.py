@@ -57,7 +57,7 @@ def product_patch(fields, shop):
         changed.append("name")
         out["name"] = d["descripcion"]
     ean = d["codean"] if d["codean"] is not None else ""
-    if differs(ean, shop["ean"]):
+    if differs(d["codean"], shop["ean"]):
         changed.append("ean")
         out["ean"] = ean
     if differs(d["unidad"], shop["short_description"]):
