@@ -8,15 +8,17 @@ appends) write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
-from storebridge.operators import capture, catalog, orders, outbox, pricing, reports, sync
+from storebridge.operators import capture, catalog, order_checks, orders, outbox, pricing, reports, sync
+from storebridge.operators.snapshots import current_categories
 from storebridge.plans import capture as capture_plan
-from storebridge.plans import full_sync, intake, sync_cycle
+from storebridge.plans import full_sync, intake, requests, sync_cycle, sync_round as round_plan, versions
 from storebridge.session import materialize, run_dir, shared_dir
 from storebridge.streaming import orders as stream_orders
 from storebridge.streaming import outbox as stream_outbox
@@ -46,6 +48,15 @@ def sku_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Send the full catalogue: write its request documents, each with the SKUs it
+    sends, under the shared folder and return every product as sent."""
+    rows = materialize(_catalog(spark, root))
+    pages = full_sync.paged(rows, DEFAULT.batch_size)
+    full_sync.write_documents(full_sync.request_documents(pages), run_dir(spark, "requests"))
+    return rows
+
+
+def _catalog(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return catalog.full_catalog(t.erp_products, t.product_lines, t.web_categories, t.erp_stock,
                                 t.erp_prices, t.shop_products, DEFAULT)
@@ -53,7 +64,7 @@ def full_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog.catalog_drift(full_catalog(spark, root), t.shop_products)
+    return catalog.catalog_drift(_catalog(spark, root), t.shop_products)
 
 
 def set_ean(spark: SparkSession, root: str) -> DataFrame:
@@ -304,22 +315,21 @@ def category_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 # -- order intake -------------------------------------------------------------
 
-# Secret that signs the deliveries of the bundled sample data.  Real runs pass
-# their own through the Spark setting ``spark.storebridge.webhookSecret``.
-SAMPLE_WEBHOOK_SECRET = "wh-demo-secret-7Qx2"
-
-
 def intake_config(spark: SparkSession) -> SyncConfig:
-    secret = spark.conf.get("spark.storebridge.webhookSecret", None) or SAMPLE_WEBHOOK_SECRET
+    """Settings of order intake.  The secret that signs deliveries comes from the
+    Spark setting ``spark.storebridge.webhookSecret`` or the environment variable
+    ``STOREBRIDGE_WEBHOOK_SECRET``; intake fails without one."""
+    secret = spark.conf.get("spark.storebridge.webhookSecret", None) or os.environ.get("STOREBRIDGE_WEBHOOK_SECRET")
     return DEFAULT.with_(secret=secret)
 
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return orders.prepare_deliveries(read_table(spark, root, "webhook_deliveries"), intake_config(spark).secret)
+def _classified(spark: SparkSession, root: str, written: bool = False) -> DataFrame:
+    """Classified and parsed deliveries; ``written`` fixes them for jobs that read them more than once."""
+    return orders.prepare_deliveries(read_table(spark, root, "webhook_deliveries"), intake_config(spark).secret, written)
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return orders.parse_orders(_classified(spark, root))
+def _parsed(spark: SparkSession, root: str, written: bool = False) -> DataFrame:
+    return orders.parse_orders(_classified(spark, root, written))
 
 
 def verify_signatures(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +382,7 @@ def _intake(spark: SparkSession, root: str) -> intake.IntakeResult:
 
 def assign_proforma_ids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    cands = orders.intake_candidates(_parsed(spark, root), orders.ledger_ids(t.sync_outbox))
+    cands = orders.intake_candidates(_parsed(spark, root, written=True), orders.ledger_ids(t.sync_outbox))
     return orders.assign_proforma_ids(cands, orders.last_proforma_id(t.erp_proformas))
 
 
@@ -385,15 +395,23 @@ def proforma_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _intake(spark, root).ledger
+    """Append the ledger row of every newly booked order to a copy of the outbox
+    under the shared folder; returns the rows."""
+    rows = materialize(_intake(spark, root).ledger)
+    stamped = rows.withColumn("fecha_transaccion", F.lit(run_clock()).cast("timestamp_ntz"))
+    intake.append_ledger(stamped, read_table(spark, root, "sync_outbox"), run_dir(spark, "outbox"))
+    return rows
 
 
 def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
-    """One intake run over all landed deliveries into a fresh store; returns
-    each delivery's outcome as committed."""
+    """One intake run over all landed deliveries into a fresh store, whose ledger
+    rows are then appended to the outbox; returns each delivery's outcome as committed."""
     t = Tables(spark, root)
-    return intake.run_intake(spark, t.webhook_deliveries, t, run_dir(spark, "intake"), intake_config(spark),
-                             batch_id=0, run_time=run_clock())
+    path = run_dir(spark, "intake")
+    outcomes = intake.run_intake(spark, t.webhook_deliveries, t, path, intake_config(spark), batch_id=0,
+                                 run_time=run_clock())
+    intake.append_ledger_to_outbox(spark.read.parquet(path), t.sync_outbox, run_dir(spark, "outbox"))
+    return outcomes
 
 
 def commit_proformas(spark: SparkSession, root: str) -> DataFrame:
@@ -419,9 +437,36 @@ def purge_orders(spark: SparkSession, root: str) -> DataFrame:
 # -- sync cycles and full sync ------------------------------------------------
 
 def plan_sync(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental cycle over the pending outbox: what is sent and acknowledged."""
+    """Run one incremental cycle: write its category and product requests and the
+    purged outbox together, and return what was sent and acknowledged."""
+    t = Tables(spark, root)
+    plan = sync_cycle.plan_cycle(t.sync_outbox, t.shop_products, t.erp_products, t.erp_prices, DEFAULT).fixed()
+    versions.land({"categories": plan.categories, "requests": requests.documents(sync_cycle.sent_objects(plan)),
+                   "outbox": outbox.remove_ids(t.sync_outbox, plan.removed)}, run_dir(spark, "cycle"))
+    return plan.events
+
+
+def _sent(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return sync_cycle.plan_sync(t.sync_outbox, t.shop_products, t.erp_products, t.erp_prices, DEFAULT)
+    folder = requests.send_pending(spark, t.sync_outbox, t, run_dir(spark, "cycle"), DEFAULT)
+    return spark.read.parquet(f"{folder}/objects")
+
+
+def incremental_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Send everything the pending outbox changes in the shop and purge what that
+    settles; returns a row per product sent."""
+    return _sent(spark, root)
+
+
+def shop_requests_applied(spark: SparkSession, root: str) -> DataFrame:
+    """The shop catalogue as it stands once the shop has taken those requests."""
+    return requests.shop_with_requests(read_table(spark, root, "shop_products"), _sent(spark, root))
+
+
+def sync_round(spark: SparkSession, root: str) -> DataFrame:
+    """Capture ERP changes, book web orders, send products and purge; returns the
+    outbox that remains."""
+    return round_plan.run_round(spark, Tables(spark, root), run_dir(spark, "round"), intake_config(spark), run_clock())
 
 
 def sync_convergence(spark: SparkSession, root: str) -> DataFrame:
@@ -436,7 +481,7 @@ def batch_requests(spark: SparkSession, root: str) -> DataFrame:
     """Cut the full catalogue into numbered requests, write one JSON request
     document per page under the shared folder, and return each SKU's request
     number and action."""
-    pages = materialize(full_sync.paged(full_catalog(spark, root), DEFAULT.batch_size))
+    pages = materialize(full_sync.paged(_catalog(spark, root), DEFAULT.batch_size))
     full_sync.write_documents(full_sync.request_documents(pages), run_dir(spark, "requests"))
     return pages.select("sku", "request_no", "action")
 
@@ -445,11 +490,45 @@ def resume_full_sync(spark: SparkSession, root: str) -> DataFrame:
     """Run (or resume) the full sync into a fresh state folder and return what was sent."""
     state = full_sync.new_state_dir(shared_dir(spark))
     # The catalogue feeds both the paging and the report of what was sent.
-    cat = materialize(full_catalog(spark, root))
+    cat = materialize(_catalog(spark, root))
     full_sync.run_full_sync(spark, cat, state, DEFAULT.batch_size)
     return full_sync.sent_catalog(spark, cat, state)
 
 
+# -- replies of the shop --------------------------------------------------------
+
+def check_replies(spark: SparkSession, root: str) -> DataFrame:
+    return sync.check_replies(read_table(spark, root, "shop_replies"))
+
+
+def pending_skus(spark: SparkSession, root: str) -> DataFrame:
+    """Every current SKU, done once a reply to the full sync lists it."""
+    t = Tables(spark, root)
+    skus = catalog.current_skus(t.erp_products).select(F.col("coditm").alias("sku"))
+    return full_sync.pending_skus(full_sync.progress_table(skus, None), full_sync.echoed_skus(t.shop_replies))
+
+
+def sync_progress(spark: SparkSession, root: str) -> DataFrame:
+    return full_sync.sync_progress(pending_skus(spark, root))
+
+
+def apply_category_replies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    events = outbox.compact_outbox(t.sync_outbox.filter(F.col("tipo") == outbox.CATEGORY_TYPE), None)
+    return sync.apply_category_replies(current_categories(t.web_categories), sync.category_payloads(events),
+                                       t.category_replies)
+
+
+def redact_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Errors in the shop's category replies, with API keys masked."""
+    errors = read_table(spark, root, "category_replies").filter(F.col("error").isNotNull())
+    return outbox.redact_errors(errors, "error")
+
+
+def migrate_outbox(spark: SparkSession, root: str) -> DataFrame:
+    return capture.migrate_outbox(read_table(spark, root, "old_outbox"))
+
+
 # -- streams ----------------------------------------------------------------
 
 def latest_event_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -481,6 +560,24 @@ def outbox_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/state/cycles")
 
 
+# -- order follow-up ------------------------------------------------------------
+
+def allocate_order_stock(spark: SparkSession, root: str) -> DataFrame:
+    return order_checks.allocate_order_stock(_parsed(spark, root), read_table(spark, root, "erp_stock"), DEFAULT.store)
+
+
+def order_price_check(spark: SparkSession, root: str) -> DataFrame:
+    return order_checks.order_price_check(_parsed(spark, root), read_table(spark, root, "sync_outbox"))
+
+
+def refresh_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Write the outbox with the newest status of every booked order under the
+    shared folder; returns the ledger rows that changed."""
+    o = read_table(spark, root, "sync_outbox")
+    changes = materialize(order_checks.refresh_order_status(_parsed(spark, root), o))
+    order_checks.with_new_status(o, changes).write.parquet(run_dir(spark, "outbox-status"))
+    return changes
+
 
 # -- further reports ----------------------------------------------------------
 

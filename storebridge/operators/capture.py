@@ -339,6 +339,15 @@ def capture_changes(stock: DataFrame, products: DataFrame, prices: DataFrame, li
 OLD_EVENT_TYPES = {"server-venta": 1, "server-compra": 2, "web-venta": 3}
 
 
+MIGRATE_OUTBOX_SQL = """
+SELECT id, CASE trim(tipo) WHEN 'server-venta' THEN 1 WHEN 'server-compra' THEN 2 WHEN 'web-venta' THEN 3
+                ELSE TRY_CAST(trim(tipo) AS TINYINT) END AS tipo,
+       NULL AS crud, fecha_transaccion, NULL AS codigo_item, NULL AS codigo_tienda, NULL AS stock, NULL AS infojson,
+       id_venta, NULL AS id_proforma, NULL AS ecommerce_status, fecha_actualizacion_stock
+FROM old_outbox
+"""
+
+
 def migrate_outbox(old: DataFrame) -> DataFrame:
     """Bring an outbox in the old layout to the current one.
 

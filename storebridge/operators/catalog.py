@@ -290,12 +290,5 @@ def sku_page(products: DataFrame, page: int = 1, size: int = 50) -> DataFrame:
     return numbered.filter(F.col("pos").between(lo, hi)).select("coditm", "pos")
 
 
-def page_of_skus(products: DataFrame, size: int = 50) -> DataFrame:
-    """Every current SKU with its position and page number in ascending numeric order."""
-    from storebridge.functions.numbering import number_rows
-    numbered = number_rows(current_skus(products), [F.col("num"), F.col("coditm")], 1, "pos")
-    return numbered.withColumn("page", F.ceil(F.col("pos") / F.lit(size)).cast("int"))
-
-
 BATCH_REQUESTS_SQL = BATCH_REQUESTS_SQL.replace("{catalog}", FULL_CATALOG_SQL)
 CATALOG_DRIFT_SQL = _with_in_sync(CATALOG_DRIFT_SQL.replace("{catalog}", FULL_CATALOG_SQL))

@@ -40,8 +40,6 @@ LINE_COLUMNS = ["codtda", "coditm", "unidad", "cantidad", "pventatot", "cantegr"
 PARSED_COLUMNS = ["delivery_id", "order_id", "status", "date_created", "total", "first_name", "last_name",
                   "company", "line_items", "shipping_lines", "meta_data"]
 
-LEDGER_SQL = "SELECT DISTINCT id_venta FROM sync_outbox WHERE tipo = 3 AND id_venta IS NOT NULL"
-
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery once.  A delivery landed twice is an exact copy, so a hash

@@ -132,12 +132,12 @@ def route_events(outbox: DataFrame) -> DataFrame:
             .filter(F.col("route").isNotNull()))
 
 
-def decode_payloads(events: DataFrame) -> DataFrame:
+def decode_payloads(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed fields of each event's JSON payload.
 
     Blank, malformed or non-object text gives ``valid`` false and null fields.
     Strings are trimmed and '' becomes null; a field of the wrong JSON type is
-    null.
+    null.  ``keep`` names further columns of the events to carry along.
     """
     v = J.parse_strict(F.col("infojson"))
     obj = J.is_object(v)
@@ -148,7 +148,7 @@ def decode_payloads(events: DataFrame) -> DataFrame:
         return J.number_field(v, k, ty)
 
     return events.select(
-        "id", "tipo", obj.alias("valid"),
+        "id", "tipo", *(keep or []), obj.alias("valid"),
         t("descripcion").alias("descripcion"), t("unidad").alias("unidad"),
         n("categoria", "int").alias("categoria"), n("woocommerce_id_cat", "int").alias("woocommerce_id_cat"),
         n("stockmin", "decimal(15,4)").alias("stockmin"), n("activo", "int").alias("activo"),

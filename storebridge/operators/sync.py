@@ -210,33 +210,26 @@ def category_payloads(compacted: DataFrame, decoded: DataFrame | None = None) ->
 
 
 def apply_category_replies(categories: DataFrame, payloads: DataFrame, replies: DataFrame) -> DataFrame:
-    """Shop ids from upsert replies, and the event each reply acknowledges.
+    """Shop ids from category upsert replies, and the event each one acknowledges.
 
-    A reply without an error sets the category's shop id and acknowledges the
-    first (lowest id) sent event for that category.  Returns one row per
-    current category: codcat, woocommerce_id (new or as before), acked_id.
+    The newest reply that has an id and no error sets the category's shop id and
+    acknowledges the first (lowest id) sent event of that category.  Returns one
+    row per current category: codcat, woocommerce_id (new or as before), acked_id.
     """
-    ok = (replies.filter(F.col("error").isNull() & F.col("id").isNotNull())
-          .groupBy("cod_cat_local").agg(F.min("id").alias("reply_id")))
+    given = (replies.filter(F.col("error").isNull() & (F.col("id") != 0)).groupBy("cod_cat_local")
+             .agg(F.max_by("id", F.struct("replied_at", "reply_id")).alias("reply_id")))
     first = payloads.groupBy("cod_cat_local").agg(F.min("id").alias("event_id"))
-    acks = ok.join(first, "cod_cat_local")
-    cur = categories.select("codcat", "woocommerce_id")
-    j = cur.join(acks, cur["codcat"] == acks["cod_cat_local"], "left")
-    return j.select("codcat", F.coalesce("reply_id", "woocommerce_id").cast("int").alias("woocommerce_id"),
-                    F.col("event_id").alias("acked_id"))
+    told = given.join(first, "cod_cat_local", "left").withColumnRenamed("cod_cat_local", "codcat")
+    return categories.select("codcat", "woocommerce_id").join(told, "codcat", "left").select(
+        "codcat", F.coalesce("reply_id", "woocommerce_id").cast("int").alias("woocommerce_id"),
+        F.col("event_id").alias("acked_id"))
 
 
-def check_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """A request succeeds only when the shop's reply lists as many results as were sent.
+def check_replies(replies: DataFrame) -> DataFrame:
+    """A request succeeds only when the shop's reply lists as many results as were sent."""
+    def total(a: str, b: str) -> Column:
+        return F.coalesce(F.array_size(a), F.lit(0)) + F.coalesce(F.array_size(b), F.lit(0))
 
-    ``requests`` has one row per sent item (request_no, ...); ``replies`` one
-    row per result the shop returned (request_no, ...).
-    """
-    sent = requests.groupBy("request_no").agg(F.count(F.lit(1)).alias("n_sent"))
-    got = replies.groupBy("request_no").agg(F.count(F.lit(1)).alias("n_replied"))
-    j = sent.join(got, "request_no", "left").withColumn("n_replied", F.coalesce("n_replied", F.lit(0)))
-    return j.withColumn("ok", (F.col("n_replied") > 0) & (F.col("n_replied") == F.col("n_sent")))
-
-
-SAFE_CREATE_PAYLOADS_SQL = SAFE_CREATE_PAYLOADS_SQL.replace("{compact}", COMPACT_OUTBOX_BY_STORE_SQL).replace(
-    "{catalog}", FULL_CATALOG_SQL)
+    counted = replies.select("request_id", "sync", total("sent_create", "sent_update").alias("n_sent"),
+                             total("created", "updated").alias("n_replied"))
+    return counted.withColumn("ok", (F.col("n_replied") > 0) & (F.col("n_replied") == F.col("n_sent")))

@@ -5,32 +5,49 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storebridge import schemas
 from storebridge.operators import capture
+from storebridge.session import path_exists
 
 
 def capture_and_append(spark: SparkSession, tables, outbox_path: str, run_time: datetime) -> DataFrame:
     """Capture the changes between the two latest snapshots and append them at ``outbox_path``.
 
-    New ids continue after the largest id of ``tables.sync_outbox``, so no
-    existing id is reused.  Returns the appended events as written.
+    New ids continue after the largest id of ``tables.sync_outbox`` and of what
+    earlier runs appended, so no id is used twice.  Returns this run's events as
+    written.
     """
+    known = known_ids(spark, tables.sync_outbox, outbox_path)
+    last = last_id(spark, known)
     events = capture.capture_changes(tables.erp_stock, tables.erp_products, tables.erp_prices,
-                                     tables.product_lines, tables.web_categories, tables.sync_outbox,
+                                     tables.product_lines, tables.web_categories, known,
                                      run_time)
     append_events(events, outbox_path)
-    landed = spark.read.schema(_outbox_event_schema()).parquet(outbox_path)
-    return landed.select(*schemas.OUTBOX_OUT_COLUMNS)
+    return appended_events(spark, outbox_path).filter(F.col("id") > last).select(*schemas.OUTBOX_OUT_COLUMNS)
+
+
+def known_ids(spark: SparkSession, outbox: DataFrame, outbox_path: str) -> DataFrame:
+    """Ids of the outbox and of the rows appended at ``outbox_path`` so far."""
+    ids = outbox.select("id")
+    if path_exists(spark, f"{outbox_path}/_SUCCESS"):
+        ids = ids.unionByName(appended_events(spark, outbox_path).select("id"))
+    return ids
+
+
+def last_id(spark: SparkSession, ids: DataFrame) -> int:
+    return ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
+def appended_events(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """All outbox rows appended at ``outbox_path``."""
+    return spark.read.schema(schemas.SYNC_OUTBOX).parquet(outbox_path)
 
 
 def append_events(events: DataFrame, outbox_path: str) -> None:
     """Append outbox rows; columns the events lack are written as null."""
-    from pyspark.sql import functions as F
     cols = [(F.col(n) if n in events.columns else F.lit(None)).cast(t).alias(n)
             for n, t in schemas.columns(schemas.SYNC_OUTBOX)]
     events.select(*cols).write.mode("append").parquet(outbox_path)
 
-
-def _outbox_event_schema() -> str:
-    return schemas.SYNC_OUTBOX

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from storebridge.session import path_exists
 from storebridge.functions.numbering import number_rows
-
-PAYLOAD_FIELDS = ["sku", "name", "stock_quantity", "regular_price", "status", "short_description",
-                  "low_stock_amount", "category_id", "ean"]
+from storebridge.functions.text import strip_ws
+from storebridge.plans.requests import FIELDS, whole_products
 
 
 def paged(catalog: DataFrame, size: int = 50, first_request: int | object = 1) -> DataFrame:
@@ -38,32 +37,36 @@ def batch_requests(catalog: DataFrame, size: int = 50) -> DataFrame:
     return paged(catalog, size).select("sku", "request_no", "action")
 
 
-def request_documents(pages: DataFrame) -> DataFrame:
-    """One JSON request per page: ``{"create": [...], "update": [...]}``, items in SKU order.
-
-    Updates carry the shop id as ``id``; creates have none.
+def request_documents(pages: DataFrame, blank_texts: bool = False) -> DataFrame:
+    """One request per page in the shop's own form, with the SKUs it sends:
+    ``create`` and ``update`` list whole products in SKU order, updates with the
+    shop's ``id``.  ``blank_texts`` also empties the products' long description
+    and tags in the shop.
     """
-    item = F.struct(F.col("pos"), F.col("shop_id").alias("id"), *[F.col(c) for c in PAYLOAD_FIELDS])
-    grouped = pages.groupBy("request_no").agg(
-        F.array_sort(F.collect_list(F.when(F.col("action") == "create", item))).alias("c"),
-        F.array_sort(F.collect_list(F.when(F.col("action") == "update", item))).alias("u"),
-        F.collect_list("sku").alias("skus"))
-    doc = F.struct(F.transform("c", lambda x: F.struct(*[x[c].alias(c) for c in PAYLOAD_FIELDS])).alias("create"),
-                   F.transform("u", lambda x: F.struct(x["id"].alias("id"),
-                                                       *[x[c].alias(c) for c in PAYLOAD_FIELDS])).alias("update"))
-    return grouped.select("request_no", "skus", F.to_json(doc).alias("document"))
+    blank = [F.lit("").alias("description"), F.array().cast("array<struct<id:bigint>>").alias("tags")]
+    rows = whole_products(pages, "pos", "request_no").withColumnRenamed("shop_id", "id").select(
+        "pos", "request_no", "action", "id", "sku", *FIELDS, *(blank if blank_texts else []))
+    sent = rows.columns[4:]
+
+    def listed(action: str, fields: list[str]):
+        items = F.array_sort(F.collect_list(F.when(F.col("action") == action, F.struct("pos", *fields))))
+        return F.transform(items, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(action)
+
+    return rows.groupBy("request_no").agg(F.collect_list("sku").alias("skus"), listed("create", sent),
+                                          listed("update", ["id", *sent]))
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Append request documents (one JSON line each) under ``path``."""
-    docs.write.mode("append").json(path)
+    """Append request documents (one JSON line each) under ``path``.  Null fields
+    are written, since they clear the shop's value."""
+    docs.write.mode("append").option("ignoreNullFields", "false").json(path)
 
 
 def sent_skus(spark: SparkSession, state: str) -> DataFrame | None:
     """The progress table: SKUs in committed request documents, with their request number."""
     if not path_exists(spark, f"{state}/requests"):
         return None
-    docs = spark.read.schema("request_no int, skus array<string>, document string").json(f"{state}/requests")
+    docs = spark.read.schema("request_no int, skus array<string>").json(f"{state}/requests")
     return docs.select(F.explode("skus").alias("sku"), "request_no")
 
 
@@ -77,10 +80,19 @@ def progress_table(catalog: DataFrame, sent: DataFrame | None) -> DataFrame:
 
 
 def sync_progress(progress: DataFrame) -> DataFrame:
-    """Done, total and percent (two decimals) of a full sync."""
-    agg = progress.agg(F.count_if("done").alias("done"), F.count(F.lit(1)).alias("total"))
-    pct = F.round(F.try_divide(F.col("done") * F.lit(100.0), F.col("total")), 2)
-    return agg.select("done", "total", F.coalesce(pct, F.lit(0.0)).alias("percent"))
+    """Done, total and percent of a full sync; percent is rounded half-up to two
+    places in whole numbers, and null when there is nothing to send."""
+    counts = progress.agg(F.count_if("done").alias("done"), F.count(F.lit(1)).alias("total"))
+    hundredths = F.expr("(20000 * done + total) div (2 * nullif(total, 0))")
+    return counts.select("done", "total", (hundredths.cast("decimal(5,0)") / 100).cast("decimal(5,2)").alias("percent"))
+
+
+def echoed_skus(replies: DataFrame, sync: str = "full") -> DataFrame:
+    """SKUs that the shop's replies to one kind of sync list as created or updated."""
+    none = F.array().cast("array<struct<id:bigint,sku:string>>")
+    items = F.concat(F.coalesce("created", none), F.coalesce("updated", none))
+    listed = replies.filter(F.col("sync") == sync).select(F.explode(items).alias("item"))
+    return listed.select(strip_ws(F.col("item.sku")).alias("sku")).filter(F.col("sku").isNotNull()).distinct()
 
 
 def pending_skus(progress: DataFrame, replies: DataFrame) -> DataFrame:
@@ -106,14 +118,14 @@ def run_full_sync(spark: SparkSession, catalog: DataFrame, state: str, size: int
     bounds = pages.agg(F.min("request_no").alias("lo"), F.max("request_no").alias("hi")).first()
     if bounds["lo"] is None:
         return 0
-    steps = 0
-    lo = bounds["lo"]
-    while lo <= bounds["hi"] and (max_steps is None or steps < max_steps):
-        hi = lo + requests_per_step - 1
-        step = pages.filter(F.col("request_no").between(lo, hi))
-        write_documents(request_documents(step), f"{state}/requests")
-        steps += 1
-        lo = hi + 1
+    # The pages are written once, in a folder per step, so a step reads only its own.
+    steps = (bounds["hi"] - bounds["lo"]) // requests_per_step + 1
+    folder = f"{state}/pages-{uuid.uuid4().hex[:12]}"
+    step = F.floor((F.col("request_no") - bounds["lo"]) / requests_per_step).cast("int")
+    pages.withColumn("step", step).write.partitionBy("step").parquet(folder)
+    steps = steps if max_steps is None else min(steps, max_steps)
+    for n in range(steps):
+        write_documents(request_documents(spark.read.parquet(f"{folder}/step={n}")), f"{state}/requests")
     return steps
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from storebridge.session import path_exists
 from storebridge.config import SyncConfig
+from storebridge.functions.numbering import number_rows_any_order
 from storebridge.operators import orders as O
+from storebridge.plans import capture, versions
 
 PURGE_ORDERS_SQL = """
 WITH led AS (SELECT DISTINCT id_venta, id_proforma AS negr FROM sync_outbox WHERE tipo = 3
@@ -205,30 +207,8 @@ def committed_orders(store: DataFrame) -> DataFrame:
 
 
 def write_purge(result: dict, base_path: str) -> str:
-    """Write the three reduced tables of a purge as one new version.
-
-    The tables go to a fresh version folder first; the version becomes current
-    only when its row is appended to ``_versions`` (a single small commit), so
-    readers see all three reduced tables or none.
-    """
-    import uuid
-    from datetime import datetime, timezone
-    version = uuid.uuid4().hex
-    folder = f"{base_path.rstrip('/')}/version={version}"
-    for name in ("outbox", "proformas", "lines"):
-        result[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
-    spark = result["report"].sparkSession
-    stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(version, stamp)], "version string, committed_at timestamp_ntz")
-     .write.mode("append").parquet(f"{base_path.rstrip('/')}/_versions"))
-    return folder
-
-
-def current_version(spark: SparkSession, base_path: str) -> str:
-    """Folder of the newest committed version written by ``write_purge``."""
-    v = (spark.read.parquet(f"{base_path.rstrip('/')}/_versions")
-         .orderBy(F.col("committed_at").desc(), F.col("version").desc()).first())
-    return f"{base_path.rstrip('/')}/version={v['version']}"
+    """Write the three reduced tables of a purge together; returns their folder."""
+    return versions.land({name: result[name] for name in ("outbox", "proformas", "lines")}, base_path)
 
 
 def intake_summary(result: IntakeResult, deliveries: DataFrame) -> DataFrame:
@@ -247,19 +227,25 @@ def intake_summary(result: IntakeResult, deliveries: DataFrame) -> DataFrame:
 
 
 def append_ledger_to_outbox(store: DataFrame, outbox: DataFrame, outbox_path: str) -> DataFrame:
-    """Append committed ledger rows that the outbox does not hold yet.
+    """``append_ledger`` for the ledger rows that intake committed to its store
+    together with headers and lines."""
+    return append_ledger(ledger_view(store), outbox, outbox_path)
+
+
+def append_ledger(ledger: DataFrame, outbox: DataFrame, outbox_path: str) -> DataFrame:
+    """Append ledger rows (web sale, tipo 3) at ``outbox_path``, with ids after
+    every id known there and in ``outbox``.
 
-    Intake commits its ledger rows together with headers and lines in the
-    store; this step copies them into the outbox table (web sale, tipo 3) with
-    fresh ids after the outbox's largest id.  Orders already in the outbox
-    ledger are skipped, so running it again appends nothing.  Returns the
-    appended rows.
+    Orders that either already holds are skipped, so running it again appends
+    nothing.  Returns the appended rows.
     """
-    from storebridge.functions.numbering import number_rows_any_order
-    from storebridge.plans.capture import append_events
-    have = outbox.filter(F.col("tipo") == 3).select("id_venta").distinct()
-    todo = ledger_view(store).join(have, "id_venta", "left_anti")
-    last_id = outbox.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    rows = number_rows_any_order(todo, last_id + 1, "id")
-    append_events(rows, outbox_path)
+    spark = ledger.sparkSession
+    ids = capture.known_ids(spark, outbox, outbox_path)
+    booked = outbox.filter(F.col("tipo") == 3).select("id_venta")
+    if path_exists(spark, f"{outbox_path}/_SUCCESS"):
+        earlier = capture.appended_events(spark, outbox_path).filter(F.col("tipo") == 3)
+        booked = booked.unionByName(earlier.select("id_venta"))
+    todo = ledger.join(booked.distinct(), "id_venta", "left_anti")
+    rows = number_rows_any_order(todo, capture.last_id(spark, ids) + 1, "id")
+    capture.append_events(rows, outbox_path)
     return rows

@@ -25,8 +25,11 @@ from storebridge.session import materialize, path_exists
 from storebridge.operators import outbox as OB
 from storebridge.operators import sync as S
 from storebridge.operators.snapshots import current_categories
+from storebridge.plans import requests
 
 PLAN_COLUMNS = ["id", "tipo", "route", "sku", "action", "sent", "acknowledged"]
+PATCH_FIELDS = ("name string, ean string, short_description string, low_stock_amount decimal(15,4), category_id int, "
+                "regular_price decimal(18,2), stock_quantity decimal(15,4)")
 
 
 @dataclass
@@ -127,6 +130,16 @@ def plan_sync(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices: D
     return plan_cycle(outbox, shop, products, prices, cfg, **dims).events
 
 
+def sent_objects(plan: CyclePlan) -> DataFrame:
+    """The product objects a cycle sends, in the shop's own form."""
+    creates = plan.creates.withColumnsRenamed({"id": "event_id"}).withColumns(
+        {"action": F.lit("create"), "shop_id": F.lit(None).cast("bigint")})
+    skus = plan.events.select("id", "sku")
+    updates = plan.updates.select("id", "shop_id", "changed", F.from_json("fields", PATCH_FIELDS).alias("f")).select(
+        "id", "shop_id", "changed", "f.*").join(skus, "id")
+    return requests.whole_products(creates, "event_id").unionByName(requests.changed_products(updates))
+
+
 def shop_after(spark: SparkSession, plan: CyclePlan, shop: DataFrame) -> DataFrame:
     """Shop rows the cycle changes: patched fields on listed products and the
     created products (new ids after the shop's largest id)."""
@@ -144,8 +157,7 @@ def shop_after(spark: SparkSession, plan: CyclePlan, shop: DataFrame) -> DataFra
         F.array().cast("array<struct<id:bigint,key:string,value:string>>").alias("meta_data"))
     fields = plan.updates.select(
         F.col("shop_id").alias("id"), "changed", "id_event",
-        F.from_json("fields", "name string, ean string, short_description string, low_stock_amount decimal(15,4), "
-                    "category_id int, regular_price decimal(18,2), stock_quantity decimal(15,4)").alias("f"))
+        F.from_json("fields", PATCH_FIELDS).alias("f"))
     per_shop = fields.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("id_event", "changed", "f"))).alias("ps"))
 
     def take(name: str):

@@ -54,6 +54,16 @@ ERP_PROFORMA_LINES = (
     "codtda string, coditm string, unidad string, cantidad decimal(15,4), pventatot decimal(18,2), "
     "cantegr decimal(15,4), unidadegr string, status string, tasaigv decimal(5,2), negr bigint")
 
+SHOP_REPLIES = (
+    "request_id bigint, sync string, sent_at timestamp_ntz, replied_at timestamp_ntz, sent_create array<string>, "
+    "sent_update array<string>, created array<struct<id:bigint,sku:string>>, updated array<struct<id:bigint,sku:string>>")
+
+CATEGORY_REPLIES = (
+    "reply_id bigint, replied_at timestamp_ntz, cod_cat_local int, id int, name string, status string, error string")
+
+OLD_OUTBOX = (
+    "id bigint, tipo string, fecha_transaccion timestamp_ntz, id_venta bigint, fecha_actualizacion_stock timestamp_ntz")
+
 TABLES = {
     "erp_products": ERP_PRODUCTS,
     "erp_prices": ERP_PRICES,
@@ -67,28 +77,11 @@ TABLES = {
     "erp_sales": ERP_SALES,
     "erp_proformas": ERP_PROFORMAS,
     "erp_proforma_lines": ERP_PROFORMA_LINES,
+    "shop_replies": SHOP_REPLIES,
+    "category_replies": CATEGORY_REPLIES,
+    "old_outbox": OLD_OUTBOX,
 }
 
-# Order webhook body, only the fields intake uses.  Money and quantities are
-# read as text so that malformed values can be told apart from JSON null.
-ORDER_BODY = (
-    "id string, status string, date_created string, total string, "
-    "billing struct<first_name:string,last_name:string,company:string>, "
-    f"meta_data array<struct<id:string,key:string,value:string>>, "
-    "line_items array<struct<id:string,sku:string,name:string,quantity:string,price:string>>, "
-    "shipping_lines array<struct<method_title:string,total:string>>")
-
-LINE_ITEM = "struct<id:bigint,sku:string,name:string,quantity:decimal(15,4),price:decimal(18,6)>"
-SHIPPING_LINE = "struct<method_title:string,total:string>"
-
-# Outbox payloads.  Fields are read as text first and typed afterwards, so a
-# number in a text field (or text in a number field) becomes null instead of
-# failing the row.
-PRODUCT_PAYLOAD_FIELDS = ["descripcion", "unidad", "categoria", "woocommerce_id_cat",
-                          "stockmin", "activo", "codean"]
-PRICE_PAYLOAD_FIELDS = ["precio", "unidad"]
-CATEGORY_PAYLOAD_FIELDS = ["descripcion", "woocommerce_id", "activo"]
-
 # Shop landing pages (REST reads saved as JSON lines).
 SHOP_CATEGORIES = ("id bigint, name string, slug string, parent bigint, count bigint")
 SHOP_CUSTOMERS = (
@@ -99,9 +92,6 @@ SHOP_ORDERS = (
     "id bigint, status string, date_created string, total string, "
     "billing struct<first_name:string,last_name:string,company:string>")
 
-CATEGORY_REPLIES = (
-    "id int, name string, cod_cat_local int, status string, error string")
-
 OUTBOX_OUT_COLUMNS = ["id", "tipo", "crud", "codigo_item", "codigo_tienda", "stock", "infojson",
                       "fecha_transaccion", "fecha_actualizacion_stock"]
 

@@ -13,7 +13,9 @@ def data_dir(sf: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("storebridge-tests", master="local[4]",
-                      conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+                      conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
+                            # The secret that signs the sample deliveries.
+                            "spark.storebridge.webhookSecret": "wh-demo-secret-7Qx2"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

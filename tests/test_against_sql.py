@@ -57,6 +57,7 @@ CASES = [
     (jobs.purge_orders, intake.PURGE_ORDERS_SQL),
     (jobs.store_stock_summary, reports.STORE_STOCK_SUMMARY_SQL),
     (jobs.price_choice_disagreements, pricing.PRICE_CHOICE_DISAGREEMENTS_SQL),
+    (jobs.migrate_outbox, capture.MIGRATE_OUTBOX_SQL),
     (jobs.quotation_gaps, reports.QUOTATION_GAPS_SQL),
 ]
 

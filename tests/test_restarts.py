@@ -43,10 +43,10 @@ def test_full_sync_resumes_without_repeats(spark, sf001, tmp_path):
     skus = [r.sku for r in sent]
     assert len(skus) == len(set(skus)) == catalog.count()
     assert full_sync.run_full_sync(spark, catalog, state, size=50) == 0
-    docs = spark.read.json(f"{state}/requests").collect()
+    docs = spark.read.text(f"{state}/requests").collect()
     for d in docs:
-        body = json.loads(d.document)
-        assert set(body) == {"create", "update"} and 0 < len(body["create"]) + len(body["update"]) <= 50
+        body = json.loads(d.value)
+        assert set(body) == {"request_no", "skus", "create", "update"} and 0 < len(body["create"]) + len(body["update"]) <= 50
         assert all("id" in u for u in body["update"]) and all("id" not in c for c in body["create"])
     resumed = full_sync.sent_catalog(spark, catalog, state).drop("request_no")
     assert sorted(resumed.collect()) == sorted(catalog.collect())
