@@ -72,13 +72,13 @@ def test_lines_number_items_then_charged_shipping(spark, sf001):
 
 
 def test_sample_order(spark):
-    # A made-up order shaped like the shop's sample: three items and home delivery.
+    # An order made up for the test: three items and home delivery.
     body = ('{"id":17111,"status":"processing","date_created":"2024-06-05T18:36:48","total":"33.30",'
             '"billing":{"first_name":"Ana","last_name":"Diaz","company":""},'
             '"meta_data":[{"id":1,"key":"billing_comprobante","value":"BOLETA"},'
             '{"id":2,"key":"_billing_ruc","value":"20123456789"},{"id":3,"key":"billing_dni","value":"12345678"}],'
-            '"line_items":[{"id":1,"sku":"12437","quantity":1,"price":8.6},{"id":2,"sku":"13681","quantity":1,"price":10},'
-            '{"id":3,"sku":"18767","quantity":1,"price":4.7}],'
+            '"line_items":[{"id":1,"sku":"50012","quantity":1,"price":7.5},{"id":2,"sku":"50340","quantity":1,"price":12},'
+            '{"id":3,"sku":"50771","quantity":1,"price":3.8}],'
             '"shipping_lines":[{"method_title":"Envio a domicilio","total":"10.00"}]}')
     import base64, hashlib, hmac
     sig = base64.b64encode(hmac.new(b"s3", body.encode(), hashlib.sha256).digest()).decode()
