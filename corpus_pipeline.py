@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storebridge.llm import mixing, toxicity
 from storebridge.llm.jobs import quality_domains
 from storebridge.llm.near_duplicates import near_duplicates
-from storebridge.llm.packing import plan
+from storebridge.llm.packing import pack
 from storebridge.llm.secrets import redacted
 from storebridge.llm.tables import fixed, read
 
@@ -40,11 +40,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2,048: a row per piece with
-    its place in a sequence, and the file and key under which its tokens lie."""
-    pieces, places = plan(docs)
-    return pieces.select("key", "doc_id", "piece", "start", "length", F.input_file_name().alias("token_file")).join(
-        places, "key")
+    """Pack the tokens of all documents into sequences of 2,048."""
+    return pack(docs)
 
 
 STAGES = [

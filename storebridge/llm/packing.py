@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -96,6 +96,18 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: in
                        ).mapInArrow(run, "key long, doc_id long, piece long, start long, length long, ids binary")
 
 
+def squeezed(ids: bytes) -> bytes:
+    """Token ids, compressed; the first four bytes give their size."""
+    planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+    return len(ids).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def restored(data: bytes) -> bytes:
+    """The token ids of ``squeezed``."""
+    planes = pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+
+
 def best_fit(bins: list[list[int]], items: list[int], lengths: list[int], capacity: int) -> list[list[int]]:
     """Put each item, longest first, into the bin it fills best, or a new one."""
     room: dict[int, list[int]] = {}
@@ -234,6 +246,19 @@ def plan(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None
 
 def pack(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens: the pieces of
-    ``plan`` with their tokens and places."""
+    ``plan`` with their tokens and places.
+
+    Tokens travel to their places compressed, the bytes of equal rank together: ids
+    leave most of their upper bytes empty, which the shuffle's own codec hardly uses.
+    """
     pieces, places = plan(docs, capacity, tokenizer_dir)
-    return pieces.join(places, "key").drop("key")
+
+    def changed(rows: DataFrame, change: Callable[[bytes], bytes]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, "ids"):
+                ids = pa.array([change(x) for x in part.column("ids").to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids if c == "ids" else part.column(c) for c in part.schema.names],
+                                                 part.schema.names)
+        return rows.mapInArrow(run, rows.schema)
+
+    return changed(changed(pieces, squeezed).join(places, "key").drop("key"), restored)
