@@ -9,8 +9,9 @@ from the other forms the key of one table: 2 x 8 half-keys of 2 minhashes give
 Documents with equal sets are folded into one first.  In each table, documents
 that share a key are tied to the smallest id there when short sketches of both
 agree well enough; the documents tied to one id are then compared with it and
-with each other on their full sets, in blocks of bounded size.  A group of any
-size thus costs a number of rows in proportion to its members, never all pairs.
+with each other on their full sets, in blocks of bounded size.  In a group of
+several blocks, the documents that prove linked to its smallest id belong
+together already; each of the others still meets every member, block by block.
 """
 
 from __future__ import annotations
@@ -150,19 +151,9 @@ def linked(sets: list[np.ndarray], percent: int, columns: int = 2048) -> np.ndar
     return first
 
 
-def confirmed(docs: DataFrame, tied: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that hold on full sets, from the documents tied to each leader.
-
-    Large groups are dealt over blocks that each hold the leader too.
-    """
-    groups = tied.groupBy("leader").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).select(
-        F.col("leader").alias("of"), F.greatest(
-            F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = tied.join(groups, F.col("leader") == F.col("of")).select(
-        F.col("doc_id").alias("id"), "leader", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"))
-    leads = groups.select(F.col("of").alias("id"), F.col("of").alias("leader"),
-                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    rows = docs.join(members.union(leads), F.col("doc_id") == F.col("id")).select("leader", "block", "id", "text")
+def compared(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between the documents of each block; ``members`` has id, leader and block."""
+    rows = docs.join(members, F.col("doc_id") == F.col("id")).select("leader", "block", "id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -188,6 +179,44 @@ def confirmed(docs: DataFrame, tied: DataFrame, width: int, percent: int) -> Dat
         run, "a long, b long")
 
 
+def _blocks(tied: DataFrame, name: str, share: int = 1) -> DataFrame:
+    """Per leader (``of``), as ``name``, how many blocks its documents fill if they may
+    take one part in ``share`` of each."""
+    return tied.groupBy(F.col("leader").alias("of")).agg(F.greatest(
+        F.ceil(share * F.count("*") / BLOCK_DOCS), F.ceil(share * F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias(name))
+
+
+def confirmed(docs: DataFrame, tied: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that hold on full sets, from the documents tied to each leader.
+    They connect all near duplicates of a group, however many blocks it fills.
+
+    Large groups are first dealt over blocks that each hold the leader too.  Pairs
+    of different blocks are then compared unless both are linked to the leader.
+    """
+    dealt = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    groups = fixed(_blocks(tied, "blocks"), "groups")
+    members = tied.join(groups, F.col("leader") == F.col("of")).select(
+        F.col("doc_id").alias("id"), "leader", dealt("blocks").alias("block"))
+    leads = groups.select(F.col("of").alias("id"), F.col("of").alias("leader"), every("blocks").alias("block"))
+    links = compared(docs, members.union(leads), width, percent)
+    large = groups.where("blocks > 1").select("of")
+    if large.isEmpty():
+        return links
+
+    links = fixed(links, "block-links")
+    large = fixed(tied.join(large, F.col("leader") == F.col("of")).drop("of"), "large-groups")
+    apart = fixed(large.join(links, (F.col("leader") == F.col("a")) & (F.col("doc_id") == F.col("b")), "left_anti"), "apart")
+    # Half a block of the documents left meets half a block of all, in every combination.
+    grid = fixed(_blocks(apart, "rows", 2).join(_blocks(large, "columns", 2), "of"), "block-pairs")
+    left, right = (rows.join(grid, F.col("leader") == F.col("of")) for rows in (apart, large))
+    left = left.select("doc_id", "leader", "columns", dealt("rows").alias("row"), every("columns").alias("column"))
+    right = right.select("doc_id", "leader", "columns", every("rows").alias("row"), dealt("columns").alias("column"))
+    pairs = left.union(right).select(F.col("doc_id").alias("id"), "leader", (
+        F.col("row").cast("long") * F.col("columns") + F.col("column")).alias("block")).distinct()
+    return links.union(compared(docs, pairs, width, percent))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` of their union in
     common, directly or through others.
