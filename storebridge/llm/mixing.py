@@ -1,9 +1,9 @@
 """Mixing documents to target shares of tokens per domain, by soft membership.
 
 A classifier trained on a labelled table gives each document a probability for
-every domain.  Projected gradient steps then fit one nonnegative rate per
+every domain.  Projected gradient steps then fit one rate of at least 1 per
 document, so that the expected tokens per domain, summed over all documents,
-match the targets in the least-squares sense.
+come close to the targets in the least-squares sense.
 
 A document's rate depends on its probabilities and the steps taken so far only,
 so each step is one aggregation over a narrow table, and the driver sees one
@@ -64,10 +64,10 @@ def posteriors(measured: DataFrame, labels: DataFrame) -> tuple[list[str], Colum
 
 def _rate(steps: list[np.ndarray]) -> Column:
     """The rate after the given steps: from 1, each adds its product with the
-    probabilities, and what falls below 0 returns to 0."""
+    probabilities, and what falls below 1 returns to 1."""
     rate = F.lit(1.0)
     for step in steps:
-        rate = F.greatest(F.lit(0.0), rate + reduce(
+        rate = F.greatest(F.lit(1.0), rate + reduce(
             lambda a, b: a + b, [F.get("p", k) * float(v) for k, v in enumerate(step)]))
     return rate
 
@@ -77,8 +77,9 @@ def fit_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], tol
     """Rates at which to take documents so that domains reach their target shares.
 
     ``targets`` maps domains to weights; a domain it leaves out has target 0.  The
-    total is set so that no domain has to shrink, and rates are scaled so that the
-    least is 1: every document stays, and rare domains repeat.
+    total is set so that no domain has to shrink, and no rate is below 1: every
+    document stays, and rare domains repeat.  Where domains overlap so much that no
+    such rates reach the targets, the shares end between their own and the targets.
 
     Returns per row of ``docs``: doc_id, n_tokens, domains (probabilities by name)
     and rate.  Null and empty texts have no tokens and are judged by their prior.
@@ -95,7 +96,7 @@ def fit_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], tol
         rate = _rate(steps)
         got = rows.select("p", "n_tokens", rate.alias("r")).agg(
             *[F.sum(F.get("p", i) * F.col("n_tokens") * F.col("r")).alias(f"t{i}") for i in range(k)],
-            *[F.sum(F.when(F.col("r") > 0, F.get("p", i) * F.get("p", j) * F.col("n_tokens"))).alias(f"g{i}_{j}")
+            *[F.sum(F.get("p", i) * F.get("p", j) * F.col("n_tokens")).alias(f"g{i}_{j}")
               for i in range(k) for j in range(i, k)]).first()
         total = np.array([got[f"t{i}"] or 0.0 for i in range(k)])
         if goal is None:
@@ -105,14 +106,11 @@ def fit_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], tol
         if np.abs(miss).max() <= tolerance * max(1.0, goal.sum()):
             break
         gram = np.array([[got[f"g{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(k)] for i in range(k)])
-        # The gradient in the metric of the documents' own spread over domains.
+        # The gradient in the metric of the spread of all documents over domains, in
+        # which a step of this length never overshoots, whichever rates stay at 1.
         steps.append(np.linalg.solve(gram + 1e-6 * max(1.0, np.trace(gram)) * np.eye(k), miss))
-    rated = rows.withColumn("rate", _rate(steps))
-    least = rated.where("rate > 0").agg(F.min("rate").alias("least"))
     domains = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.col("p"))
-    return rated.join(F.broadcast(least)).select(
-        "doc_id", "n_tokens", domains.alias("domains"),
-        F.greatest(F.lit(1.0), F.col("rate") / F.coalesce("least", F.lit(1.0))).alias("rate"))
+    return rows.select("doc_id", "n_tokens", domains.alias("domains"), _rate(steps).alias("rate"))
 
 
 def repeated(docs: DataFrame, rates: DataFrame) -> DataFrame:
