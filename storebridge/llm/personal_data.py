@@ -28,7 +28,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)*+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-HINT = re.compile(r"[0-9@]| at ")
+HINT = re.compile(r"[\d@]| at |\(at\)")
 
 
 def luhn(digits: str) -> bool:
@@ -145,28 +145,35 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 2048) -> list[li
     """(kind, start, end) of the tagger's spans in each text.
 
     Windows advance by half their length.  Every kind holds a digit, an @ or an
-    "at", so windows without any are passed over; nothing is lost by that.
+    "at", so reading starts around these and goes on as long as a span reaches the
+    edge of what was read; the other windows hold nothing to find.
     """
     half, quarter = WINDOW // 2, WINDOW // 4
-    where, rows, tags = [], [], [None] * len(texts)
+    tags, codes = [None] * len(texts), [None] * len(texts)
+    wanted = set()
     for k, text in enumerate(texts):
         near = {m.start() // half for m in HINT.finditer(text)}
-        starts = sorted({max(0, n + j) for n in near for j in (-2, -1, 0, 1)})
-        if not starts:
-            continue
-        codes, tags[k] = classes(text), np.zeros(len(text) + WINDOW, np.int8)
-        for s in starts:
-            own = codes[s * half:s * half + WINDOW]
-            if len(own):
-                row = np.full(WINDOW, N_CLASSES - 1)
+        if near:
+            codes[k], tags[k] = classes(text), np.zeros(len(text) + WINDOW, np.int8)
+            wanted |= {(k, max(0, n + j)) for n in near for j in (-2, -1, 0, 1)}
+    known = set()
+    while wanted:
+        todo = sorted((k, n) for k, n in wanted if n * half < len(texts[k]))
+        known |= wanted
+        wanted = set()
+        for at in range(0, len(todo), batch):
+            rows = np.full((min(batch, len(todo) - at), WINDOW), N_CLASSES - 1)
+            for row, (k, n) in zip(rows, todo[at:at + batch]):
+                own = codes[k][n * half:n * half + WINDOW]
                 row[:len(own)] = own
-                where.append((k, s * half))
-                rows.append(row)
-    for at in range(0, len(rows), batch):
-        got = tagger.decode(np.array(rows[at:at + batch]).T).T
-        for (k, start), own in zip(where[at:at + batch], got):
-            lo = 0 if start == 0 else quarter
-            tags[k][start + lo:start + WINDOW - quarter] = own[lo:WINDOW - quarter]
+            for (k, n), own in zip(todo[at:at + batch], tagger.decode(rows.T).T):
+                lo, start = 0 if n == 0 else quarter, n * half
+                tags[k][start + lo:start + WINDOW - quarter] = own[lo:WINDOW - quarter]
+                if n and own[lo]:
+                    wanted.add((k, n - 1))
+                if own[WINDOW - quarter - 1]:
+                    wanted.add((k, n + 1))
+        wanted -= known
     out = []
     for text, own in zip(texts, tags):
         found = []
