@@ -34,7 +34,11 @@ BLOCKS = ("body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h
           "dd", "table", "tbody", "thead", "tr", "td", "th", "blockquote", "pre", "figure", "figcaption", "nav", "header",
           "footer", "aside", "form", "fieldset", "address", "details", "hr", "html", "center", "summary", "dialog")
 PLACE = {t: n for n, t in enumerate(BLOCKS)}
-RAW = ("script", "style", "noscript", "template", "iframe", "title", "textarea", "svg", "select", "button", "object")
+# Everything up to the closing tag, or else the rest of the page, is content of these.
+RAW = ("script", "style", "iframe", "title", "textarea")
+# These hold markup.  What stands in them is dropped once they are closed; one that
+# is never closed does not take along what follows it.
+ASIDE = frozenset(("noscript", "template", "svg", "select", "button", "object"))
 VOID = frozenset(("br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"))
 # What a new element of the first kind ends if it is still open, looking no
 # further up than an element of the third kind.
@@ -54,6 +58,7 @@ class Page:
         self.pieces: list[tuple[int, str]] = []
         stack, at, size = [("html", 0)], 0, len(html)
         in_link = 0
+        before = {}  # by place in the stack: the page's state where an element of ASIDE began
         while at < size:
             m = MARKUP.search(html, at)
             start = m.start() if m else size
@@ -70,8 +75,12 @@ class Page:
                 continue
             if m.group(1):
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                if depth and (tag in PLACE or not any(t in PLACE for t, _ in stack[depth:])):
+                if depth and (tag in PLACE or tag in ASIDE or not any(t in PLACE for t, _ in stack[depth:])):
                     del stack[depth:]
+                    if tag in ASIDE:
+                        blocks, pieces, self.links[stack[-1][1]], in_link = before[depth]
+                        del self.parents[blocks:], self.tags[blocks:], self.tokens[blocks:], self.links[blocks:]
+                        del self.pieces[pieces:]
                 if tag == "a":
                     in_link = 0
                 if tag in PLACE:
@@ -80,6 +89,10 @@ class Page:
                 # Their content is not text of the page, whatever it looks like.
                 end = re.compile(rf"</{tag}\b[^>]*>" + (r"|(?=<body\b)" if tag == "head" else ""), re.I).search(html, at)
                 at = end.end() if end else (at if tag == "head" else size)
+            elif tag in ASIDE:
+                if tag != "svg" or not m.group(3).endswith("/"):
+                    before[len(stack)] = len(self.parents), len(self.pieces), self.links[stack[-1][1]], in_link
+                    stack.append((tag, stack[-1][1]))
             elif tag == "br":
                 self.pieces.append((-1, ""))
             elif tag in PLACE and tag not in ("html", "hr"):
@@ -88,7 +101,7 @@ class Page:
                     if stack[k][0] in ended:
                         del stack[k:]
                         break
-                    if stack[k][0] in within or not within and stack[k][0] in PLACE:
+                    if stack[k][0] in within or stack[k][0] in ASIDE or not within and stack[k][0] in PLACE:
                         break
                 names = " ".join(v.strip("\"'") for v in ATTRIBUTE.findall(m.group(3))) if m.group(3) else ""
                 self.parents.append(stack[-1][1])
