@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storebridge.llm import exact_copies as copies
 from storebridge.llm import mixing, pages, personal_data, quality, toxicity
 from storebridge.llm.near_duplicates import near_duplicates
 from storebridge.llm.neighbours import nearest
@@ -36,6 +37,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read(spark, sf_dir, "documents"), width=3, percent=85)
 
 
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents with equal texts but for white space."""
+    return copies.exact_copies(read(spark, sf_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document, as counts, a digest and a list of places."""
     return listed_secrets(read(spark, sf_dir, "documents"))
