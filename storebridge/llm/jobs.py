@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storebridge.llm import exact_copies as copies
 from storebridge.llm import mixing, pages, personal_data, quality, toxicity
+from storebridge.llm.lexical_search import ranked
 from storebridge.llm.near_duplicates import near_duplicates
 from storebridge.llm.neighbours import nearest
 from storebridge.llm.packing import plan
@@ -42,6 +43,11 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return copies.exact_copies(read(spark, sf_dir, "documents"))
 
 
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"), k=20)
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document, as counts, a digest and a list of places."""
     return listed_secrets(read(spark, sf_dir, "documents"))
