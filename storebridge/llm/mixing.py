@@ -52,7 +52,7 @@ def posteriors(measured: DataFrame, labels: DataFrame) -> tuple[list[str], Colum
     rows = measured.join(known, F.col("doc_id") == F.col("of")).groupBy("domain").agg(
         F.count("*").alias("n"), *[F.avg(F.get("x", k)).alias(f"m{k}") for k in range(width)]).orderBy("domain").collect()
     if not rows:
-        raise ValueError("no labelled document")
+        return [], F.array().cast("array<double>")
     every = sum(r["n"] for r in rows)
     logs = [(math.log(r["n"] / every), [WEIGHT * math.log(r[f"m{k}"] + 1e-3) for k in range(width)]) for r in rows]
     scores = F.array(*[F.lit(prior) + reduce(lambda a, b: a + b, [F.get("x", k) * w for k, w in enumerate(ws)])
@@ -73,26 +73,26 @@ def _rate(steps: list[np.ndarray]) -> Column:
 
 
 def fit_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], tolerance: float = 1e-3,
-              most_steps: int = 12) -> DataFrame:
+              most_steps: int = 40) -> DataFrame:
     """Rates at which to take documents so that domains reach their target shares.
 
     ``targets`` maps domains to weights; a domain it leaves out has target 0.  The
     total is set so that no domain has to shrink, and no rate is below 1: every
     document stays, and rare domains repeat.  Where domains overlap so much that no
-    such rates reach the targets, the shares end between their own and the targets.
+    such rates reach the targets, the shares end between their own and the targets: the
+    steps end once they no longer move the totals.
 
     Returns per row of ``docs``: doc_id, n_tokens, domains (probabilities by name)
     and rate.  Null and empty texts have no tokens and are judged by their prior.
+    Where no labelled document has a domain with a target, as in an empty table, every rate is 1.
     """
     measured = fixed(features(docs), "mixing-features")
     names, p = posteriors(measured, labels)
     rows = fixed(measured.select("doc_id", "n_tokens", p.alias("p")), "mixing-domains")
     k, steps = len(names), []
     weight = np.array([max(0.0, targets.get(n, 0.0)) for n in names])
-    if not weight.sum():
-        raise ValueError(f"no target for any of {names}")
-    goal = None
-    for _ in range(most_steps):
+    goal = last = None
+    for _ in range(most_steps if weight.sum() else 0):
         rate = _rate(steps)
         got = rows.select("p", "n_tokens", rate.alias("r")).agg(
             *[F.sum(F.get("p", i) * F.col("n_tokens") * F.col("r")).alias(f"t{i}") for i in range(k)],
@@ -103,13 +103,15 @@ def fit_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float], tol
             wanted = weight > 0
             goal = weight * (total[wanted] / weight[wanted]).max()
         miss = goal - total
-        if np.abs(miss).max() <= tolerance * max(1.0, goal.sum()):
+        near = tolerance * max(1.0, goal.sum())
+        if np.abs(miss).max() <= near or last is not None and np.abs(total - last).max() <= near / 10:
             break
+        last = total
         gram = np.array([[got[f"g{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(k)] for i in range(k)])
         # The gradient in the metric of the spread of all documents over domains, in
         # which a step of this length never overshoots, whichever rates stay at 1.
         steps.append(np.linalg.solve(gram + 1e-6 * max(1.0, np.trace(gram)) * np.eye(k), miss))
-    domains = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.col("p"))
+    domains = F.map_from_arrays(F.array(*[F.lit(n) for n in names]).cast("array<string>"), F.col("p"))
     return rows.select("doc_id", "n_tokens", domains.alias("domains"), _rate(steps).alias("rate"))
 
 
@@ -117,8 +119,9 @@ def repeated(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """``docs`` with each document as many times as its rate says.  The fraction of a
     rate is met on average, by a hash of the id, so that reruns agree."""
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1_000_000)) / 1_000_000
-    copies = rates.groupBy(F.col("doc_id").alias("of")).agg(F.max("rate").alias("rate"))
-    times = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn(
-        "copy_number", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.coalesce(times, F.lit(1)).cast("int"))))
-    ).select(*[docs[c] for c in docs.columns])
+    copies = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select(
+        F.col("doc_id").alias("of"), (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).alias("times"))
+    # The columns of ``docs`` stay in a struct of their own, so that none can clash.
+    rows = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("of")), "left")
+    times = F.greatest(F.lit(1), F.coalesce("times", F.lit(1)).cast("int"))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), times))).select("doc.*")

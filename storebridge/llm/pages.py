@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from storebridge.llm.boosting import BoostedTrees
 from storebridge.llm.tables import slices
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?][^>]*+>""", re.S)
+# A quote in a tag opens a value if another one of its kind follows, and is a plain
+# character otherwise.  A tag that nothing closes reaches to the end of the page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -49,6 +51,32 @@ HASHED = 96
 NUMBERS = 12  # features of a block that are numbers; the others are yes or no
 
 
+class OpenElements:
+    """The elements that are open at some place of a page, the outermost first, each with
+    its block.  Looking one up by its tag takes the same time however many are open."""
+
+    def __init__(self):
+        self.stack = [("html", 0)]
+        self.blocks = [0]  # how many elements up to each one are blocks
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, tag: str, block: int) -> None:
+        self.places.setdefault(tag, []).append(len(self.stack))
+        self.stack.append((tag, block))
+        self.blocks.append(self.blocks[-1] + (tag in PLACE))
+
+    def cut(self, depth: int) -> None:
+        """Close all elements from ``depth`` on."""
+        for tag, _ in self.stack[depth:]:
+            self.places[tag].pop()
+        del self.stack[depth:], self.blocks[depth:]
+
+    def last(self, tag: str) -> int:
+        """Depth of the innermost open ``tag``, 0 if there is none."""
+        found = self.places.get(tag)
+        return found[-1] if found else 0
+
+
 class Page:
     """Blocks of a page in order of appearance: parents, tags, attribute tokens, and
     the page's text as pieces, each with the block it stands in (-1: a break)."""
@@ -56,7 +84,8 @@ class Page:
     def __init__(self, html: str):
         self.parents, self.tags, self.tokens, self.links = [-1], ["html"], [()], [0]
         self.pieces: list[tuple[int, str]] = []
-        stack, at, size = [("html", 0)], 0, len(html)
+        opened, at, size = OpenElements(), 0, len(html)
+        stack = opened.stack
         in_link = 0
         before = {}  # by place in the stack: the page's state where an element of ASIDE began
         while at < size:
@@ -74,9 +103,9 @@ class Page:
             if not tag:
                 continue
             if m.group(1):
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                if depth and (tag in PLACE or tag in ASIDE or not any(t in PLACE for t, _ in stack[depth:])):
-                    del stack[depth:]
+                depth = opened.last(tag)
+                if depth and (tag in PLACE or tag in ASIDE or opened.blocks[-1] == opened.blocks[depth - 1]):
+                    opened.cut(depth)
                     if tag in ASIDE:
                         blocks, pieces, self.links[stack[-1][1]], in_link = before[depth]
                         del self.parents[blocks:], self.tags[blocks:], self.tokens[blocks:], self.links[blocks:]
@@ -92,14 +121,14 @@ class Page:
             elif tag in ASIDE:
                 if tag != "svg" or not m.group(3).endswith("/"):
                     before[len(stack)] = len(self.parents), len(self.pieces), self.links[stack[-1][1]], in_link
-                    stack.append((tag, stack[-1][1]))
+                    opened.push(tag, stack[-1][1])
             elif tag == "br":
                 self.pieces.append((-1, ""))
             elif tag in PLACE and tag not in ("html", "hr"):
                 ended, within = ENDS.get(tag, ((), ()))
                 for k in range(len(stack) - 1, 0, -1):
                     if stack[k][0] in ended:
-                        del stack[k:]
+                        opened.cut(k)
                         break
                     if stack[k][0] in within or stack[k][0] in ASIDE or not within and stack[k][0] in PLACE:
                         break
@@ -108,7 +137,7 @@ class Page:
                 self.tags.append(tag)
                 self.tokens.append(tuple(t.lower() for t in TOKENS.findall(names)))
                 self.links.append(0)
-                stack.append((tag, len(self.parents) - 1))
+                opened.push(tag, len(self.parents) - 1)
                 self.pieces.append((-1, ""))
                 in_link = 0
             elif tag == "a":
@@ -116,7 +145,7 @@ class Page:
             elif tag == "hr":
                 self.pieces.append((-1, ""))
             elif tag not in VOID and not m.group(3).endswith("/"):
-                stack.append((tag, stack[-1][1]))
+                opened.push(tag, stack[-1][1])
 
     def features(self) -> np.ndarray:
         """One row per block."""

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storebridge.llm.tables import fixed, slices
@@ -87,34 +87,54 @@ def count_texts(docs: DataFrame) -> DataFrame:
                            + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def thresholds(measured: DataFrame, reach: float = 3.0, least: int = 200) -> DataFrame:
+BINS = 64  # bins up to a share's least difference; beyond it they widen in proportion
+BLEND = 200  # documents at which a group's own quantile weighs as much as that of all around it
+
+
+def quantiles(measured: DataFrame, by: list[str], points: tuple[float, ...] = (0.25, 0.75)) -> DataFrame:
+    """Quantiles of every share per group, as ``name``, ``n`` and ``q0``, ``q1`` and so on.
+
+    A group's sketch is its number of documents per bin.  Bins are fixed, so sketches merge
+    by adding, in any order, and equal rows always give equal quantiles.
+    """
+    running = Window.partitionBy(*by, "name").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = measured.groupBy(*by, "name", "bin").agg(F.sum("n").alias("n")).withColumns(
+        {"upto": F.sum("n").over(running), "size": F.sum("n").over(Window.partitionBy(*by, "name"))})
+    steps = F.create_map(*[F.lit(x) for name, (_, step) in SHARES.items() for x in (name, step)])
+    value = F.expm1(F.col("bin") / BINS) * steps[F.col("name")]
+    return counted.groupBy(*by, "name").agg(F.max("size").alias("n"), *[
+        F.min(F.when(F.col("upto") >= q * F.col("size"), value)).alias(f"q{k}") for k, q in enumerate(points)])
+
+
+def thresholds(measured: DataFrame, reach: float = 3.0) -> DataFrame:
     """The accepted range of every share per language and source: the middle half
     of the group widened by ``reach`` times its spread to either side.
 
-    One sketch is built per group.  Groups with fewer than ``least`` documents
-    take the range of their language, and languages with fewer the range of all
-    documents; both come from merged group sketches, not from the rows again.
+    A small group says little about itself.  Its quantiles are therefore blended with those of
+    its language, and these with those of all documents, by weights that grow
+    smoothly with the number of documents.
     """
-    names = list(SHARES)
-    groups = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in names])
-    groups = fixed(groups, "quality-sketches")
-
-    def merged(by: list[str], tag: str) -> DataFrame:
-        return groups.groupBy(*by).agg(F.sum("n").alias(f"n_{tag}"),
-                                       *[F.kll_merge_agg_double(c).alias(f"{c}_{tag}") for c in names])
-
-    langs, every = merged(["lang"], "lang"), merged([], "all")
-    both = groups.alias("g").join(langs.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
-    both = both.join(F.broadcast(every))  # one row
+    bins = F.array(*[F.struct(F.lit(name).alias("name"), F.floor(BINS * F.log1p(F.col(name) / step) + 0.5).alias("bin"))
+                     for name, (_, step) in SHARES.items()])
+    sketches = fixed(measured.where(~F.col("base_failed")).select("lang", "source", F.inline(bins)).groupBy(
+        "lang", "source", "name", "bin").agg(F.count("*").alias("n")), "quality-sketches")
+    groups = quantiles(sketches, ["lang", "source"])
+    langs = quantiles(sketches, ["lang"]).select(F.col("lang").alias("of"), F.col("name").alias("of_name"), F.struct("n", "q0", "q1").alias("l"))
+    every = quantiles(sketches, []).select(F.col("name").alias("any_name"), F.struct("n", "q0", "q1").alias("e"))
+    both = groups.join(langs, F.col("lang").eqNullSafe(F.col("of")) & (F.col("name") == F.col("of_name"))).join(
+        F.broadcast(every), F.col("name") == F.col("any_name"))  # a row for each share
+
+    def blended(q: str) -> Column:
+        own, lang = (n / (n + F.lit(BLEND)) for n in (F.col("n"), F.col("l.n")))
+        return own * F.col(q) + (1 - own) * (lang * F.col(f"l.{q}") + (1 - lang) * F.col(f"e.{q}"))
+
+    low, high = blended("q0"), blended("q1")
     ranges = []
     for name, (_, step) in SHARES.items():
-        sketch = (F.when(F.col("n") >= least, F.col(name)).when(F.col("n_lang") >= least, F.col(f"{name}_lang"))
-                  .otherwise(F.col(f"{name}_all")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         slack = reach * F.greatest(high - low, F.lit(step))
-        ranges += [(low - slack).alias(f"{name}_low"), (high + slack).alias(f"{name}_high")]
-    return both.select("lang", "source", *ranges)
+        ranges += [F.max(F.when(F.col("name") == name, v)).alias(f"{name}_{end}")
+                   for end, v in (("low", low - slack), ("high", high + slack))]
+    return both.groupBy("lang", "source").agg(*ranges)
 
 
 def judge(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, reach: float = 3.0) -> DataFrame:
@@ -123,7 +143,7 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeated: int = 50, reach
     shares outside the range of its language and source) and ``kept``.
 
     Null languages and sources form groups of their own; repeated rows are
-    judged row by row.
+    judged row by row.  An empty table gives an empty result.
     """
     counted = count_texts(docs).withColumn(
         "base_failed", (F.col("n_words") < least_words)
