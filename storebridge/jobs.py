@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storebridge.config import SyncConfig
-from storebridge.operators import capture, catalog, order_checks, orders, outbox, pricing, reports, sync
+from storebridge.operators import capture, catalog, history, linking, order_checks, orders, outbox, pricing, reports, sync
 from storebridge.operators.snapshots import current_categories
 from storebridge.plans import capture as capture_plan
+from storebridge.plans import categories as category_plan
 from storebridge.plans import full_sync, intake, requests, sync_cycle, sync_round as round_plan, versions
 from storebridge.session import materialize, run_dir, shared_dir
+from storebridge.streaming import confirmed as stream_confirmed
 from storebridge.streaming import orders as stream_orders
 from storebridge.streaming import outbox as stream_outbox
 from storebridge.streaming.sources import landed_stream
@@ -77,6 +79,15 @@ def shop_only_products(spark: SparkSession, root: str) -> DataFrame:
     return catalog.shop_only_products(t.shop_products, t.erp_products)
 
 
+def relink_products(spark: SparkSession, root: str) -> DataFrame:
+    """Link shop products that lost their SKU to the ERP product they show, and write the
+    requests that give them the SKU again."""
+    t = Tables(spark, root)
+    links = materialize(linking.relink_products(t.shop_products, t.erp_products))
+    requests.sku_documents(links).write.text(run_dir(spark, "requests"))
+    return links
+
+
 def duplicate_shop_skus(spark: SparkSession, root: str) -> DataFrame:
     return catalog.duplicate_shop_skus(read_table(spark, root, "shop_products"))
 
@@ -204,6 +215,11 @@ def capture_changes(spark: SparkSession, root: str) -> DataFrame:
     return capture_plan.capture_and_append(spark, t, run_dir(spark, "outbox"), run_time=run_clock())
 
 
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Name, active flag, price and web store stock of every SKU over time, from the change log."""
+    return history.product_history(read_table(spark, root, "sync_outbox"), DEFAULT.store)
+
+
 # -- outbox -----------------------------------------------------------------
 
 def compact_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -469,6 +485,29 @@ def sync_round(spark: SparkSession, root: str) -> DataFrame:
     return round_plan.run_round(spark, Tables(spark, root), run_dir(spark, "round"), intake_config(spark), run_clock())
 
 
+def purge_confirmed(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed outbox and the shop's replies, purge what the shop confirmed and write
+    the outbox without it; returns the purged events, each with its request."""
+    events = landed_stream(spark, root, "sync_outbox", files="sync_outbox.parquet")
+    replies = landed_stream(spark, root, "shop_replies", files="shop_replies.parquet")
+    base = run_dir(spark, "confirmed")
+    stream_confirmed.run_confirmed_purge(events, replies, f"{base}/purged", f"{base}/checkpoint").awaitTermination()
+    purged = stream_confirmed.purged_events(spark, f"{base}/purged")
+    outbox.write_outbox_without(read_table(spark, root, "sync_outbox"), purged, f"{base}/outbox")
+    return purged
+
+
+def settle_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Publish changed categories until the shop has answered all it can; the categories with
+    their shop ids and the outbox left after it are written together."""
+    t = Tables(spark, root)
+    settled = category_plan.settle_categories(t.web_categories, t.sync_outbox, t.category_replies)
+    ids = settled.categories.select("codcat", "woocommerce_id")
+    versions.land({"categories": current_categories(t.web_categories).drop("woocommerce_id").join(ids, "codcat"),
+                   "outbox": category_plan.outbox_after(t.sync_outbox, settled, run_clock())}, run_dir(spark, "categories"))
+    return settled.categories.select("codcat", "woocommerce_id", "replies_used", "pending")
+
+
 def sync_convergence(spark: SparkSession, root: str) -> DataFrame:
     """Loss-free cycles, each taking every pending group, until the outbox has
     nothing left to send; one row per cycle."""
@@ -579,6 +618,18 @@ def refresh_order_status(spark: SparkSession, root: str) -> DataFrame:
     return changes
 
 
+def restock_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What the other stores send to the web store, and what must be bought, for all open orders."""
+    stock = read_table(spark, root, "erp_stock")
+    return order_checks.restock_orders(order_checks.allocate_order_stock(_parsed(spark, root), stock, DEFAULT.store), stock,
+                                       DEFAULT.store)
+
+
+def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return order_checks.reconcile_orders(_parsed(spark, root), t.sync_outbox, t.erp_proformas, t.erp_proforma_lines)
+
+
 # -- further reports ----------------------------------------------------------
 
 def store_stock_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -609,3 +660,13 @@ def intake_rejects(spark: SparkSession, root: str) -> DataFrame:
 def quotation_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.quotation_gaps(t.sync_outbox, t.erp_proformas, t.erp_proforma_lines)
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.monthly_sales(t.erp_sales, t.exchange_rates)
+
+
+def cross_sells(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.cross_sells(t.erp_proforma_lines, t.erp_products, t.shop_products)

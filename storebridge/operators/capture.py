@@ -10,26 +10,24 @@ co-partitioned join on that key with no skew.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storebridge.functions.json import to_json_keep_nulls
 from storebridge.functions.numbering import number_rows_any_order
 from storebridge.functions.text import strip_ws, text_differs, trim_spaces
-from storebridge.operators.pricing import BEST_PRICE_CAPTURE_SQL, best_price_capture
-from storebridge.operators.snapshots import (current_categories, current_products, lines_by_code,
-                                             previous_categories, previous_products)
+from storebridge.operators.pricing import BEST_PRICE_CAPTURE_SQL, captured_prices
+from storebridge.operators.snapshots import categories_by_code, current_products, lines_by_code, products_by_sku
 from storebridge.sources.tables import current_rows, previous_rows
 
 # Event types (``tipo``) of the outbox.
 ERP_SALE, ERP_PURCHASE, WEB_SALE, WEB_PURCHASE, WEB_PRODUCT = 1, 2, 3, 4, 5
 ERP_PRODUCT, WEB_STOCK, ERP_STOCK, ERP_PRICE, ERP_CATEGORY = 6, 7, 8, 9, 10
 
-PRODUCT_EVENT_COLUMNS = ["codigo_item", "tipo", "crud", "descripcion", "unidad", "categoria",
-                         "woocommerce_id_cat", "stockmin", "activo", "codean"]
-PRICE_EVENT_COLUMNS = ["codigo_item", "unidadvta", "tipo", "crud", "precio", "unidad"]
+PAYLOAD_FIELDS = ["descripcion", "unidad", "categoria", "woocommerce_id_cat", "stockmin", "activo", "codean"]
+PRODUCT_EVENT_COLUMNS = ["codigo_item", "tipo", "crud", *PAYLOAD_FIELDS]
 
 STOCK_INSERTS_SQL = """
 WITH cur AS (SELECT trim(coditm) AS i, trim(codtda) AS t, max(stock) AS stock FROM erp_stock
@@ -136,46 +134,43 @@ PRICE_INSERTS_SQL = PRICE_INSERTS_SQL.replace("{best}", BEST_PRICE_CAPTURE_SQL)
 PRICE_UPDATES_SQL = PRICE_UPDATES_SQL.replace("{best}", BEST_PRICE_CAPTURE_SQL)
 
 
-# -- stock ------------------------------------------------------------------
+# -- comparing snapshots --------------------------------------------------------
+#
+# The functions below compare the rows of a current and a previous snapshot.  With the
+# columns ``by`` they compare many pairs of snapshots at once: a row meets only rows
+# with the same values there, and events carry them.
 
-def _stock_by_key(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(strip_ws("coditm").alias("codigo_item"),
+def _stock_by_key(rows: DataFrame, by: list[str]) -> DataFrame:
+    return rows.groupBy(*by, strip_ws("coditm").alias("codigo_item"),
                         strip_ws("codtda").alias("codigo_tienda")).agg(F.max("stock").alias("stock"))
 
 
-def stock_inserts(stock: DataFrame) -> DataFrame:
-    """A create event for each (SKU, store) stock row new since the previous snapshot."""
-    cur = _stock_by_key(current_rows(stock))
-    prev = _stock_by_key(previous_rows(stock)).select("codigo_item", "codigo_tienda")
-    return (cur.join(prev, ["codigo_item", "codigo_tienda"], "left_anti")
-            .select("codigo_item", "codigo_tienda", _tipo(ERP_STOCK), F.lit("C").alias("crud"), "stock"))
+def _stock_events(rows: DataFrame, crud: str, by: list[str]) -> DataFrame:
+    return rows.select(*by, "codigo_item", "codigo_tienda", _tipo(ERP_STOCK), F.lit(crud).alias("crud"), "stock")
 
 
-def stock_updates(stock: DataFrame) -> DataFrame:
-    """An update event for each (SKU, store) whose stock changed.
+def new_stock(current: DataFrame, previous: DataFrame, by: list[str] = []) -> DataFrame:
+    keys = [*by, "codigo_item", "codigo_tienda"]
+    return _stock_events(_stock_by_key(current, by).join(_stock_by_key(previous, by).select(*keys), keys, "left_anti"),
+                         "C", by)
 
-    Any row the ERP touched counts, so a null stock that stays null emits,
-    while a value that turns null emits nothing (the ERP's own rule).
-    """
-    cur = _stock_by_key(current_rows(stock))
-    prev = _stock_by_key(previous_rows(stock)).withColumnRenamed("stock", "prev_stock")
-    j = cur.join(prev, ["codigo_item", "codigo_tienda"])
-    changed = F.col("prev_stock").isNull() | (F.col("stock").isNotNull() & (F.col("stock") != F.col("prev_stock")))
-    return j.filter(changed).select("codigo_item", "codigo_tienda", _tipo(ERP_STOCK),
-                                    F.lit("U").alias("crud"), "stock")
 
+def changed_stock(current: DataFrame, previous: DataFrame, by: list[str] = []) -> DataFrame:
+    prev = _stock_by_key(previous, by).withColumnRenamed("stock", "prev_stock")
+    j = _stock_by_key(current, by).join(prev, [*by, "codigo_item", "codigo_tienda"])
+    changed = F.col("prev_stock").isNull() | (F.col("stock").isNotNull() & (F.col("stock") != F.col("prev_stock")))
+    return _stock_events(j.filter(changed), "U", by)
 
-# -- products ---------------------------------------------------------------
 
-def product_payload(prod: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """The descriptive payload of product events for one-per-SKU product rows."""
+def _payload(prod: DataFrame, lines: DataFrame, categories: DataFrame, by: list[str]) -> DataFrame:
+    """``product_payload`` with the category rows of the products' own snapshots."""
     lines_k = lines_by_code(lines).withColumnRenamed("codcat", "categoria")
-    cats = current_categories(categories).select(F.col("codcat").alias("categoria"),
-                                                 F.col("woocommerce_id").alias("woocommerce_id_cat"))
+    cats = categories_by_code(categories, by).select(*by, F.col("codcat").alias("categoria"),
+                                                     F.col("woocommerce_id").alias("woocommerce_id_cat"))
     j = (prod.join(lines_k, F.rtrim(prod["codlin"]) == lines_k["line_key"], "left")
-         .join(cats, "categoria", "left"))
+         .join(cats, [*by, "categoria"], "left"))
     return j.select(
-        F.col("sku").alias("codigo_item"),
+        *by, F.col("sku").alias("codigo_item"),
         F.coalesce(trim_spaces("desitm"), F.lit("")).alias("descripcion"),
         F.coalesce(trim_spaces("unidad"), F.lit("")).alias("unidad"),
         "categoria", "woocommerce_id_cat", "stockmin",
@@ -183,115 +178,150 @@ def product_payload(prod: DataFrame, lines: DataFrame, categories: DataFrame) ->
         F.coalesce(trim_spaces("codean"), F.lit("")).alias("codean"))
 
 
-def _product_events(payload: DataFrame, crud: str) -> DataFrame:
-    return payload.select("codigo_item", _tipo(ERP_PRODUCT), F.lit(crud).alias("crud"),
+def _product_events(payload: DataFrame, crud: str, by: list[str]) -> DataFrame:
+    return payload.select(*by, "codigo_item", _tipo(ERP_PRODUCT), F.lit(crud).alias("crud"),
                           "descripcion", "unidad", "categoria", "woocommerce_id_cat", "stockmin", "activo", "codean")
 
 
-def product_inserts(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """A create event, with its payload, for each SKU new since the previous snapshot."""
-    cur = current_products(products)
-    prev = previous_products(products).select("sku")
-    return _product_events(product_payload(cur.join(prev, "sku", "left_anti"), lines, categories), "C")
+def new_products(current: DataFrame, previous: DataFrame, lines: DataFrame, categories: DataFrame,
+                 by: list[str] = []) -> DataFrame:
+    fresh = products_by_sku(current, by).join(products_by_sku(previous, by).select(*by, "sku"), [*by, "sku"], "left_anti")
+    return _product_events(_payload(fresh, lines, categories, by), "C", by)
 
 
-def product_updates(products: DataFrame, lines: DataFrame, categories: DataFrame,
-                    collation: str | None = None) -> DataFrame:
-    """An update event for each SKU whose descriptive fields changed.
-
-    Text compares with null as '' and trailing blanks ignored (or under
-    ``collation``); the active flag with null as 0; the stock minimum by value
-    with null as -1.
-    """
-    cur = current_products(products)
-    prev = previous_products(products).select("sku", *[F.col(c).alias(f"p_{c}") for c in
-                                                       ["desitm", "unidad", "codlin", "codean", "ubicacion",
-                                                        "activo", "stockmin"]])
-    j = cur.join(prev, "sku")
+def changed_products(current: DataFrame, previous: DataFrame, lines: DataFrame, categories: DataFrame,
+                     by: list[str] = [], collation: str | None = None) -> DataFrame:
+    cur = products_by_sku(current, by)
+    prev = products_by_sku(previous, by).select(*by, "sku", *[F.col(c).alias(f"p_{c}") for c in
+                                                              ["desitm", "unidad", "codlin", "codean", "ubicacion",
+                                                               "activo", "stockmin"]])
+    j = cur.join(prev, [*by, "sku"])
     def td(c: str) -> Column:
         return text_differs(F.col(c), F.col(f"p_{c}"), collation)
     changed = (td("desitm") | td("unidad") | td("codlin") | td("codean") | td("ubicacion")
                | (F.coalesce("activo", F.lit(0)) != F.coalesce("p_activo", F.lit(0)))
                | (F.coalesce("stockmin", F.lit(-1)) != F.coalesce("p_stockmin", F.lit(-1))))
-    changed_rows = j.filter(changed).select(cur.columns)
-    return _product_events(product_payload(changed_rows, lines, categories), "U")
-
-
-def encode_payloads(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each current product's change payload as the JSON text the outbox stores."""
-    payload = product_payload(current_products(products), lines, categories)
-    fields = ["descripcion", "unidad", "categoria", "woocommerce_id_cat", "stockmin", "activo", "codean"]
-    return payload.select(F.col("codigo_item").alias("coditm"),
-                          to_json_keep_nulls(F.struct(*fields)).alias("infojson"))
+    return _product_events(_payload(j.filter(changed).select(cur.columns), lines, categories, by), "U", by)
 
 
-# -- prices -----------------------------------------------------------------
-
-def _price_rows(rows: DataFrame) -> DataFrame:
-    return rows.select(strip_ws("coditm").alias("sku"), strip_ws("unidadvta").alias("unit"),
+def _price_rows(rows: DataFrame, by: list[str]) -> DataFrame:
+    return rows.select(*by, strip_ws("coditm").alias("sku"), strip_ws("unidadvta").alias("unit"),
                        "tipounidad", "pventa")
 
 
-def _price_events(rows: DataFrame, prices: DataFrame, products: DataFrame, crud: str) -> DataFrame:
-    best = best_price_capture(prices, products).select(
-        F.col("coditm").alias("sku"), F.col("precio").alias("b_precio"), F.col("unidad").alias("b_unidad"))
-    j = rows.join(best, "sku", "left")
+def _price_events(rows: DataFrame, prices: DataFrame, products: DataFrame, crud: str, by: list[str]) -> DataFrame:
+    best = captured_prices(prices, products, by).select(
+        *by, "sku", F.col("precio").alias("b_precio"), F.col("unidad").alias("b_unidad"))
+    j = rows.join(best, [*by, "sku"], "left")
     use_best = F.col("b_precio").isNotNull()
-    return j.select(F.col("sku").alias("codigo_item"), F.col("unit").alias("unidadvta"), _tipo(ERP_PRICE),
+    return j.select(*by, F.col("sku").alias("codigo_item"), F.col("unit").alias("unidadvta"), _tipo(ERP_PRICE),
                     F.lit(crud).alias("crud"),
                     F.when(use_best, F.col("b_precio")).otherwise(F.col("pventa")).alias("precio"),
                     F.when(use_best, F.col("b_unidad")).otherwise(F.col("unit")).alias("unidad"))
 
 
-def _known_current_prices(prices: DataFrame, products: DataFrame) -> DataFrame:
-    known = current_products(products).select("sku")
-    return _price_rows(current_rows(prices)).join(known, "sku", "left_semi")
+def new_prices(current: DataFrame, previous: DataFrame, products: DataFrame, by: list[str] = []) -> DataFrame:
+    known = products_by_sku(products, by)
+    cur = _price_rows(current, by).join(known.select(*by, "sku"), [*by, "sku"], "left_semi")
+    keys = [*by, "sku", "unit"]
+    fresh = cur.join(_price_rows(previous, by).select(*keys).distinct(), keys, "left_anti")
+    return _price_events(fresh, current, known, "I", by)
 
 
-def price_inserts(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """A price event for each current price row of a known SKU whose (SKU, unit)
-    is new; it carries the SKU's best price and unit, or the row's own when
-    the best price is null.  Repeated rows each emit."""
-    cur = _known_current_prices(prices, products)
-    prev_keys = _price_rows(previous_rows(prices)).select("sku", "unit").distinct()
-    return _price_events(cur.join(prev_keys, ["sku", "unit"], "left_anti"), prices, products, "I")
-
-
-def price_updates(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """A price event for each current price row of a known SKU whose price or
-    class differs from a previous row of the same (SKU, unit)."""
-    cur = _known_current_prices(prices, products)
-    prev = (_price_rows(previous_rows(prices)).groupBy("sku", "unit")
+def changed_prices(current: DataFrame, previous: DataFrame, products: DataFrame, by: list[str] = []) -> DataFrame:
+    known = products_by_sku(products, by)
+    cur = _price_rows(current, by).join(known.select(*by, "sku"), [*by, "sku"], "left_semi")
+    prev = (_price_rows(previous, by).groupBy(*by, "sku", "unit")
             .agg(F.count_distinct(F.struct("pventa", "tipounidad")).alias("variants"),
                  F.min(F.struct("pventa", "tipounidad")).alias("p")))
-    j = cur.join(prev, ["sku", "unit"])
+    j = cur.join(prev, [*by, "sku", "unit"])
     same = F.col("pventa").eqNullSafe(F.col("p.pventa")) & F.col("tipounidad").eqNullSafe(F.col("p.tipounidad"))
-    touched = j.filter((F.col("variants") > 1) | ~same).select(cur.columns)
-    return _price_events(touched, prices, products, "U")
-
+    return _price_events(j.filter((F.col("variants") > 1) | ~same).select(cur.columns), current, known, "U", by)
 
-# -- categories and sales -----------------------------------------------------
 
-def category_changes(categories: DataFrame, collation: str | None = None) -> DataFrame:
-    """Category events: 'I' for a new category, 'U' when its name (null as '',
-    trailing blanks ignored), active flag (null as 0) or shop id (null as -1)
-    changed."""
-    cur = current_categories(categories)
-    prev = previous_categories(categories).select("codcat", F.lit(True).alias("known"),
+def changed_categories(current: DataFrame, previous: DataFrame, by: list[str] = [],
+                       collation: str | None = None) -> DataFrame:
+    cur = categories_by_code(current, by)
+    prev = categories_by_code(previous, by).select(*by, "codcat", F.lit(True).alias("known"),
                                                    *[F.col(c).alias(f"p_{c}") for c in
                                                      ["descat", "activo", "woocommerce_id"]])
-    j = cur.join(prev, "codcat", "left")
+    j = cur.join(prev, [*by, "codcat"], "left")
     is_new = F.col("known").isNull()
     changed = (text_differs(F.col("descat"), F.col("p_descat"), collation)
                | (F.coalesce("activo", F.lit(0)) != F.coalesce("p_activo", F.lit(0)))
                | (F.coalesce("woocommerce_id", F.lit(-1)) != F.coalesce("p_woocommerce_id", F.lit(-1))))
     return j.filter(is_new | changed).select(
-        F.col("codcat").cast("string").alias("codigo_item"), _tipo(ERP_CATEGORY),
+        *by, F.col("codcat").cast("string").alias("codigo_item"), _tipo(ERP_CATEGORY),
         F.when(is_new, "I").otherwise("U").alias("crud"),
         F.coalesce(trim_spaces("descat"), F.lit("")).alias("descripcion"), "woocommerce_id",
         F.coalesce(F.col("activo"), F.lit(0)).alias("activo"))
 
 
+# -- events of the two latest snapshots -----------------------------------------
+
+def stock_inserts(stock: DataFrame) -> DataFrame:
+    """A create event for each (SKU, store) stock row new since the previous snapshot."""
+    return new_stock(current_rows(stock), previous_rows(stock))
+
+
+def stock_updates(stock: DataFrame) -> DataFrame:
+    """An update event for each (SKU, store) whose stock changed.
+
+    Any row the ERP touched counts, so a null stock that stays null emits,
+    while a value that turns null emits nothing (the ERP's own rule).
+    """
+    return changed_stock(current_rows(stock), previous_rows(stock))
+
+
+def product_inserts(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """A create event, with its payload, for each SKU new since the previous snapshot."""
+    return new_products(current_rows(products), previous_rows(products), lines, current_rows(categories))
+
+
+def product_updates(products: DataFrame, lines: DataFrame, categories: DataFrame,
+                    collation: str | None = None) -> DataFrame:
+    """An update event for each SKU whose descriptive fields changed.
+
+    Text compares with null as '' and trailing blanks ignored (or under
+    ``collation``); the active flag with null as 0; the stock minimum by value
+    with null as -1.
+    """
+    return changed_products(current_rows(products), previous_rows(products), lines, current_rows(categories),
+                            collation=collation)
+
+
+def product_payload(prod: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """The descriptive payload of product events for one-per-SKU product rows."""
+    return _payload(prod, lines, current_rows(categories), [])
+
+
+def encode_payloads(products: DataFrame, lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each current product's change payload as the JSON text the outbox stores."""
+    payload = product_payload(current_products(products), lines, categories)
+    return payload.select(F.col("codigo_item").alias("coditm"),
+                          to_json_keep_nulls(F.struct(*PAYLOAD_FIELDS)).alias("infojson"))
+
+
+def price_inserts(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """A price event for each current price row of a known SKU whose (SKU, unit)
+    is new; it carries the SKU's best price and unit, or the row's own when
+    the best price is null.  Repeated rows each emit."""
+    return new_prices(current_rows(prices), previous_rows(prices), current_rows(products))
+
+
+def price_updates(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """A price event for each current price row of a known SKU whose price or
+    class differs from a previous row of the same (SKU, unit)."""
+    return changed_prices(current_rows(prices), previous_rows(prices), current_rows(products))
+
+
+def category_changes(categories: DataFrame, collation: str | None = None) -> DataFrame:
+    """Category events: 'I' for a new category, 'U' when its name (null as '',
+    trailing blanks ignored), active flag (null as 0) or shop id (null as -1)
+    changed."""
+    return changed_categories(current_rows(categories), previous_rows(categories), collation=collation)
+
+
 def sale_events(sales: DataFrame, since: datetime = datetime(2026, 12, 1)) -> DataFrame:
     """An ERP-sale event for every counter sale recorded at or after ``since``."""
     return (sales.filter(F.col("fechapro") >= F.lit(since).cast("timestamp_ntz"))
@@ -300,32 +330,37 @@ def sale_events(sales: DataFrame, since: datetime = datetime(2026, 12, 1)) -> Da
 
 # -- the whole capture ----------------------------------------------------------
 
+def snapshot_events(stock: tuple, products: tuple, prices: tuple, lines: DataFrame, categories: tuple,
+                    by: list[str] = []) -> DataFrame:
+    """All stock, product, price and category events as outbox rows without ids, from the
+    (current, previous) rows of each table.  ``infojson`` is built with ``to_json`` so
+    it is always valid JSON."""
+    def rows(events: list[DataFrame], *payload: str) -> DataFrame:
+        one = events[0] if len(events) == 1 else events[0].unionByName(events[1])
+        own = set(one.columns)
+        blank = lambda c, t: (F.col(c) if c in own else F.lit(None).cast(t)).alias(c)
+        text = to_json_keep_nulls(F.struct(*payload)) if payload else F.lit(None).cast("string")
+        return one.select(*by, "tipo", "crud", "codigo_item", blank("codigo_tienda", "string"),
+                          blank("stock", "decimal(15,4)"), text.alias("infojson"))
+
+    goods = (*products, lines, categories[0])
+    return (rows([new_stock(*stock, by), changed_stock(*stock, by)])
+            .unionByName(rows([new_products(*goods, by), changed_products(*goods, by)], *PAYLOAD_FIELDS))
+            .unionByName(rows([new_prices(*prices, products[0], by), changed_prices(*prices, products[0], by)],
+                              "precio", "unidad"))
+            .unionByName(rows([changed_categories(*categories, by)], "descripcion", "woocommerce_id", "activo")))
+
+
 def capture_changes(stock: DataFrame, products: DataFrame, prices: DataFrame, lines: DataFrame,
                     categories: DataFrame, outbox: DataFrame, run_time: datetime) -> DataFrame:
-    """All stock, product, price and category events of two snapshots as outbox rows.
+    """All events of the two latest snapshots as outbox rows.
 
     Ids continue from the outbox's largest id, distinct and consecutive; their
     order within one run carries no meaning, so they are drawn without a sort
-    (see ``number_rows_any_order``).  ``infojson`` is built with ``to_json`` so it is always
-    valid JSON.
+    (see ``number_rows_any_order``).
     """
-    null_str = F.lit(None).cast("string")
-    null_stock = F.lit(None).cast("decimal(15,4)")
-    product_json = to_json_keep_nulls(F.struct("descripcion", "unidad", "categoria", "woocommerce_id_cat",
-                                               "stockmin", "activo", "codean"))
-    stock_ev = stock_inserts(stock).unionByName(stock_updates(stock)).select(
-        "tipo", "crud", "codigo_item", "codigo_tienda", "stock", F.lit(None).cast("string").alias("infojson"))
-    product_ev = product_inserts(products, lines, categories).unionByName(
-        product_updates(products, lines, categories)).select(
-        "tipo", "crud", "codigo_item", null_str.alias("codigo_tienda"), null_stock.alias("stock"),
-        product_json.alias("infojson"))
-    price_ev = price_inserts(prices, products).unionByName(price_updates(prices, products)).select(
-        "tipo", "crud", "codigo_item", null_str.alias("codigo_tienda"), null_stock.alias("stock"),
-        to_json_keep_nulls(F.struct("precio", "unidad")).alias("infojson"))
-    cat_ev = category_changes(categories).select(
-        "tipo", "crud", "codigo_item", null_str.alias("codigo_tienda"), null_stock.alias("stock"),
-        to_json_keep_nulls(F.struct("descripcion", "woocommerce_id", "activo")).alias("infojson"))
-    events = stock_ev.unionByName(product_ev).unionByName(price_ev).unionByName(cat_ev)
+    pair = lambda t: (current_rows(t), previous_rows(t))
+    events = snapshot_events(pair(stock), pair(products), pair(prices), lines, pair(categories))
     last_id = outbox.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = number_rows_any_order(events, last_id + 1, "id")
     return numbered.select("id", "tipo", "crud", "codigo_item", "codigo_tienda", "stock", "infojson",
@@ -333,6 +368,26 @@ def capture_changes(stock: DataFrame, products: DataFrame, prices: DataFrame, li
                            F.lit(None).cast("timestamp_ntz").alias("fecha_actualizacion_stock"))
 
 
+def snapshot_pairs(table: DataFrame, after: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows of every snapshot later than ``after`` that has one before it, and the rows
+    of the one before, under the later one's date."""
+    dates = table.select("snapshot_date").distinct()  # one row per snapshot
+    pairs = dates.select(F.col("snapshot_date").alias("before"),
+                         F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("later"))
+    pairs = F.broadcast(pairs.where(F.col("later") > F.lit(after) if after else F.col("later").isNotNull()))
+    rest = [c for c in table.columns if c != "snapshot_date"]
+    return (table.join(pairs, F.col("snapshot_date") == F.col("later"), "left_semi"),
+            table.join(pairs, F.col("snapshot_date") == F.col("before")).select(*rest, F.col("later").alias("snapshot_date")))
+
+
+def missed_changes(stock: DataFrame, products: DataFrame, prices: DataFrame, lines: DataFrame,
+                   categories: DataFrame, after: date | None = None) -> DataFrame:
+    """The events between all neighbouring snapshots later than ``after``, each with the
+    ``snapshot_date`` that shows the change.  Every table is read for all of them at once."""
+    pairs = [snapshot_pairs(t, after) for t in (stock, products, prices, categories)]
+    return snapshot_events(*pairs[:3], lines, pairs[3], ["snapshot_date"])
+
+
 # -- outbox layout migration ----------------------------------------------------
 
 # Text event types of the old outbox layout and their numeric codes.

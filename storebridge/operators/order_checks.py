@@ -17,6 +17,7 @@ from storebridge.operators.orders import status_code
 from storebridge.operators.outbox import decode_payloads
 from storebridge.operators.snapshots import stock_in_store
 from storebridge.session import materialize
+from storebridge.sources.tables import current_rows
 
 # Shop order statuses that still wait for goods.
 OPEN_STATUSES = ["pending", "processing", "on-hold"]
@@ -70,6 +71,48 @@ def allocate_order_stock(parsed: DataFrame, stock: DataFrame, store: str = "01")
                          (F.col("quantity") - got).cast("decimal(15,4)").alias("missing"))
 
 
+def restock_orders(allocated: DataFrame, stock: DataFrame, store: str = "01") -> DataFrame:
+    """Where to get what the open orders lack (``allocated`` from ``allocate_order_stock``).
+
+    The other stores give in order of their stock, the largest first, each up to all it
+    has.  What they cannot give has no ``source``: it must be bought.
+    """
+    need = allocated.groupBy("sku").agg(F.sum("missing").alias("need")).filter(F.col("need") > 0)
+    others = current_rows(stock).filter((strip_ws("codtda") != store) & (F.col("stock") > 0))
+    givers = others.groupBy(strip_ws("coditm").alias("sku"), strip_ws("codtda").alias("source")).agg(F.max("stock").alias("has"))
+    # One row per store: a SKU has as many as there are stores.
+    ahead = Window.partitionBy("sku").orderBy(F.desc("has"), "source").rowsBetween(*EARLIER)
+    asked = materialize(givers.join(need, "sku").withColumn("left_open", F.col("need") - F.coalesce(F.sum("has").over(ahead), F.lit(0))))
+    quantity = lambda c: c.cast("decimal(25,4)").alias("quantity")
+    sent = asked.filter(F.col("left_open") > 0).select("sku", "source", quantity(F.least("has", "left_open")))
+    at_hand = asked.groupBy("sku").agg(F.sum("has").alias("has"))
+    short = F.col("need") - F.coalesce("has", F.lit(0))
+    bought = need.join(at_hand, "sku", "left").filter(short > 0)
+    return sent.unionByName(bought.select("sku", F.lit(None).cast("string").alias("source"), quantity(short)))
+
+
+def reconcile_orders(parsed: DataFrame, outbox: DataFrame, proformas: DataFrame, lines: DataFrame) -> DataFrame:
+    """What the shop charged for each web order beside what the ERP booked for it.
+
+    ``verdict`` is the first that applies: the order is unknown to the shop
+    (not_in_shop), has no quotation (not_booked) or several (booked_twice), its three
+    totals are not all equal (differs), or all is well (ok).
+    """
+    charged = _one_delivery(parsed, F.max_by, "total").select("order_id", F.col("total").alias("shop_total"), F.lit(True).alias("seen"))
+    ledger = outbox.filter((F.col("tipo") == 3) & F.col("id_venta").isNotNull()).select(
+        F.col("id_venta").alias("order_id"), F.col("id_proforma").alias("negr")).distinct()
+    sums = lines.join(ledger.select("negr"), "negr", "left_semi").groupBy("negr").agg(F.sum("pventatot").alias("of_lines"))
+    quoted = ledger.join(proformas.select("negr", "pventa"), "negr").join(sums, "negr", "left").groupBy("order_id").agg(
+        F.count("*").alias("n"), F.sum("pventa").alias("booked"), F.sum("of_lines").alias("of_lines"))
+    j = charged.join(ledger.select("order_id").distinct(), "order_id", "full").join(quoted, "order_id", "left").select(
+        "order_id", "seen", "shop_total", F.coalesce("n", F.lit(0)).cast("bigint").alias("quotations"),
+        F.col("booked").cast("decimal(28,2)").alias("booked_total"), F.col("of_lines").cast("decimal(28,2)").alias("lines_total"))
+    equal = (F.col("shop_total") == F.col("booked_total")) & (F.col("booked_total") == F.col("lines_total"))
+    verdict = (F.when(F.col("seen").isNull(), "not_in_shop").when(F.col("quotations") == 0, "not_booked")
+               .when(F.col("quotations") > 1, "booked_twice").when(F.coalesce(equal, F.lit(False)), "ok").otherwise("differs"))
+    return j.select("order_id", "shop_total", "quotations", "booked_total", "lines_total", verdict.alias("verdict"))
+
+
 def order_price_check(parsed: DataFrame, outbox: DataFrame) -> DataFrame:
     """What each ordered item was charged against the ERP price in force when the
     order was placed: the newest price event of its SKU up to that moment."""

@@ -58,29 +58,39 @@ FROM pr GROUP BY 1
 """
 
 
+def _priced(prices: DataFrame, products: DataFrame, by: list[str] = []) -> DataFrame:
+    """Price rows of known SKUs with the product's base unit and cost; ``products``
+    has one row per SKU."""
+    cur = prices.select(*by, strip_ws("coditm").alias("sku"), strip_ws("unidadvta").alias("unit"),
+                        "tipounidad", "pventa")
+    return cur.join(products.select(*by, "sku", strip_ws("unidad").alias("base"), "costoact"), [*by, "sku"])
+
+
 def _candidates(prices: DataFrame, products: DataFrame) -> DataFrame:
-    """Current price rows of known SKUs with the product's base unit and cost."""
-    cur = (current_rows(prices)
-           .select(strip_ws("coditm").alias("sku"), strip_ws("unidadvta").alias("unit"),
-                   "tipounidad", "pventa"))
-    prod = current_products(products).select("sku", strip_ws("unidad").alias("base"), "costoact")
-    return cur.join(prod, "sku")
+    """``_priced`` over the current snapshots."""
+    return _priced(current_rows(prices), current_products(products))
 
 
-def _best(cands: DataFrame, rank: Column, extra: list[str] = ()) -> DataFrame:
+def _best(cands: DataFrame, rank: Column, extra: list[str] = (), by: list[str] = []) -> DataFrame:
     best = F.min(F.struct(rank.alias("rank"), F.col("unit"), F.col("pventa").isNull().alias("no_price"),
                           F.col("pventa"), *[F.col(c) for c in extra])).alias("b")
-    return cands.groupBy("sku").agg(best)
+    return cands.groupBy(*by, "sku").agg(best)
 
 
 def best_price_capture(prices: DataFrame, products: DataFrame) -> DataFrame:
     """Price and unit change capture records: class 1 in the base unit, then
     class 1, then class 2 in the base unit, then anything else."""
+    return captured_prices(current_rows(prices), current_products(products)).withColumnRenamed("sku", "coditm")
+
+
+def captured_prices(prices: DataFrame, products: DataFrame, by: list[str] = []) -> DataFrame:
+    """The choice of ``best_price_capture`` among any price rows, one per SKU and value
+    of ``by``; ``products`` has one row for each of these."""
     is_base = F.col("unit") == F.col("base")
     rank = (F.when((F.col("tipounidad") == 1) & is_base, 0).when(F.col("tipounidad") == 1, 1)
             .when((F.col("tipounidad") == 2) & is_base, 2).otherwise(3))
-    return _best(_candidates(prices, products), rank).select(
-        F.col("sku").alias("coditm"), F.col("b.pventa").alias("precio"), F.col("b.unit").alias("unidad"))
+    return _best(_priced(prices, products, by), rank, by=by).select(
+        *by, "sku", F.col("b.pventa").alias("precio"), F.col("b.unit").alias("unidad"))
 
 
 def best_price_backfill(prices: DataFrame, products: DataFrame) -> DataFrame:

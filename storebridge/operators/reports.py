@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storebridge.functions.text import strip_ws
+from storebridge.operators.catalog import sku_map
+from storebridge.session import materialize
 from storebridge.sources.tables import current_rows
 
 MAX_ROWS = 1000  # listings never return more than this many rows
@@ -74,6 +76,82 @@ UNION ALL SELECT negr, 'repeated_header', ledger_rows, header_rows, line_rows FR
 WHERE header_rows > 1
 """
 
+MONTHLY_SALES_SQL = """
+WITH r AS (SELECT fecha, max(oficial) AS oficial FROM exchange_rates WHERE oficial > 0 GROUP BY 1),
+     s AS (SELECT trim(codtda) AS store, CAST(date_trunc('month', fechapro) AS DATE) AS month, pventa,
+                  CAST(fechapro AS DATE) AS day FROM erp_sales),
+     j AS (SELECT s.*, r.oficial FROM s ASOF LEFT JOIN r ON s.day >= r.fecha),
+     m AS (SELECT store, month, count(*) AS sales, sum(pventa) AS gross, coalesce(sum(CAST(pventa AS DOUBLE) / oficial), 0) AS gross_usd,
+                  count(*) FILTER (WHERE oficial IS NULL) AS unrated
+           FROM j GROUP BY GROUPING SETS ((store, month), (month)))
+SELECT m.*, b.gross AS gross_year_before
+FROM m LEFT JOIN m b ON m.store IS NOT DISTINCT FROM b.store AND b.month = m.month - INTERVAL 1 YEAR
+"""
+
+CROSS_SELLS_SQL = """
+WITH listed AS (SELECT DISTINCT trim(p.coditm) AS sku, s.id FROM erp_products p
+                JOIN (SELECT trim(sku) AS sku, min(id) AS id FROM shop_products GROUP BY 1) s ON s.sku = trim(p.coditm)
+                WHERE snapshot_date = (SELECT max(snapshot_date) FROM erp_products)),
+     q AS (SELECT DISTINCT negr, trim(coditm) AS sku FROM erp_proforma_lines WHERE trim(coditm) IN (SELECT sku FROM listed)),
+     n AS (SELECT sku, count(*) AS n FROM q GROUP BY 1),
+     t AS (SELECT a.sku, b.sku AS other_sku, count(*) AS together FROM q a JOIN q b ON a.negr = b.negr AND a.sku <> b.sku GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY together DESC, other_sku) AS rank FROM t)
+SELECT sku, rank, l.id AS shop_id, other_sku, o.id AS other_id, together, together / n.n AS share
+FROM r JOIN n USING (sku) JOIN listed l USING (sku) JOIN listed o ON o.sku = other_sku WHERE rank <= 5
+"""
+
+
+def rate_by_day(rates: DataFrame, days: DataFrame) -> DataFrame:
+    """The official exchange rate in force on each of ``days``: the newest positive one up
+    to that day, null before the first.  Both tables have a row per day at most, so one
+    task can order them."""
+    known = rates.filter(F.col("oficial") > 0).groupBy(F.col("fecha").alias("day")).agg(F.max("oficial").alias("rate"))
+    line = days.select("day").distinct().join(known, "day", "full")
+    return materialize(line.select("day", F.last("rate", True).over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("rate")))
+
+
+def monthly_sales(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sales per store and month, and per month over all stores (``store`` null), in local
+    currency and in dollars, beside the same month a year earlier.
+
+    Sales before the first exchange rate add nothing in dollars and are counted as ``unrated``.
+    """
+    daily = materialize(sales.groupBy(strip_ws("codtda").alias("store"), F.to_date("fechapro").alias("day")).agg(
+        F.count("*").alias("sales"), F.sum("pventa").alias("gross")))
+    rated = daily.join(rate_by_day(rates, daily), "day").withColumns({
+        "month": F.trunc("day", "month"), "usd": F.col("gross").cast("double") / F.col("rate").cast("double")})
+
+    def totals(rows: DataFrame, store) -> DataFrame:
+        return rows.groupBy(store.alias("store"), "month").agg(
+            F.sum("sales").alias("sales"), F.sum("gross").cast("decimal(28,2)").alias("gross"),
+            F.coalesce(F.sum("usd"), F.lit(0.0)).alias("gross_usd"),
+            F.sum(F.when(F.col("rate").isNull(), F.col("sales")).otherwise(0)).alias("unrated"))
+
+    months = materialize(totals(rated, F.col("store")).unionByName(totals(rated, F.lit(None).cast("string"))))
+    before = months.select(F.col("store").alias("of"), F.add_months("month", 12).alias("later"), F.col("gross").alias("gross_year_before"))
+    return months.join(before, F.col("store").eqNullSafe(F.col("of")) & (F.col("month") == F.col("later")), "left").drop("of", "later")
+
+
+def cross_sells(lines: DataFrame, products: DataFrame, shop: DataFrame, n: int = 5) -> DataFrame:
+    """For each listed product the ``n`` others most often found in the same quotations.
+
+    ``together`` counts quotations with both, ``share`` relates it to those with the
+    product.  A SKU counts once per quotation; ties go to the smaller SKU.
+    """
+    listed = materialize(sku_map(products, shop).filter(F.col("id").isNotNull()).select(F.col("coditm").alias("sku"), "id"))
+    held = materialize(lines.select("negr", strip_ws("coditm").alias("sku")).join(listed, "sku", "left_semi").distinct())
+    other = held.withColumnRenamed("sku", "other_sku")
+    pairs = materialize(held.join(other, "negr").filter(F.col("sku") < F.col("other_sku")).groupBy("sku", "other_sku").agg(
+        F.count("*").alias("together")))
+    both = pairs.unionByName(pairs.select(F.col("other_sku").alias("sku"), F.col("sku").alias("other_sku"), "together"))
+    rank = F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("together"), "other_sku"))
+    best = both.withColumn("rank", rank).filter(F.col("rank") <= n)
+    uses = held.groupBy("sku").agg(F.count("*").alias("uses"))
+    ids = lambda sku, name: listed.select(F.col("sku").alias(sku), F.col("id").alias(name))
+    return best.join(uses, "sku").join(ids("sku", "shop_id"), "sku").join(ids("other_sku", "other_id"), "other_sku").select(
+        "sku", "rank", "shop_id", "other_sku", "other_id", "together", (F.col("together") / F.col("uses")).alias("share"))
+
 
 def _cap(n: int) -> int:
     if n < 1:

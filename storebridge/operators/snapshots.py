@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storebridge.functions.text import strip_ws
-from storebridge.sources.tables import current_rows, previous_rows
+from storebridge.sources.tables import current_rows
 
 PRODUCT_FIELDS = ["coditm", "desitm", "unidad", "codean", "codmar", "codlin", "stockmin",
                   "activo", "costoact", "ubicacion"]
@@ -25,31 +25,24 @@ def one_per_key(df: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_row.{f}").alias(f) for f in fields]))
 
 
-def products_by_sku(products: DataFrame) -> DataFrame:
-    """``sku`` (coditm trimmed of white space) plus the product fields, one row per SKU."""
-    return one_per_key(products.withColumn("sku", strip_ws("coditm")), ["sku"], PRODUCT_FIELDS)
+def products_by_sku(products: DataFrame, by: list[str] = []) -> DataFrame:
+    """``sku`` (coditm trimmed of white space) plus the product fields, one row per SKU
+    (and per value of the columns ``by``)."""
+    return one_per_key(products.withColumn("sku", strip_ws("coditm")), [*by, "sku"], PRODUCT_FIELDS)
 
 
 def current_products(products: DataFrame) -> DataFrame:
     return products_by_sku(current_rows(products))
 
 
-def previous_products(products: DataFrame) -> DataFrame:
-    return products_by_sku(previous_rows(products))
-
-
-def categories_by_code(categories: DataFrame) -> DataFrame:
-    return one_per_key(categories, ["codcat"], CATEGORY_FIELDS)
+def categories_by_code(categories: DataFrame, by: list[str] = []) -> DataFrame:
+    return one_per_key(categories, [*by, "codcat"], CATEGORY_FIELDS)
 
 
 def current_categories(categories: DataFrame) -> DataFrame:
     return categories_by_code(current_rows(categories))
 
 
-def previous_categories(categories: DataFrame) -> DataFrame:
-    return categories_by_code(previous_rows(categories))
-
-
 def lines_by_code(lines: DataFrame) -> DataFrame:
     """Product lines keyed by codlin without trailing blanks (the ERP ignores them)."""
     return one_per_key(lines.withColumn("line_key", F.rtrim("codlin")), ["line_key"], ["codcat"])

@@ -97,6 +97,15 @@ def documents(objects: DataFrame, size: int = 50) -> DataFrame:
     return pages.select(F.concat(F.lit('{"create":['), "c", F.lit('],"update":['), "u", F.lit("]}")).alias("value"))
 
 
+def sku_documents(links: DataFrame, size: int = 50) -> DataFrame:
+    """JSON requests that give shop products (``id``) their SKU (``new_sku``), at most
+    ``size`` products each, one request per row in ``value``."""
+    numbered = number_rows(links.select("id", F.col("new_sku").alias("sku")), ["id"], 0, "pos")
+    pages = numbered.groupBy(F.floor(F.col("pos") / size).alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct("id", "sku"))).alias("update"))
+    return pages.select(F.to_json(F.struct("update")).alias("value"))
+
+
 def product_requests(outbox: DataFrame, tables, cfg: SyncConfig = SyncConfig()) -> tuple[DataFrame, DataFrame]:
     """Everything the pending outbox changes in the shop: the product objects to
     send, and the events they settle.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storebridge import schemas
@@ -46,3 +46,28 @@ def shop_listing(snapshot: DataFrame, kind: str = "products") -> DataFrame:
     if kind == "products":
         snapshot = snapshot.withColumn("price", F.col("regular_price"))
     return snapshot.select(*LISTING_COLUMNS[kind])
+
+
+def merge_pages(pages: DataFrame) -> DataFrame:
+    """The catalogue from listing pages read while products moved between them: each
+    product once, as the highest ``page`` shows it.  Pages read twice, or in another
+    order, change nothing."""
+    fields = [c for c in pages.columns if c not in ("page", "id")]
+    newest = F.max_by(F.struct("page", *fields), F.struct("page", F.xxhash64(*fields))).alias("p")
+    return pages.groupBy("id").agg(newest).select("id", "p.*")
+
+
+def missing_pages(pages: DataFrame, together: int = 100_000) -> DataFrame:
+    """The pages to read again, as ranges ``first`` to ``last``: those between landed ones, and
+    those before the first.
+
+    Neighbours are found within runs of ``together`` page numbers, and between runs over
+    the small table of these, so no task orders all pages.
+    """
+    landed = pages.select("page").distinct().withColumn("run", F.floor(F.col("page") / together))
+    runs = landed.groupBy("run").agg(F.min("page").alias("low"), F.max("page").alias("high"))
+    earlier = F.lag("high", 1, 0).over(Window.orderBy("run"))
+    inside = landed.select("page", F.lag("page").over(Window.partitionBy("run").orderBy("page")).alias("before"))
+    gaps = inside.unionByName(runs.select(F.col("low").alias("page"), earlier.alias("before")))
+    return gaps.filter(F.col("page") > F.col("before") + 1).select(
+        (F.col("before") + 1).cast("int").alias("first"), (F.col("page") - 1).cast("int").alias("last"))

@@ -9,8 +9,9 @@ import duckdb
 import pytest
 
 from storebridge import jobs
-from storebridge.operators import capture, catalog, outbox, pricing, reports, sync
+from storebridge.operators import capture, catalog, history, linking, outbox, pricing, reports, sync
 from storebridge.plans import intake
+from storebridge.streaming import confirmed
 
 CASES = [
     (jobs.product_details, catalog.PRODUCT_DETAILS_SQL),
@@ -59,6 +60,11 @@ CASES = [
     (jobs.price_choice_disagreements, pricing.PRICE_CHOICE_DISAGREEMENTS_SQL),
     (jobs.migrate_outbox, capture.MIGRATE_OUTBOX_SQL),
     (jobs.quotation_gaps, reports.QUOTATION_GAPS_SQL),
+    (jobs.product_history, history.PRODUCT_HISTORY_SQL),
+    (jobs.relink_products, linking.RELINK_PRODUCTS_SQL),
+    (jobs.cross_sells, reports.CROSS_SELLS_SQL),
+    (jobs.monthly_sales, reports.MONTHLY_SALES_SQL),
+    (jobs.purge_confirmed, confirmed.PURGE_CONFIRMED_SQL),
 ]
 
 
