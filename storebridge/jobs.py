@@ -357,7 +357,7 @@ def classify_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _parsed(spark, root).select(*orders.PARSED_COLUMNS)
+    return _parsed(spark, root, written=True).select(*orders.PARSED_COLUMNS)
 
 
 def billing_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -456,7 +456,7 @@ def plan_sync(spark: SparkSession, root: str) -> DataFrame:
     """Run one incremental cycle: write its category and product requests and the
     purged outbox together, and return what was sent and acknowledged."""
     t = Tables(spark, root)
-    plan = sync_cycle.plan_cycle(t.sync_outbox, t.shop_products, t.erp_products, t.erp_prices, DEFAULT).fixed()
+    plan = sync_cycle.plan_cycle(t.sync_outbox, t.shop_products, t.erp_products, t.erp_prices, DEFAULT)
     versions.land({"categories": plan.categories, "requests": requests.documents(sync_cycle.sent_objects(plan)),
                    "outbox": outbox.remove_ids(t.sync_outbox, plan.removed)}, run_dir(spark, "cycle"))
     return plan.events

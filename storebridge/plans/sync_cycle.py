@@ -40,12 +40,6 @@ class CyclePlan:
     updates: DataFrame     # sparse patches that change something: id, shop_id, fields..., changed
     removed: DataFrame     # outbox ids to delete once the shop accepted the requests
 
-    def fixed(self) -> "CyclePlan":
-        """The same plan with its parts written once, for callers that read
-        them several times (a report, then the writes of ``apply``)."""
-        return CyclePlan(materialize(self.events), materialize(self.categories), materialize(self.creates),
-                         materialize(self.updates), self.removed)
-
 
 def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices: DataFrame,
                cfg: SyncConfig = SyncConfig(), lines: DataFrame | None = None,
@@ -59,8 +53,8 @@ def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices:
     # events and read by every branch: compute each once.
     decoded = materialize(OB.decode_payloads(compacted))
     matches = materialize(S.match_shop(compacted, shop))
-    shop_rows = shop.join(matches.select(F.col("shop_id").alias("id")).distinct(), "id", "left_semi")
-    cat_payload = S.category_payloads(compacted, decoded)
+    shop_rows = materialize(shop.join(matches.select(F.col("shop_id").alias("id")).distinct(), "id", "left_semi"))
+    cat_payload = materialize(S.category_payloads(compacted, decoded))
     has_categories = cat_payload.select(F.count(F.lit(1)) > 0).scalar()
 
     if cfg.safe:
@@ -69,6 +63,7 @@ def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices:
         creates = S.safe_create_payloads(compacted, shop, products, lines, categories, stock, prices, cfg)
     else:
         creates = S.backfill_products(compacted, shop, products, prices, matches, decoded)
+    creates = materialize(creates)
     has_creates = creates.select(F.count(F.lit(1)) > 0).scalar()
 
     patches = [S.product_patches(compacted, shop_rows, matches, decoded),
@@ -104,10 +99,10 @@ def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices:
     cat_named = F.coalesce(F.col("_named"), F.lit(False))
     sent = F.when(is_cat, cat_named).otherwise(send_product)
     acked = F.when(is_cat, F.lit(True) if cfg.safe else cat_named).otherwise(ack_product)
-    events = ev.select("id", "tipo", "route", "sku",
-                       F.when(is_cat, "category").otherwise(F.col("action")).alias("action"),
-                       F.coalesce(sent, F.lit(False)).alias("sent"),
-                       F.coalesce(acked, F.lit(False)).alias("acknowledged"))
+    events = materialize(ev.select("id", "tipo", "route", "sku",
+                                   F.when(is_cat, "category").otherwise(F.col("action")).alias("action"),
+                                   F.coalesce(sent, F.lit(False)).alias("sent"),
+                                   F.coalesce(acked, F.lit(False)).alias("acknowledged")))
 
     acked_rows = compacted.join(events.filter("acknowledged").select("id"), "id", "left_semi")
     product_acked = acked_rows.filter(F.col("tipo").isin(OB.PRODUCT_TYPES))
@@ -182,13 +177,18 @@ class SyncState:
     table sizes.  ``cycles`` is the last number applied; what lies beyond it is
     left over from a run that broke off, is not read, and is replaced when the
     cycle is applied again.
+
+    With ``start``, only what was written from that cycle on is read.  ``outbox`` then holds
+    what was left before it, and ``fold`` has carried all other changes there, so the
+    state of a long-running stream costs no more to read than that of a new one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, outbox: DataFrame, shop: DataFrame, categories: DataFrame):
-        self.spark, self.folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, outbox: DataFrame, shop: DataFrame, categories: DataFrame,
+                 start: int | None = None):
+        self.spark, self.folder, self.start = spark, folder.rstrip("/"), start or 0
         self.base_outbox, self.base_shop, self.base_categories = outbox, shop, categories
-        self.cycles = 0
-        if path_exists(spark, f"{self.folder}/categories"):  # continue after the last cycle
+        self.cycles = self.start
+        if start is None and path_exists(spark, f"{self.folder}/categories"):  # continue after the last cycle
             self.cycles = spark.read.schema("cycle bigint").parquet(f"{self.folder}/categories").agg(
                 F.coalesce(F.max("cycle"), F.lit(0))).first()[0]
 
@@ -196,10 +196,11 @@ class SyncState:
         path, schema = f"{self.folder}/{name}", f"{schema}, cycle bigint"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).where(F.col("cycle") <= self.cycles)
+        return self.spark.read.schema(schema).parquet(path).where(F.col("cycle").between(self.start, self.cycles))
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/cycle={self.cycles}")
+    def _write(self, rows: DataFrame, name: str, cycle: int | None = None) -> None:
+        number = self.cycles if cycle is None else cycle
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/cycle={number}")
 
     @property
     def categories(self) -> DataFrame:
@@ -211,13 +212,22 @@ class SyncState:
     def outbox(self) -> DataFrame:
         return OB.remove_ids(self.base_outbox, self._read("removed", "id bigint"))
 
-    def shop(self) -> DataFrame:
+    def changed_products(self) -> DataFrame:
+        """The shop rows that cycles changed, each as it is now."""
         schema = ", ".join(f"{n} {t}" for n, t in self.base_shop.dtypes)
         changes = self._read("shop_changes", schema)
         latest = changes.groupBy("id").agg(F.max("cycle").alias("cycle"))
-        current = changes.join(latest, ["id", "cycle"], "left_semi").drop("cycle")
+        return changes.join(latest, ["id", "cycle"], "left_semi").drop("cycle")
+
+    def shop(self) -> DataFrame:
+        current = self.changed_products()
         return self.base_shop.join(current.select("id"), "id", "left_anti").unionByName(current)
 
+    def fold(self, cycle: int) -> None:
+        """Carry the changed products and the categories to ``cycle``, where a later state can start."""
+        self._write(self.changed_products(), "shop_changes", cycle)
+        self._write(self.categories, "categories", cycle)
+
     def apply(self, plan: CyclePlan) -> None:
         """Record a cycle whose requests the shop accepted."""
         shop_rows, categories = shop_after(self.spark, plan, self.shop()), self.categories
@@ -250,7 +260,7 @@ def sync_convergence(spark: SparkSession, tables, folder: str, cfg: SyncConfig =
         if cfg.safe else {}
     report = []
     for n in range(1, max_cycles + 1):
-        plan = plan_cycle(state.outbox(), state.shop(), tables.erp_products, tables.erp_prices, cfg, **dims).fixed()
+        plan = plan_cycle(state.outbox(), state.shop(), tables.erp_products, tables.erp_prices, cfg, **dims)
         counts = plan.events.agg(F.count(F.lit(1)).alias("events"), F.count_if("sent").alias("sent"),
                                  F.count_if("acknowledged").alias("acknowledged")).first()
         if counts["acknowledged"]:

@@ -60,32 +60,37 @@ def run_outbox_stream(spark: SparkSession, events: DataFrame, tables, state: str
     """Run sync cycles per micro-batch of arriving outbox events until no cycle
     acknowledges anything more.
 
-    Arrived events are appended to a pending table; each cycle plans over the
-    pending table minus removed ids, records its plan and applies it.  Everything
-    is written under the number of the cycle, which follows from the batch, so a
-    batch that is run again replaces its first attempt.  Micro-batches run one
-    after another, so cycles never overlap.
+    Each batch works on the events left pending before it and those that arrived, and
+    leaves what is still pending to the next one, so that its cost does not grow with
+    all that was ever sent.  Everything is written under the number of the batch or of its
+    cycles, which follow from it, so a batch that is run again replaces its first
+    attempt.  Micro-batches run one after another, so cycles never overlap.
     """
-    arrived = f"{state}/arrived"
+    def left_by(batch_id: int) -> str:
+        return f"{state}/pending-{batch_id % 2}"  # what the batch before the last one left is not needed again
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(arrived))
-        pending = spark.read.parquet(arrived).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        st = sync_cycle.SyncState(spark, f"{state}/cycle-state", pending, tables.shop_products,
-                                  _categories(tables))
-        st.cycles = batch_id * CYCLES_PER_BATCH
+        OB.pending(batch).write.mode("overwrite").parquet(f"{state}/arrived")
+        earlier = [left_by(batch_id - 1)] if batch_id else []
+        pending = spark.read.schema(batch.schema).parquet(f"{state}/arrived", *earlier)
+        st = sync_cycle.SyncState(spark, f"{state}/cycle-state", pending, tables.shop_products, _categories(tables),
+                                  start=batch_id * CYCLES_PER_BATCH)
+        drain(st)
+        st.outbox().write.mode("overwrite").parquet(left_by(batch_id))
+        st.fold((batch_id + 1) * CYCLES_PER_BATCH)
+
+    def drain(st: sync_cycle.SyncState) -> None:
         dims = dict(lines=tables.product_lines, categories=tables.web_categories, stock=tables.erp_stock) \
             if cfg.safe else {}
-        for number in range(st.cycles + 1, st.cycles + CYCLES_PER_BATCH):
-            plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims).fixed()
+        for number in range(st.start + 1, st.start + CYCLES_PER_BATCH):
+            plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims)
             plan.events.write.mode("overwrite").parquet(f"{state}/cycles/cycle={number}")
             if plan.events.where("acknowledged").isEmpty():
                 return
             st.apply(plan)
             if OB.route_events(st.outbox()).isEmpty():
                 return
-        raise RuntimeError(f"batch {batch_id} is not done after {CYCLES_PER_BATCH} cycles")
+        raise RuntimeError(f"events are still pending after {CYCLES_PER_BATCH} cycles")
 
     writer = events.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
