@@ -102,8 +102,13 @@ def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = T
     own, so each happens once per delivery; the typed result is checkpointed
     (``materialize``) because every intake step reads it.
     """
+    out = typed_deliveries(distinct_deliveries(deliveries), secret)
+    return materialize_df(out) if materialize else out
+
+
+def typed_deliveries(d: DataFrame, secret: str) -> DataFrame:
+    """``prepare_deliveries`` row by row, so that it also works on a stream."""
     secret = _secret(secret)
-    d = distinct_deliveries(deliveries)
     media = _media_type(F.col("content_type"))
     body = F.col("body")
     first = d.select(
@@ -130,7 +135,7 @@ def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = T
     def take(c):
         return F.when(is_obj, c)
 
-    out = first.select(
+    return first.select(
         "delivery_id", "received_at", verdict.alias("verdict"), reason.alias("reason"), is_obj.alias("is_obj"),
         take(J.any_field(doc, "id", "bigint")).alias("order_id"),
         take(J.any_field(doc, "status", "string")).alias("status"),
@@ -142,7 +147,6 @@ def prepare_deliveries(deliveries: DataFrame, secret: str, materialize: bool = T
         take(_array(doc, "line_items", _line_item)).alias("line_items"),
         take(_array(doc, "shipping_lines", _shipping_line)).alias("shipping_lines"),
         take(_array(doc, "meta_data", _meta_entry)).alias("meta_data"))
-    return materialize_df(out) if materialize else out
 
 
 def classify_deliveries(deliveries: DataFrame, secret: str) -> DataFrame:

@@ -59,6 +59,13 @@ def ingest(deliveries: DataFrame, outbox: DataFrame, prices: DataFrame, rates: D
                 .join(run_orders, "order_id", "left_semi"))
         ledger = ledger.unionByName(seen).distinct()
         last_id = F.greatest(last_id, store.select(F.coalesce(F.max("negr"), F.lit(0))).scalar())
+    return book(classified, ledger, last_id, prices, rates, cfg)
+
+
+def book(classified: DataFrame, ledger: DataFrame, last_id: Column | int, prices: DataFrame, rates: DataFrame,
+         cfg: SyncConfig) -> IntakeResult:
+    """Plan a run over prepared deliveries that no earlier run has seen.  ``ledger`` names
+    those of their orders that are known already, ``last_id`` the last quotation number."""
     parsed = O.parse_orders(classified)
     has_rate = rates.select(F.count(F.lit(1)) > 0).scalar()
     cands = (O.intake_candidates(parsed, ledger)
