@@ -119,10 +119,17 @@ def training_windows(texts: list[str], n: int, seed: int = 11) -> tuple[np.ndarr
     return x, y
 
 
-def fit(docs: DataFrame, sample: int = 400, windows: int = 2500) -> Tagger:
-    """Train a tagger on ``windows`` windows around about ``sample`` texts, chosen by a hash of their id."""
-    texts = docs.select("doc_id", "text").where("text is not null").orderBy(
-        F.xxhash64("doc_id"), "text").limit(sample).toArrow().column("text").to_pylist()
+def fit(docs: DataFrame, sample: int = 400, windows: int = 2500, longest: int = 100_000) -> Tagger:
+    """Train a tagger on ``windows`` windows around about ``sample`` texts of up to
+    ``longest`` characters, chosen by a hash of their id.
+
+    Only the chosen texts move: each task picks its own by the hash, whatever the number of
+    documents.  Without any text, the windows hold made-up data alone.
+    """
+    usable = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.length("text") <= longest))
+    share = min(1.0, sample / max(1, docs.count()))
+    chosen = usable.where(F.xxhash64("doc_id", F.lit("tagger")) <= int((2 * share - 1) * (2 ** 63 - 1)))
+    texts = sorted(chosen.limit(2 * sample).toArrow().column("text").to_pylist())
     tagger = Tagger(len(KINDS) + 1)
     tagger.train(*training_windows(texts, windows))
     return tagger
