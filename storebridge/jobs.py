@@ -230,6 +230,10 @@ def compact_outbox_by_store(spark: SparkSession, root: str) -> DataFrame:
     return outbox.compact_outbox(read_table(spark, root, "sync_outbox"), DEFAULT.compact_limit, by_store=True)
 
 
+def clean_skus(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.clean_skus(read_table(spark, root, "sync_outbox"))
+
+
 def route_events(spark: SparkSession, root: str) -> DataFrame:
     return outbox.route_events(read_table(spark, root, "sync_outbox"))
 

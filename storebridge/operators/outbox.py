@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storebridge.functions import json as J
-from storebridge.functions.text import digits_only, strip_ws
+from storebridge.functions.text import digits_only, sku_key, strip_ws
 
 PRODUCT_TYPES = [6, 8, 9]
 SYNC_TYPES = [6, 8, 9, 10]
@@ -77,6 +77,11 @@ WITH l AS ({latest}), s AS (SELECT DISTINCT sku_digits FROM l WHERE sku_digits <
 SELECT id FROM sync_outbox WHERE tipo IN (6, 8, 9) AND rtrim(codigo_item) IN (SELECT sku_digits FROM s)
 """.replace("{latest}", LATEST_PER_SKU_SQL)
 
+CLEAN_SKUS_SQL = """
+SELECT id, tipo, trim(codigo_item) AS sku, nullif(regexp_replace(codigo_item, '[^0-9]', '', 'g'), '') AS digits
+FROM sync_outbox WHERE fecha_actualizacion_stock IS NULL AND tipo IN (6, 8, 9) AND trim(codigo_item) <> ''
+"""
+
 
 def pending(outbox: DataFrame) -> DataFrame:
     """Events not yet applied: the pending marker is null."""
@@ -114,11 +119,12 @@ def compact_outbox(outbox: DataFrame, limit: int | None = 100, by_store: bool =
                        "infojson", "fecha_transaccion")
 
 
-def clean_skus(events: DataFrame, legacy: bool = False) -> DataFrame:
-    """Events with ``sku``: the SKU as trimmed text, events with a blank SKU
-    dropped.  ``legacy=True`` keeps only the digits, as the older sync did."""
-    sku = digits_only("codigo_item") if legacy else strip_ws("codigo_item")
-    return events.withColumn("sku", F.nullif(sku, F.lit(""))).filter(F.col("sku").isNotNull())
+def clean_skus(outbox: DataFrame) -> DataFrame:
+    """Pending product events with their SKU in both forms that syncs compare: ``sku``, the
+    trimmed text, and ``digits``, as the older sync wrote it.  Events with a blank SKU are left out."""
+    events = pending(outbox).filter(F.col("tipo").isin(PRODUCT_TYPES))
+    return events.select("id", "tipo", sku_key("codigo_item").alias("sku"),
+                         F.nullif(digits_only("codigo_item"), F.lit("")).alias("digits")).filter(F.col("sku").isNotNull())
 
 
 def route_events(outbox: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = [
     (jobs.sale_events, capture.SALE_EVENTS_SQL),
     (jobs.compact_outbox, outbox.COMPACT_OUTBOX_SQL),
     (jobs.compact_outbox_by_store, outbox.COMPACT_OUTBOX_BY_STORE_SQL),
+    (jobs.clean_skus, outbox.CLEAN_SKUS_SQL),
     (jobs.route_events, outbox.ROUTE_EVENTS_SQL),
     (jobs.outbox_backlog, outbox.OUTBOX_BACKLOG_SQL),
     (jobs.latest_per_sku, outbox.LATEST_PER_SKU_SQL),

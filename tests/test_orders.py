@@ -1,8 +1,14 @@
+import base64
+import hashlib
+import hmac
+import json
 from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from storebridge import schemas
 from storebridge.config import SyncConfig
 from storebridge.functions.crypto import hmac_sha256_base64
 from storebridge.operators import orders as O
@@ -16,14 +22,12 @@ CFG = SyncConfig(secret=SECRET)
 
 
 def test_hmac_matches_known_value(spark):
-    # Made-up secret and body with a known signature.
-    df = spark.createDataFrame([('{"id":17111}',)], "body string")
-    assert df.select(hmac_sha256_base64("secret", F.col("body"))).first()[0] == \
-        "U645Konp47gsjqTMgQHjmAToHYP8ArsdZdAsp2aRQ5E="
+    # Test case 2 of RFC 4231.
+    df = spark.createDataFrame([("what do ya want for nothing?",)], "body string")
+    assert df.select(hmac_sha256_base64("Jefe", F.col("body"))).first()[0] == "W9zBRr9gdU5qBCQmCJV1x1oAPwidJzmDnexYuWTsOEM="
 
 
 def test_long_secret_is_hashed_first(spark):
-    import base64, hashlib, hmac
     key = "k" * 100  # made-up key longer than one hash block
     df = spark.createDataFrame([("body",)], "body string")
     want = base64.b64encode(hmac.new(key.encode(), b"body", hashlib.sha256).digest()).decode()
@@ -71,38 +75,50 @@ def test_lines_number_items_then_charged_shipping(spark, sf001):
         assert all(x.coditm == "0" and x.unidad == "UND" and x.cantidad == 1 for x in ship)
 
 
-def test_sample_order(spark):
-    # An order made up for the test: three items and home delivery.
-    body = ('{"id":17111,"status":"processing","date_created":"2024-06-05T18:36:48","total":"33.30",'
-            '"billing":{"first_name":"Ana","last_name":"Diaz","company":""},'
-            '"meta_data":[{"id":1,"key":"billing_comprobante","value":"BOLETA"},'
-            '{"id":2,"key":"_billing_ruc","value":"20123456789"},{"id":3,"key":"billing_dni","value":"12345678"}],'
-            '"line_items":[{"id":1,"sku":"50012","quantity":1,"price":7.5},{"id":2,"sku":"50340","quantity":1,"price":12},'
-            '{"id":3,"sku":"50771","quantity":1,"price":3.8}],'
-            '"shipping_lines":[{"method_title":"Envio a domicilio","total":"10.00"}]}')
-    import base64, hashlib, hmac
-    sig = base64.b64encode(hmac.new(b"s3", body.encode(), hashlib.sha256).digest()).decode()
-    d = spark.createDataFrame(
-        [("d1", "1", "order.created", "order", "created", sig, "application/json", body, "2024-06-05 23:40:00"),
-         ("d2", "1", "order.updated", "order", "updated", sig, "application/json", body, "2024-06-06 10:00:00")],
-        "delivery_id string, webhook_id string, topic string, resource string, event string, signature string, "
-        "content_type string, body string, received_at string").withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
-    outbox = spark.createDataFrame([], "id bigint, tipo tinyint, id_venta bigint")
-    prices = spark.createDataFrame([], "coditm string, snapshot_date date, unidadvta string, tipounidad int, pventa decimal(18,2)")
-    rates = spark.createDataFrame([("2024-06-05", 3.7, 3.75)], "fecha string, paralelo double, oficial double").select(
-        F.col("fecha").cast("date").alias("fecha"), F.col("paralelo").cast("decimal(10,4)").alias("paralelo"),
-        F.col("oficial").cast("decimal(10,4)").alias("oficial"))
-    proformas = spark.createDataFrame([(100,)], "negr bigint")
-    res = intake.ingest(d, outbox, prices, rates, proformas, SyncConfig(secret="s3"))
-    out = {r.delivery_id: r.outcome for r in res.outcomes.collect()}
-    assert out == {"d1": "new", "d2": "duplicate"}
+def signed(spark, orders, secret="s3"):
+    """Deliveries of the given order bodies, as the shop would sign them."""
+    rows = []
+    for n, (received, order) in enumerate(orders):
+        body = json.dumps(order)
+        signature = base64.b64encode(hmac.new(secret.encode(), body.encode(), hashlib.sha256).digest()).decode()
+        rows.append((f"d{n}", "1", "order.created", "order", "created", signature, "application/json", body, received))
+    return spark.createDataFrame(rows, schemas.WEBHOOK_DELIVERIES)
+
+
+def test_a_collected_order_is_booked_once(spark):
+    # Made up for the test: 4 hinges at 18.25 and 12 screws at 0.75 make 82.00, collected in the store.
+    order = {"id": 904412, "status": "completed", "date_created": "2026-11-30T21:05:09", "total": "82.00",
+             "billing": {"first_name": "Noor", "last_name": "Vega", "company": "Taller Vega"},
+             "meta_data": [{"id": 8, "key": "billing_comprobante", "value": "FACTURA"},
+                           {"id": 9, "key": "billing_ruc", "value": "20999999991"}],
+             "line_items": [{"id": 61, "sku": "3301", "quantity": 4, "price": 18.25},
+                            {"id": 62, "sku": " 3302", "quantity": 12, "price": 0.75}],
+             "shipping_lines": [{"method_title": "Recogida en el local", "total": "0.00"}]}
+    deliveries = signed(spark, [(datetime(2026, 12, 1, 2, 6), order), (datetime(2026, 12, 1, 9), order)])
+    day = date(2026, 11, 30)
+    prices = spark.createDataFrame([("3302", day, "CTO", 1, None)], schemas.ERP_PRICES)
+    rates = spark.createDataFrame([(day, None, Decimal("3.4"))], schemas.EXCHANGE_RATES)
+    res = intake.ingest(deliveries, spark.createDataFrame([], schemas.SYNC_OUTBOX), prices, rates,
+                        spark.createDataFrame([(5000,)], "negr bigint"), SyncConfig(secret="s3"))
+    assert sorted((r.delivery_id, r.outcome) for r in res.outcomes.collect()) == [("d0", "new"), ("d1", "duplicate")]
     h = res.headers.first()
-    assert (h.vventa, h.vigv, h.pventa, h.negr) == (Decimal("28.22"), Decimal("5.08"), Decimal("33.30"), 101)
-    assert str(h.fecha) == "2024-06-05 23:36:48"
-    assert "RUC:  -" in h.observ and "TIPO:BOLETA" in h.observ and "DNI: 12345678" in h.observ
-    lines = res.lines.orderBy("line_no").collect()
-    assert len(lines) == 4 and sum(x.pventatot for x in lines) == Decimal("33.30")
-    assert res.ledger.first().ecommerce_status == 2
+    # 82.00 / 1.18 = 69.4915...; Lima is five hours behind UTC.
+    assert (h.negr, h.vventa, h.vigv, h.pventa) == (5001, Decimal("69.49"), Decimal("12.51"), Decimal("82.00"))
+    assert h.fecha == datetime(2026, 12, 1, 2, 5, 9)
+    assert "TIPO:FACTURA" in h.observ and "RUC: 20999999991" in h.observ and "NOMBRES: Noor Vega" in h.observ
+    lines = [(x.line_no, x.unidad, x.cantidad, x.pventatot) for x in res.lines.orderBy("line_no").collect()]
+    assert lines == [(1, "UND", 4, Decimal("73.00")), (2, "CTO", 12, Decimal("9.00"))]
+    assert (res.ledger.first().id_venta, res.ledger.first().ecommerce_status) == (904412, O.ORDER_STATUS_CODES["completed"])
+
+
+def test_committed_orders_read_back_what_was_written(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    intake.run_intake(spark, t.webhook_deliveries, t, str(tmp_path / "store"), CFG, batch_id=0, run_time=None)
+    res = intake.ingest(t.webhook_deliveries, t.sync_outbox, t.erp_prices, t.exchange_rates, t.erp_proformas, CFG)
+    lines = Counter(r.order_id for r in res.lines.collect())
+    status = {r.id_venta: r.ecommerce_status for r in res.ledger.collect()}
+    want = {(h.order_id, h.negr, h.pventa, lines[h.order_id], status[h.order_id]) for h in res.headers.collect()}
+    assert {tuple(r) for r in intake.committed_orders(spark.read.parquet(str(tmp_path / "store"))).collect()} == want and want
 
 
 def test_rerun_writes_nothing_new(spark, sf0001, tmp_path):
@@ -119,7 +135,6 @@ def test_rerun_writes_nothing_new(spark, sf0001, tmp_path):
 
 def test_classification_rules(spark):
     # Made-up deliveries: one per rule, signed with a test secret.
-    import base64, hashlib, hmac
 
     def sig(b):
         return base64.b64encode(hmac.new(b"k", b.encode(), hashlib.sha256).digest()).decode()

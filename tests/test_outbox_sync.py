@@ -117,3 +117,9 @@ def test_numbering_in_any_order_is_consecutive(spark):
     out = number_rows_any_order(df, 7, "n").collect()
     assert sorted(r.n for r in out) == list(range(7, 3007))
     assert len({r.k for r in out}) == 3000
+
+
+def test_patches_without_a_change_are_not_sent(spark):
+    patches = spark.createDataFrame([(1, 10, ["name"]), (2, 11, [])], "id long, shop_id long, changed array<string>")
+    more = spark.createDataFrame([(3, 10, [])], "id long, shop_id long, changed array<string>")
+    assert sorted(map(tuple, S.drop_noop_patches(patches, more).collect())) == [(1, 10, True), (2, 11, False), (3, 10, False)]
