@@ -1,19 +1,27 @@
 """Credentials in texts, found by patterns and by a battery of randomness tests.
 
 Patterns catch assignments to well-known names, access key ids and long
-hexadecimal strings.  Beyond them, long unbroken tokens are tested: the encoding
-is inferred from the characters used, and a chi-squared test of even use of its
-alphabet, a runs test and a test of serial correlation are combined into the
-chance that a random string looks as orderly.  A token that may be random is
-reported if a readable identifier of its length would hardly change as often
-between digits, capitals and small letters; how hardly is set per length so
-that few of the reports are false (Benjamini and Hochberg's procedure).
+hexadecimal strings.  Beyond them every long unbroken token is tested.  Its
+encoding is inferred from the characters used, and three statistics are taken:
+
+* even use of the alphabet: the share of character pairs that are equal, which
+  is the chi-squared statistic of uniformity on another scale;
+* runs: how often digits, capitals and small letters take turns;
+* serial correlation: how often vowels and consonants take turns, which words
+  do far more often than chance.
+
+Each gives the log-likelihood ratio of a random string in that encoding against
+a readable identifier or path of that length.  Their sum decides: it must be so
+high that few reports are false among all tokens of a length class (Benjamini
+and Hochberg's procedure).
 
 Everything is a column expression: no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,92 +33,130 @@ HEX = r"(?<![0-9a-f])[0-9a-f]+"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 KINDS = ("assign", "access", "hex", "random")
-ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
+DIGITS, CAPITALS, SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+VOWELS = "AEIOUYaeiouy"
+CONSONANTS = "".join(c for c in CAPITALS + SMALL if c not in VOWELS)
+
+# Encodings: pattern, size of the alphabet, and the chance that two neighbours in a
+# random string are of different classes (digit, capital, small letter, other).
+ENCODINGS = (
+    ("^([0-9a-f]+|[0-9A-F]+)$", 16, 0.469),
+    ("^([a-z]+|[A-Z]+)$", 26, 0.0),
+    ("^([a-z2-7]+|[A-Z2-7]+)=*$", 32, 0.305),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", 36, 0.401),
+    ("^[A-Za-z]+$", 52, 0.5),
+    ("^[0-9A-Za-z]+$", 62, 0.622),
+    ("", 64, 0.645),
+)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _sums(sizes: Column) -> Column:
+    """0 and the running totals of ``sizes``."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+
+
+def _ends(sizes: Column) -> Column:
+    """Running totals of a long array that is not empty.
+
+    An array grows by copying, so totals are taken over blocks of about the
+    root of its length and then moved by the totals of the blocks before.
+    """
+    def over_blocks(width: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(sizes), width), lambda at: _sums(F.slice(sizes, at, width)))
+        return _let(blocks, lambda b: _let(_sums(F.transform(b, lambda x: F.element_at(x, -1))), lambda before: F.flatten(
+            F.transform(b, lambda x, i: F.transform(F.slice(x, F.lit(2), F.size(x) - 1), lambda n: n + F.get(before, i))))))
+    return _let(F.ceil(F.sqrt(F.size(sizes))).cast("int"), over_blocks)
+
+
+def _cut(text: Column, pattern: str, group: int = 0) -> Column:
+    """``text`` cut at the matches of ``pattern``, as structs (before, start, end, value):
+    the text before a match, its place, and its ``group``.  The last one holds the
+    text after all matches and a null value.
+
+    Split and extraction cut at the same matches, so lengths add up to places.
+    """
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    value = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value")] if group else []
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), whole.alias("whole"), *value)
+    size = lambda m: F.coalesce(F.length(m["whole"]), F.lit(0))
+    return _let(parts, lambda p: _let(F.transform(p, lambda m: F.length(m["before"]) + size(m)), lambda sizes: F.zip_with(
+        p, _ends(sizes), lambda m, end: F.struct(m["before"].alias("before"), (end - size(m)).alias("start"), end.alias("end"),
+                                                 m["value" if group else "whole"].alias("value")))))
+
+
+def _spans(cut: Column, kind: int, least: int) -> Column:
+    """Places (start, kind, end) of the matches whose value has ``least`` characters."""
+    return F.transform(F.filter(cut, lambda m: F.length(m["value"]) >= least), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
+
+
+def _tokens(cut: Column) -> Column:
+    """Long tokens in the text between assignments that hold a letter and no other span."""
+    def of_part(part: Column) -> Column:
+        found = F.filter(_cut(part["before"], TOKEN), lambda m: m["value"].rlike("[A-Za-z]")
+                         & ~m["value"].rlike("[0-9a-f]{24}|AKIA[A-Z0-9]{16}"))
+        at = part["start"] - F.length(part["before"])
+        return F.transform(found, lambda m: F.struct((at + m["start"]).alias("start"), (at + m["end"]).alias("end"),
+                                                     m["value"].alias("value")))
+    return F.flatten(F.transform(F.filter(cut, lambda part: F.length(part["before"]) >= 20), of_part))
+
+
+def _ratio(x: Column, random: Column, random_sd: Column, readable: float, readable_sd: Column) -> Column:
+    """Log-likelihood ratio of two normal distributions at ``x``."""
+    z0, z1 = (x - readable) / readable_sd, (x - random) / random_sd
+    return F.ln(readable_sd / random_sd) + (F.least(z0 * z0, F.lit(60.0)) - z1 * z1) / 2
 
 
-def _matches(text: Column, pattern: str, kind: int, least: int, group: int = 0) -> Column:
-    """Non-overlapping matches from the left with their places, as structs
-    (start, kind, end, value); those whose ``group`` is shorter than ``least`` are dropped.
+def _battery(token: Column) -> Column:
+    """Of one token: its place, length class and surprise, which is -ln of the chance
+    that a readable token looks as random (null if it looks readable).
 
-    The text between matches gives the places: split and extraction cut at the
-    same matches, so the lengths before a match add up to its start.
+    The means and deviations of readable tokens, and the share of them that reaches
+    a given sum, were measured on 13,000 identifiers and paths of program sources.
     """
-    between, whole = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    kinds = "array<struct<start:int,kind:int,end:int,value:string>>"
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(kinds).alias("spans"))
-
-    def step(acc: Column, m: Column) -> Column:
-        start = acc["at"] + F.length(m["before"])
-        end = start + F.length(m["whole"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), m["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= least, F.concat(acc["spans"], F.array(span)))
-                        .otherwise(acc["spans"]).alias("spans"))
-
-    zipped = F.arrays_zip(F.slice(between, 1, F.size(whole)).alias("before"), whole.alias("whole"), value.alias("value"))
-    spans = F.aggregate(zipped, state, step, lambda acc: acc["spans"])
-    return F.when(F.size(whole) > 0, spans).otherwise(F.array().cast(kinds))
-
-
-def _tail(z: Column) -> Column:
-    """Chance of a standard normal value above ``z`` (within about 1 % of itself)."""
-    up = F.least(F.abs(z), F.lit(30.0))
-    p = 0.5 * F.exp(-0.717 * up - 0.416 * up * up)
-    return F.when(z > 0, p).otherwise(1 - p)
-
-
-def _battery(span: Column) -> Column:
-    """Of one token: its place, length class, chance under randomness of so much
-    order, and surprise (-ln chance) of its class changes in an identifier."""
-    steps = [
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("v"),
-                           F.length(s["value"]).cast("double").alias("n"),
-                           F.when(s["value"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0)
-                           .when(s["value"].rlike("^[A-Z2-7]+=*$"), 32.0)
-                           .when(s["value"].rlike("^[0-9A-Za-z]+$"), 62.0).otherwise(64.0).alias("k")),
-        # Codes in the inferred alphabet, and classes: digit, capital, small letter, other.
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["n"].alias("n"), s["k"].alias("k"),
-                           F.transform(F.split(F.when(s["k"] == 16, F.upper(s["v"])).otherwise(s["v"]), ""),
-                                       lambda c: F.instr(F.lit(ALPHABET), c).cast("double")).alias("x"),
-                           F.translate(F.translate(F.translate(s["v"], ALPHABET[:10], "0" * 10), ALPHABET[10:36], "A" * 26),
-                                       ALPHABET[36:62], "a" * 26).alias("c")),
-        lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["n"].alias("n"), s["k"].alias("k"),
-            F.aggregate(F.array_distinct(s["x"]), F.lit(0.0), lambda a, d: a + F.pow(F.size(F.filter(
-                s["x"], lambda y: y == d)).cast("double"), F.lit(2.0))).alias("squares"),
-            F.size(F.filter(s["x"], lambda y: y > s["k"] / 2)).cast("double").alias("above"),
-            F.aggregate(s["x"], F.lit(0.0), lambda a, y: a + y).alias("sum"),
-            F.aggregate(s["x"], F.lit(0.0), lambda a, y: a + y * y).alias("sum2"),
-            F.zip_with(F.slice(s["x"], F.lit(1), F.size(s["x"]) - 1), F.slice(s["x"], F.lit(2), F.size(s["x"]) - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b"))).alias("pairs"),
-            (F.length(F.regexp_replace(s["c"], "0+|A+|a+|[^0Aa]+", "x")) - 1).cast("double").alias("changes")),
-        lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["n"].alias("n"), s["changes"].alias("changes"),
-            ((s["k"] / s["n"] * s["squares"] - s["n"] - s["k"] + 1)
-             / F.sqrt(2 * (s["k"] - 1) * (s["n"] - 1) / s["n"])).alias("z1"),
-            (2 * s["above"] * (s["n"] - s["above"]) / s["n"] + 1).alias("runs"),
-            F.size(F.filter(s["pairs"], lambda p: (p["a"] > s["k"] / 2) != (p["b"] > s["k"] / 2))).alias("turns"),
-            (F.aggregate(s["pairs"], F.lit(0.0), lambda a, p: a + p["a"] * p["b"]) - s["sum"] * s["sum"] / s["n"]
-             ).alias("co"), (s["sum2"] - s["sum"] * s["sum"] / s["n"]).alias("var")),
-        lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["n"].alias("n"), F.array(
-                _tail(s["z1"]),
-                F.when(s["runs"] > 2, 2 * _tail(F.abs((s["turns"] + 1 - s["runs"]) / F.sqrt(
-                    (s["runs"] - 1) * (s["runs"] - 2) / (s["n"] - 1))))).otherwise(1e-9),
-                F.when(s["var"] > 0, 2 * _tail(F.abs(s["co"] / s["var"] * F.sqrt(s["n"])))).otherwise(1e-9)).alias("p"),
-            ((s["changes"] - 0.5 - 0.15 * (s["n"] - 1)) / F.sqrt(0.1275 * (s["n"] - 1))).alias("z")),
-        # Fisher's combination of three tests, whose tail has a closed form.
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["n"].alias("n"), s["z"].alias("z"),
-                           (-F.aggregate(s["p"], F.lit(0.0), lambda a, p: a + F.ln(F.greatest(p, F.lit(1e-12))))).alias("f")),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                           F.least(F.floor(F.log2(s["n"] / 20) * 2), F.lit(8)).cast("int").alias("size"),
-                           (F.exp(-s["f"]) * (1 + s["f"] + s["f"] * s["f"] / 2)).alias("orderly"),
-                           F.floor(-4 * F.ln(_tail(s["z"]))).cast("int").alias("surprise")),
-    ]
-    one = F.array(span)
-    for step in steps:
-        one = F.transform(one, step)
-    return F.get(one, 0)
+    def encoding(column: int) -> Callable[[Column], Column]:
+        def of(v: Column) -> Column:
+            chosen = F.lit(float(ENCODINGS[-1][column]))
+            for e in reversed(ENCODINGS[:-1]):
+                chosen = F.when(v.rlike(e[0]), float(e[column])).otherwise(chosen)
+            return chosen
+        return of
+
+    def runs(text: Column, pattern: str) -> Column:
+        """Runs by ``pattern`` in a text of V, C and dots, those of dots left out."""
+        return F.length(F.replace(F.regexp_replace(text, pattern, "x"), F.lit("."), F.lit("")))
+
+    def counts(t: Column) -> Column:
+        v = t["value"]
+        classes = F.translate(v, DIGITS + CAPITALS + SMALL, "0" * 10 + "A" * 26 + "a" * 26)
+        sounds = F.regexp_replace(F.translate(v, VOWELS + CONSONANTS, "V" * len(VOWELS) + "C" * len(CONSONANTS)), "[^VC]", ".")
+        equal = F.aggregate(F.array_distinct(F.split(v, "")), F.lit(0.0), lambda acc, c: _let(
+            (F.length(v) - F.length(F.replace(v, c, F.lit("")))).cast("double"), lambda n: acc + n * (n - 1) / 2))
+        return F.struct(
+            t["start"].alias("start"), t["end"].alias("end"), F.length(v).cast("double").alias("n"),
+            encoding(1)(v).alias("k"), encoding(2)(v).alias("mixed"), equal.alias("equal"),
+            (F.length(F.regexp_replace(classes, "0+|A+|a+|[^0Aa]+", "x")) - 1).alias("changes"),
+            (runs(sounds, "V+|C+") - runs(sounds, "[VC]+")).alias("turns"),
+            (F.length(F.replace(sounds, F.lit("."), F.lit(""))) - runs(sounds, "[VC]+")).alias("pairs"))
+
+    def evidence(s: Column) -> Column:
+        pairs, root = s["n"] * (s["n"] - 1) / 2, F.sqrt(s["n"])
+        even = _ratio(s["equal"] / pairs, 1 / s["k"], F.sqrt((1 - 1 / s["k"]) / s["k"] / pairs), 0.061, 0.1 / root)
+        classes = F.when(s["k"] == 26, -5.0).otherwise(  # one case and no digit: most often a compound word
+            _ratio(s["changes"] / (s["n"] - 1), s["mixed"], 0.52 / root, 0.25, 0.45 / root))
+        sounds = F.when(s["pairs"] < 4, 0.0).otherwise(
+            _ratio(s["turns"] / s["pairs"], F.lit(0.354), 0.56 / F.sqrt(s["pairs"]), 0.71, 0.56 / F.sqrt(s["pairs"])))
+        return even + classes + sounds
+
+    return _let(counts(token), lambda s: _let(evidence(s), lambda e: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"),
+        F.least(F.floor(F.log2(s["n"] / 20) * 2), F.lit(8)).cast("int").alias("size"),
+        F.when(e > 0, F.floor(4 * (4.6 + 0.8 * F.least(e, F.lit(60.0))))).cast("int").alias("surprise"))))
 
 
 def _listed(spans: Column) -> Column:
@@ -120,41 +166,36 @@ def _listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, orderly_below: float = 0.001, false_share: float = 0.01,
-                 with_rows: bool = False) -> DataFrame:
+def find_secrets(docs: DataFrame, false_share: float = 0.05, with_rows: bool = False) -> DataFrame:
     """Secrets in every document: ``base`` (spans of the patterns) and ``spans`` (with
     the random tokens outside them), each an array of (start, kind, end), in
     code points with the end exclusive.  ``kind`` indexes ``KINDS``.
 
-    A token takes part in the tests from 20 characters on.  It is ruled out if a
-    random string looks as orderly with less than ``orderly_below`` chance.
-    ``false_share`` bounds the expected share of false reports per length class.
-    A null text counts as empty; repeated rows each give a row.  ``with_rows`` adds
-    the input row as the struct ``row``.
+    A token takes part in the tests from 20 characters on.  ``false_share`` bounds the
+    expected share of false reports per length class.  A null text counts as empty;
+    repeated rows each give a row; an empty table gives an empty one.  ``with_rows``
+    adds the input row as the struct ``row``.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    kept = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if with_rows else []
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *kept).select(
-        "doc_id", *["row"][:len(kept)], F.concat(_matches(F.col("text"), ASSIGN, 0, 6, 2), _matches(F.col("text"), ACCESS, 1, 20),
-                           _matches(F.col("text"), HEX, 2, 24)).alias("base"),
-        F.transform(F.filter(_matches(F.col("text"), TOKEN, 3, 20), lambda s: s["value"].rlike("[0-9]")
-                             & s["value"].rlike("[A-Za-z]")), _battery).alias("tokens"))
-    found = fixed(found.select("doc_id", *["row"][:len(kept)], F.transform("base", lambda s: s.dropFields("value")).alias("base"), "tokens"),
-                  "secret-spans")
+    kept = ["row"] if with_rows else []
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        *[F.struct(*[docs[c] for c in docs.columns]).alias(c) for c in kept])
+    found = fixed(texts.withColumn("assigned", _cut(F.col("text"), ASSIGN, 2)).select(
+        "doc_id", *kept, F.concat(_spans(F.col("assigned"), 0, 6), _spans(_cut(F.col("text"), ACCESS), 1, 20),
+                                  _spans(_cut(F.col("text"), HEX), 2, 24)).alias("base"),
+        F.transform(_tokens(F.col("assigned")), _battery).alias("tokens")), "secret-spans")
     # How many tokens of a length class reach each level of surprise, from the top;
     # the lowest level whose expected false reports stay within the share is the limit.
     levels = found.select(F.explode("tokens").alias("t")).groupBy("t.size", "t.surprise").count()
     ranked = levels.selectExpr(
         "size", "surprise", "sum(count) over (partition by size) as m",
-        "sum(count) over (partition by size order by surprise desc) as reached")
+        "sum(count) over (partition by size order by surprise desc nulls last) as reached")
     limits = ranked.where(F.exp(-F.col("surprise") / 4) * F.col("m") <= false_share * F.col("reached")).groupBy(
         "size").agg(F.min("surprise").alias("least")).agg(
         F.map_from_entries(F.collect_list(F.struct("size", "least"))).alias("limits"))  # at most 9 classes
-    added = F.transform(F.filter("tokens", lambda t: (t["orderly"] >= orderly_below) & F.coalesce(
-        t["surprise"] >= F.try_element_at("limits", t["size"]), F.lit(False)) & ~F.exists(
-        "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))),
+    added = F.transform(F.filter("tokens", lambda t: F.coalesce(
+        t["surprise"] >= F.try_element_at("limits", t["size"]), F.lit(False))),
         lambda t: F.struct(t["start"].alias("start"), F.lit(3).alias("kind"), t["end"].alias("end")))
-    return found.join(F.broadcast(limits)).select("doc_id", *["row"][:len(kept)], "base", F.concat("base", added).alias("spans"))
+    return found.join(F.broadcast(limits)).select("doc_id", *kept, "base", F.concat("base", added).alias("spans"))
 
 
 def redacted(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
