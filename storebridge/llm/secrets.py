@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from storebridge.llm.tables import fixed
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS = r"AKIA[A-Z0-9]+"
-HEX = r"(?<![0-9a-f])[0-9a-f]+"
+ACCESS = r"AKIA[A-Z0-9]{16,}"
+HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 KINDS = ("assign", "access", "hex", "random")
@@ -84,9 +84,12 @@ def _cut(text: Column, pattern: str, group: int = 0) -> Column:
     value = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value")] if group else []
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), whole.alias("whole"), *value)
     size = lambda m: F.coalesce(F.length(m["whole"]), F.lit(0))
-    return _let(parts, lambda p: _let(F.transform(p, lambda m: F.length(m["before"]) + size(m)), lambda sizes: F.zip_with(
+    cut = _let(parts, lambda p: _let(F.transform(p, lambda m: F.length(m["before"]) + size(m)), lambda sizes: F.zip_with(
         p, _ends(sizes), lambda m, end: F.struct(m["before"].alias("before"), (end - size(m)).alias("start"), end.alias("end"),
                                                  m["value" if group else "whole"].alias("value")))))
+    # Most texts hold no match: one look tells, where cutting takes several.
+    return F.when(text.rlike(pattern), cut).otherwise(F.array(F.struct(
+        text.alias("before"), F.length(text).alias("start"), F.length(text).alias("end"), F.lit(None).cast("string").alias("value"))))
 
 
 def _spans(cut: Column, kind: int, least: int) -> Column:
