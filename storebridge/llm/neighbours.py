@@ -20,7 +20,8 @@ from storebridge.llm.tables import fixed
 
 SHARD = 4096
 DEGREE = 16
-QUERIES = 512
+QUERIES = 512  # of a block
+BLOCKS = 64  # query blocks that one copy of a graph answers
 
 
 def _near(vectors: np.ndarray, rows: np.ndarray, among: np.ndarray, k: int) -> np.ndarray:
@@ -144,30 +145,46 @@ def build_index(vectors: DataFrame, keep: int, shard_size: int = SHARD) -> DataF
     return fixed(index, "graphs")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, width: int = 48) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, width: int = 48, shard_size: int = SHARD) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``, both with vec_id and
     embedding, by Euclidean distance: query_id, rank from 1, vec_id, score.
 
     A query never finds its own id; ties go to the smaller id; repeated rows count
     once.  Vectors without a direction, and those of another length than the
-    query, take no part.
+    query, take no part.  Empty tables give an empty result.
+
+    Queries travel to the graphs in blocks.  A task loads a graph once and answers
+    the blocks that follow it; a further copy of the graph is made only for every
+    ``BLOCKS`` of them, so that no task has to answer all queries.
     """
     rows = usable(vectors).dropDuplicates(["vec_id"])
-    index = build_index(rows, keep=k + 1)
+    index = build_index(rows, k + 1, shard_size)
     asked = usable(queries).dropDuplicates(["vec_id"]).select(
-        F.col("vec_id").alias("query_id"), "v", F.size("v").cast("long").alias("of_dim"))
+        F.col("vec_id").alias("query_id"), "v", F.size("v").cast("long").alias("dim"))
     blocks = max(1, -(-asked.count() // QUERIES))
-    packed = asked.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), "of_dim").agg(
+    last_shard = index.agg(F.max("shard")).first()[0] or 0
+    packed = asked.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), "dim").agg(
         F.collect_list(F.struct("query_id", "v")).alias("asked"))  # about QUERIES each
+    parts = F.sequence(F.lit(0), F.lit((blocks - 1) // BLOCKS)).cast("array<long>")
+    graphs = index.withColumn("part", F.explode(parts)).withColumn("block", F.lit(-1).cast("long"))
+    sent = packed.withColumn("part", F.floor(F.col("block") / BLOCKS)).withColumn(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard)).cast("array<long>")))
+    key = ["shard", "dim", "part"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                ids = np.frombuffer(row["ids"], np.int64).reshape(row["nodes"], -1)
-                points = np.frombuffer(row["points"]).reshape(row["nodes"], -1)
-                small = points.astype(np.float32)
-                levels = [np.frombuffer(t, np.int32).reshape(row["nodes"], -1) for t in row["levels"]]
+                if row["block"] < 0:  # a graph; its queries follow
+                    at = [row[c] for c in key]
+                    ids = np.frombuffer(row["ids"], np.int64).reshape(row["nodes"], -1)
+                    points = np.frombuffer(row["points"]).reshape(row["nodes"], -1)
+                    small = points.astype(np.float32)
+                    levels = [np.frombuffer(t, np.int32).reshape(row["nodes"], -1) for t in row["levels"]]
+                    continue
+                if at != [row[c] for c in key]:  # no vector of this length in the shard
+                    continue
                 found = []
                 for q in row["asked"]:
                     query = np.array(q["v"])
@@ -179,8 +196,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, width: int = 48
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    answers = packed.join(index, F.col("of_dim") == F.col("dim")).repartition("shard", "block").select(
-        "asked", "nodes", "ids", "points", "levels").mapInArrow(run, "query_id long, vec_id long, score double")
+    answers = graphs.unionByName(sent, allowMissingColumns=True).repartition(*key).sortWithinPartitions(*key, "block").mapInArrow(
+        run, "query_id long, vec_id long, score double")
     ranked = answers.selectExpr("query_id", "row_number() over (partition by query_id order by score, vec_id) as rank",
                                 "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
