@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from storebridge.config import SyncConfig
 from storebridge.operators import orders as O
 from storebridge.plans import intake
-from storebridge.session import materialize
+from storebridge.session import materialize, rocksdb_state
 
 
 class SeenOrders(StatefulProcessor):
@@ -85,4 +85,5 @@ def run_order_stream(spark: SparkSession, deliveries: DataFrame, tables, store_p
     fresh = unseen_deliveries(deliveries, O.ledger_ids(tables.sync_outbox), cfg.secret)
     writer = fresh.writeStream.foreachBatch(one_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    with rocksdb_state(spark):
+        return writer.start()
