@@ -1,22 +1,19 @@
 """Purging outbox events only once the shop has confirmed the request that sent them.
 
-Requests and events arrive in any order.  Per SKU the stream remembers the newest
-confirmed request and the events that still wait for one; an event leaves the state
-when it is confirmed, so the state follows what is pending, not all that ever arrived.
+Requests and events arrive in any order.  Every micro-batch leaves to the next one the
+newest confirmed request of each SKU and the events that still wait for one, so its cost
+follows what is pending, not all that ever arrived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from storebridge.functions.text import sku_key
 from storebridge.operators import outbox as OB
 from storebridge.session import path_exists
 
-PARTS = 16  # a SKU's events are dealt over so many state keys, as one SKU can have a tenth of them
-
 # Of several requests that confirm an event, the stream names the newest.
 PURGE_CONFIRMED_SQL = """
 WITH lists AS (SELECT request_id, sent_at, replied_at, sent_create AS sent, created AS echoed FROM shop_replies WHERE sync = 'cycle'
@@ -49,65 +46,46 @@ def confirmed_skus(replies: DataFrame, within: str = "30 seconds") -> DataFrame:
             .where(F.col("sku").isNotNull()))
 
 
-class Confirmations(StatefulProcessor):
-    """Pairs waiting events with the newest confirmed request of their SKU."""
-
-    def init(self, handle) -> None:
-        self.request = handle.getValueState("request", "at long, request_id long")
-        self.waiting = handle.getListState("waiting", "at long, id long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        known = self.request.get()
-        newest, arrived = tuple(known) if known else None, []
-        for row in rows:
-            if row.id is None:
-                newest = max(newest or (row.at, row.request_id), (row.at, row.request_id))
-            else:
-                arrived.append((row.at, row.id))
-        if newest and newest != (tuple(known) if known else None):
-            self.request.update(newest)
-            events = [*map(tuple, self.waiting.get()), *arrived]
-            left = [e for e in events if e[0] > newest[0]]
-            if left:
-                self.waiting.put(left)
-            else:
-                self.waiting.clear()
-        else:
-            events, left = arrived, [e for e in arrived if not newest or e[0] > newest[0]]
-            if left:
-                self.waiting.appendList(left)
-        for at, event_id in events:
-            if newest and at <= newest[0]:
-                yield Row(id=event_id, request_id=newest[1])
-
-    def close(self) -> None:
-        pass
-
-
-def confirmed_events(events: DataFrame, replies: DataFrame, within: str = "30 seconds") -> DataFrame:
-    """Streaming: every pending product event once the shop has confirmed a request that
-    lists its SKU and was sent no earlier than the event, with that request's id."""
-    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp")).alias("at")
+def arrivals(events: DataFrame, replies: DataFrame, within: str = "30 seconds") -> DataFrame:
+    """Streaming: pending product events (``id``) and confirmed requests (``request_id``), a row
+    for each SKU they name, with the time of the event or the request in ``at``."""
     none = F.lit(None).cast("long")
     waiting = OB.pending(events).where(F.col("tipo").isin(OB.PRODUCT_TYPES)).select(
-        sku_key("codigo_item").alias("sku"), F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"),
-        micros("fecha_transaccion"), "id", none.alias("request_id")).where(F.col("sku").isNotNull())
-    answered = confirmed_skus(replies, within).select(
-        "sku", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<long>")).alias("part"), micros("sent_at"),
-        none.alias("id"), "request_id")
-    return waiting.unionByName(answered).groupBy("sku", "part").transformWithState(
-        Confirmations(), "id long, request_id long", "Append", "None")
+        sku_key("codigo_item").alias("sku"), F.col("fecha_transaccion").alias("at"), "id",
+        none.alias("request_id")).where(F.col("sku").isNotNull())
+    answered = confirmed_skus(replies, within).select("sku", F.col("sent_at").alias("at"), none.alias("id"), "request_id")
+    return waiting.unionByName(answered)
+
+
+def newest_requests(rows: DataFrame) -> DataFrame:
+    """The newest confirmed request of each SKU among ``arrivals``."""
+    newest = rows.where(F.col("id").isNull()).groupBy("sku").agg(F.max(F.struct("at", "request_id")).alias("newest"))
+    return newest.select("sku", F.col("newest.at").alias("sent_at"), F.col("newest.request_id").alias("confirmed_by"))
 
 
 def run_confirmed_purge(events: DataFrame, replies: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                         every: str = "30 seconds"):
-    """Write the events to purge at ``path`` as they are confirmed.  Each micro-batch has a
-    partition of its own, which a retry replaces, so that a restart neither loses nor
-    repeats a purge.  Returns the started query."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    writer = confirmed_events(events, replies).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    """Write the events to purge at ``path`` as they are confirmed.  What a micro-batch purges
+    and what it leaves waiting are written under its number, which a retry replaces, so that
+    a restart neither loses nor repeats a purge.  Returns the started query."""
+    def left_by(batch_id: int) -> str:
+        return f"{path}-waiting/{batch_id % 2}"  # what the batch before the last one left is not needed again
+
+    def purge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if batch_id:
+            rows = rows.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(left_by(batch_id - 1)))
+        newest = newest_requests(rows)
+        waiting = rows.where(F.col("id").isNotNull()).join(newest, "sku", "left")
+        confirmed = F.coalesce(F.col("at") <= F.col("sent_at"), F.lit(False))
+        (waiting.where(confirmed).select("id", F.col("confirmed_by").alias("request_id"))
+         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        (waiting.where(~confirmed).select(*rows.columns)
+         .unionByName(newest.select("sku", F.col("sent_at").alias("at"), F.lit(None).cast("long").alias("id"),
+                                    F.col("confirmed_by").alias("request_id")))
+         .write.mode("overwrite").parquet(left_by(batch_id)))
+
+    writer = arrivals(events, replies).writeStream.foreachBatch(purge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 

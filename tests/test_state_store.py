@@ -23,3 +23,9 @@ def test_order_stream_runs_with_state_on_the_heap_by_default(heap_session, sf000
     deliveries = Tables(heap_session, sf0001).webhook_deliveries
     got = [r.delivery_id for r in jobs.order_stream(heap_session, sf0001).collect()]
     assert sorted(got) == sorted(r.delivery_id for r in deliveries.select("delivery_id").distinct().collect())
+
+
+def test_purge_runs_with_state_on_the_heap_by_default(heap_session, sf0001):
+    purged = jobs.purge_confirmed(heap_session, sf0001).collect()
+    pending = Tables(heap_session, sf0001).sync_outbox.where("fecha_actualizacion_stock is null").select("id").collect()
+    assert purged and len({r.id for r in purged}) == len(purged) and {r.id for r in purged} <= {r.id for r in pending}
