@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from storebridge.config import SyncConfig
 from storebridge.functions.text import strip_ws
 from storebridge.operators.catalog import FULL_CATALOG_SQL, full_catalog, product_payloads
-from storebridge.operators.outbox import COMPACT_OUTBOX_BY_STORE_SQL, COMPACT_OUTBOX_SQL, PRODUCT_TYPES, decode_payloads, route_events
+from storebridge.operators.outbox import (CATEGORY_TYPE, COMPACT_OUTBOX_BY_STORE_SQL, COMPACT_OUTBOX_SQL, PRODUCT_TYPES,
+                                          decode_payloads, route_events)
 from storebridge.operators.pricing import best_price_backfill
 from storebridge.operators.snapshots import current_products
 
@@ -52,14 +53,15 @@ def _events_with_sku(compacted: DataFrame) -> DataFrame:
             .withColumn("sku", strip_ws("codigo_item")).filter(F.col("sku") != ""))
 
 
-def match_shop(compacted: DataFrame, shop: DataFrame) -> DataFrame:
+def match_shop(compacted: DataFrame, shop: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each compacted product event with the shop product whose SKU equals its
-    SKU exactly (smallest id when shared): 'update' when found, else 'create'."""
+    SKU exactly (smallest id when shared): 'update' when found, else 'create'.
+    ``keep`` names further columns of the events to carry along."""
     ev = _events_with_sku(compacted)
     skus = ev.select("sku").distinct()
     listed = (shop.join(skus, "sku", "left_semi").groupBy("sku").agg(F.min("id").alias("shop_id")))
     j = ev.join(listed, "sku", "left")
-    return j.select("id", "sku", "shop_id",
+    return j.select("id", *(keep or []), "sku", "shop_id",
                     F.when(F.col("shop_id").isNotNull(), "update").otherwise("create").alias("action"))
 
 
@@ -68,8 +70,9 @@ def _updates_of(compacted: DataFrame, shop: DataFrame, tipo: int, matches: DataF
     m = (matches if matches is not None else match_shop(compacted, shop))
     m = m.filter(F.col("action") == "update").select("id", "shop_id")
     ev = compacted.filter(F.col("tipo") == tipo).join(m, "id")
-    d = decoded if decoded is not None else decode_payloads(ev)
-    return d.join(ev.select("id", "shop_id", "stock", "codigo_tienda"), "id")
+    if decoded is None:
+        return decode_payloads(ev, keep=["shop_id"])
+    return decoded.join(ev.select("id", "shop_id"), "id")
 
 
 def _changed(fields: dict[str, Column]) -> Column:
@@ -203,9 +206,11 @@ def safe_create_payloads(compacted: DataFrame, shop: DataFrame, products: DataFr
 
 def category_payloads(compacted: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """The category upsert payload: one entry per compacted category event with a name."""
-    routed = route_events(compacted.withColumn("fecha_actualizacion_stock", F.lit(None)))
-    cats = compacted.join(routed.filter(F.col("route") == "category").select("id"), "id", "left_semi")
-    d = (decoded if decoded is not None else decode_payloads(cats)).join(cats.select("id", "codigo_item"), "id")
+    cats = compacted.filter(F.col("tipo") == CATEGORY_TYPE)
+    routed = route_events(cats.withColumn("fecha_actualizacion_stock", F.lit(None)))
+    cats = cats.join(routed.select("id"), "id", "left_semi")
+    d = (decode_payloads(cats, keep=["codigo_item"]) if decoded is None
+         else decoded.join(cats.select("id", "codigo_item"), "id"))
     return d.filter(F.col("descripcion").isNotNull()).select(
         "id", strip_ws("codigo_item").try_cast("int").alias("cod_cat_local"),
         F.col("descripcion").alias("name"), F.col("woocommerce_id").alias("shop_id"))

@@ -9,13 +9,14 @@ one event per SKU with stock 0.  ``safe=True`` sends creates and updates
 together, builds creates the way the full sync does, keeps one event per
 store when compacting, and purges only events no newer than what was sent.
 
-The gates are one-row aggregates used as scalar subqueries, so the whole
-cycle stays one lazy plan.
+Whether categories go is settled first: where they do, no request for a product is
+worked out, as none would be sent.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,78 +44,76 @@ class CyclePlan:
 
 def plan_cycle(outbox: DataFrame, shop: DataFrame, products: DataFrame, prices: DataFrame,
                cfg: SyncConfig = SyncConfig(), lines: DataFrame | None = None,
-               categories: DataFrame | None = None, stock: DataFrame | None = None) -> CyclePlan:
-    # The cycle's events are bounded by the limit and feed every branch below:
-    # compute them once and cut the lineage there.
-    compacted = materialize(OB.compact_outbox(outbox, cfg.compact_limit, by_store=cfg.safe))
+               categories: DataFrame | None = None, stock: DataFrame | None = None,
+               scratch: str | None = None) -> CyclePlan:
+    """The plan of one cycle.
+
+    Without a limit on its events, a cycle can be as large as the outbox.  What several steps
+    read is then better kept as Parquet, compressed and read by column: in the folder
+    ``scratch``, where the next cycle's plan replaces it.
+    """
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        if scratch is None:
+            return materialize(rows)
+        rows.write.mode("overwrite").parquet(f"{scratch}/{name}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{scratch}/{name}")
+
+    compacted = keep(OB.compact_outbox(outbox, cfg.compact_limit, by_store=cfg.safe), "compacted")
     bounded = cfg.compact_limit is not None
-    routed = OB.route_events(compacted.withColumn("fecha_actualizacion_stock", F.lit(None)))
-    # Matching, decoding and the matched shop rows are bounded by the cycle's
-    # events and read by every branch: compute each once.
-    decoded = materialize(OB.decode_payloads(compacted))
-    matches = materialize(S.match_shop(compacted, shop))
-    shop_rows = materialize(shop.join(matches.select(F.col("shop_id").alias("id")).distinct(), "id", "left_semi"))
-    cat_payload = materialize(S.category_payloads(compacted, decoded))
-    has_categories = cat_payload.select(F.count(F.lit(1)) > 0).scalar()
+    cat_payload = keep(S.category_payloads(compacted), "categories")
+    products_go = F.lit(cat_payload.isEmpty())
+    all_matches = keep(S.match_shop(compacted, shop, keep=["tipo"]), "matches")
+    sendable, matches = compacted.where(products_go), all_matches.where(products_go)
+    shop_rows = keep(shop.join(matches.select(F.col("shop_id").alias("id")).distinct(), "id", "left_semi"), "shop")
 
     if cfg.safe:
         if lines is None or categories is None or stock is None:
             raise ValueError("safe mode builds creates from the full catalogue: pass lines, categories and stock")
-        creates = S.safe_create_payloads(compacted, shop, products, lines, categories, stock, prices, cfg)
+        creates = S.safe_create_payloads(sendable, shop, products, lines, categories, stock, prices, cfg)
     else:
-        creates = S.backfill_products(compacted, shop, products, prices, matches, decoded)
-    creates = materialize(creates)
+        creates = S.backfill_products(sendable, shop, products, prices, matches)
+    creates = keep(creates, "creates")
     has_creates = creates.select(F.count(F.lit(1)) > 0).scalar()
 
-    patches = [S.product_patches(compacted, shop_rows, matches, decoded),
-               S.price_patches(compacted, shop_rows, matches, decoded),
-               S.stock_patches(compacted, shop_rows, cfg.store, matches)]
-    noop = S.drop_noop_patches(*patches)
-    updates = patches[0].select("id", F.col("id").alias("id_event"), "shop_id", "changed", F.to_json(F.struct(
-        "name", "ean", "short_description", "low_stock_amount", "category_id")).alias("fields"))
-    for p, cols in ((patches[1], ["regular_price"]), (patches[2], ["stock_quantity"])):
-        updates = updates.unionByName(p.select("id", F.col("id").alias("id_event"), "shop_id", "changed",
-                                               F.to_json(F.struct(*cols)).alias("fields")))
-    updates = updates.filter(F.size("changed") > 0)
+    patches = [(S.product_patches(sendable, shop_rows, matches),
+                ["name", "ean", "short_description", "low_stock_amount", "category_id"]),
+               (S.price_patches(sendable, shop_rows, matches), ["regular_price"]),
+               (S.stock_patches(sendable, shop_rows, cfg.store, matches), ["stock_quantity"])]
+    patched = keep(reduce(DataFrame.unionByName, [
+        p.select("id", F.col("id").alias("id_event"), "shop_id", "changed", F.to_json(F.struct(*fields)).alias("fields"))
+        for p, fields in patches]), "patches")
+    noop = S.drop_noop_patches(patched)
+    updates = patched.filter(F.size("changed") > 0)
 
     created_skus = creates.select(F.col("sku").alias("_csku")).distinct()
-    named = cat_payload.select(F.col("id").alias("_cid"), F.lit(True).alias("_named"))
-    ev = (routed.join(matches.select("id", "action"), "id", "left")
-          .join(noop.select("id", F.col("sent").alias("patch_sent")), "id", "left")
-          .join(created_skus, F.col("sku") == F.col("_csku"), "left")
-          .join(named, F.col("id") == F.col("_cid"), "left"))
-    if not cfg.safe:
-        ev = ev.join(creates.select(F.col("id").alias("_fid")), F.col("id") == F.col("_fid"), "left")
-    products_go = ~has_categories
+    ev = (all_matches.join(noop.select("id", F.col("sent").alias("patch_sent")), "id", "left")
+          .join(created_skus, F.col("sku") == F.col("_csku"), "left"))
     is_create = F.col("action") == "create"
     is_update = F.col("action") == "update"
     patch_sent = F.coalesce(F.col("patch_sent"), F.lit(False))
     if cfg.safe:
-        send_product = products_go & ((is_create & F.col("_csku").isNotNull()) | (is_update & patch_sent))
+        send_product = (is_create & F.col("_csku").isNotNull()) | (is_update & patch_sent)
     else:
-        send_product = products_go & F.when(has_creates, is_create & F.col("_fid").isNotNull()) \
-            .otherwise(is_update & patch_sent)
-    ack_product = products_go & F.col("action").isNotNull()
-    is_cat = F.col("route") == "category"
-    cat_named = F.coalesce(F.col("_named"), F.lit(False))
-    sent = F.when(is_cat, cat_named).otherwise(send_product)
-    acked = F.when(is_cat, F.lit(True) if cfg.safe else cat_named).otherwise(ack_product)
-    events = materialize(ev.select("id", "tipo", "route", "sku",
-                                   F.when(is_cat, "category").otherwise(F.col("action")).alias("action"),
-                                   F.coalesce(sent, F.lit(False)).alias("sent"),
-                                   F.coalesce(acked, F.lit(False)).alias("acknowledged")))
+        ev = ev.join(creates.select(F.col("id").alias("_fid")), F.col("id") == F.col("_fid"), "left")
+        send_product = F.when(has_creates, is_create & F.col("_fid").isNotNull()).otherwise(is_update & patch_sent)
+    product_events = ev.select("id", "tipo", F.lit("product").alias("route"), "sku", "action",
+                               (products_go & F.coalesce(send_product, F.lit(False))).alias("sent"),
+                               products_go.alias("acknowledged"))
+    named = cat_payload.select(F.col("id").alias("_cid"))
+    category_events = compacted.where(F.col("tipo") == OB.CATEGORY_TYPE).withColumn("fecha_actualizacion_stock", F.lit(None))
+    category_events = OB.route_events(category_events).join(named, F.col("id") == F.col("_cid"), "left").select(
+        "id", "tipo", "route", "sku", F.lit("category").alias("action"), F.col("_cid").isNotNull().alias("sent"),
+        (F.lit(cfg.safe) | F.col("_cid").isNotNull()).alias("acknowledged"))
+    events = keep(product_events.unionByName(category_events), "events")
 
     acked_rows = compacted.join(events.filter("acknowledged").select("id"), "id", "left_semi")
-    product_acked = acked_rows.filter(F.col("tipo").isin(OB.PRODUCT_TYPES))
     if cfg.safe:
-        removed = OB.purge_outbox_bounded(outbox, product_acked, bounded)
-        send_creates = creates.filter(products_go)
+        removed = OB.purge_outbox_bounded(outbox, acked_rows, bounded, OB.SYNC_TYPES)
+        send_creates = creates
     else:
-        removed = OB.purge_outbox(outbox, product_acked, bounded)
+        removed = OB.purge_outbox(outbox, acked_rows, bounded).unionByName(
+            OB.purge_outbox(outbox, acked_rows, bounded, [OB.CATEGORY_TYPE])).distinct()
         send_creates = creates.join(events.filter("sent").select("id"), "id", "left_semi")
-    cat_acked = acked_rows.filter(F.col("tipo") == OB.CATEGORY_TYPE)
-    purge = OB.purge_outbox_bounded if cfg.safe else OB.purge_outbox
-    removed = removed.unionByName(purge(outbox, cat_acked, bounded, [OB.CATEGORY_TYPE])).distinct()
     send_updates = updates.join(events.filter("sent").select("id"), "id", "left_semi")
     return CyclePlan(events, cat_payload, send_creates, send_updates, removed)
 
@@ -195,7 +194,7 @@ class SyncState:
     def _read(self, name: str, schema: str) -> DataFrame:
         path, schema = f"{self.folder}/{name}", f"{schema}, cycle bigint"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).where(F.lit(False))  # known to be empty: joins with it cost nothing
         return self.spark.read.schema(schema).parquet(path).where(F.col("cycle").between(self.start, self.cycles))
 
     def _write(self, rows: DataFrame, name: str, cycle: int | None = None) -> None:
@@ -260,7 +259,8 @@ def sync_convergence(spark: SparkSession, tables, folder: str, cfg: SyncConfig =
         if cfg.safe else {}
     report = []
     for n in range(1, max_cycles + 1):
-        plan = plan_cycle(state.outbox(), state.shop(), tables.erp_products, tables.erp_prices, cfg, **dims)
+        plan = plan_cycle(state.outbox(), state.shop(), tables.erp_products, tables.erp_prices, cfg,
+                          scratch=f"{folder}/plan", **dims)
         counts = plan.events.agg(F.count(F.lit(1)).alias("events"), F.count_if("sent").alias("sent"),
                                  F.count_if("acknowledged").alias("acknowledged")).first()
         if counts["acknowledged"]:

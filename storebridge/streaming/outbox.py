@@ -83,7 +83,8 @@ def run_outbox_stream(spark: SparkSession, events: DataFrame, tables, state: str
         dims = dict(lines=tables.product_lines, categories=tables.web_categories, stock=tables.erp_stock) \
             if cfg.safe else {}
         for number in range(st.start + 1, st.start + CYCLES_PER_BATCH):
-            plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg, **dims)
+            plan = sync_cycle.plan_cycle(st.outbox(), st.shop(), tables.erp_products, tables.erp_prices, cfg,
+                                         scratch=f"{state}/plan", **dims)
             plan.events.write.mode("overwrite").parquet(f"{state}/cycles/cycle={number}")
             if plan.events.where("acknowledged").isEmpty():
                 return

@@ -92,3 +92,13 @@ def test_safe_convergence_drains_the_outbox(spark, sf0001, tmp_path):
                .filter("action = 'create'").collect()}
     erp = {r.coditm.strip() for r in t.erp_products.select("coditm").collect()}
     assert {s for s in created if s in erp} <= shop_skus
+
+
+def test_a_category_cycle_works_out_no_product_requests(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    plan = sync_cycle.plan_cycle(t.sync_outbox, t.shop_products, t.erp_products, t.erp_prices,
+                                 SyncConfig(safe=True, compact_limit=None), t.product_lines, t.web_categories, t.erp_stock,
+                                 scratch=str(tmp_path))
+    events = {(r.route, r.sent, r.acknowledged) for r in plan.events.collect()}
+    assert ("category", True, True) in events and {e for e in events if e[0] == "product"} == {("product", False, False)}
+    assert [spark.read.parquet(f"{tmp_path}/{kept}").count() for kept in ("shop", "creates", "patches")] == [0, 0, 0]
