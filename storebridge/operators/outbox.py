@@ -2,9 +2,9 @@
 
 The outbox is the largest table and very skewed (one SKU can carry a large
 share of all events), so nothing here groups rows into per-SKU lists or
-windows.  Compaction is a hash aggregation of ``max(id)`` per group, which
-combines map-side before the shuffle; the kept rows are then fetched back by
-id.  Everything a cycle acknowledges is bounded by the cycle's limit, so the
+windows.  Compaction is an aggregation per group, which combines map-side before
+the shuffle; with a limit it takes ``max(id)`` only and fetches the few kept rows
+back by id.  Everything a cycle acknowledges is bounded by the cycle's limit, so the
 sets that purges test against are broadcast with a known size bound.
 """
 
@@ -111,9 +111,13 @@ def compact_outbox(outbox: DataFrame, limit: int | None = 100, by_store: bool =
     earlier one of another store; ``by_store=True`` keeps one per store.
     ``limit=None`` keeps every group (the streaming form).
     """
-    kept = latest_ids(outbox, by_store)
-    if limit is not None:
-        kept = F.broadcast(kept.orderBy("id").limit(limit))
+    if limit is None:  # too many ids to send to every task: the rows travel once, with their groups
+        groups = _compactable(outbox).groupBy(item_key().alias("codigo_item"), "tipo", "crud",
+                                              *([F.col("codigo_tienda").alias("store")] if by_store else []))
+        newest = groups.agg(F.max(F.struct("id", "codigo_tienda", "stock", "infojson", "fecha_transaccion")).alias("r"))
+        return newest.select("r.id", "tipo", "crud", "codigo_item", "r.codigo_tienda", "r.stock", "r.infojson",
+                             "r.fecha_transaccion")
+    kept = F.broadcast(latest_ids(outbox, by_store).orderBy("id").limit(limit))
     rows = _compactable(outbox).join(kept, "id", "left_semi")
     return rows.select("id", "tipo", "crud", item_key().alias("codigo_item"), "codigo_tienda", "stock",
                        "infojson", "fecha_transaccion")

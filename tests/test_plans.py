@@ -7,6 +7,8 @@ import re
 import pytest
 
 from storebridge import jobs
+from storebridge.operators import outbox as OB
+from storebridge.sources.tables import Tables
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 JOBS = [f for name, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -56,3 +58,8 @@ def test_no_rows_funnel_into_one_task(spark, sf0001, job):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1].strip().lstrip(":+- ")
             assert re.match(r"(Hash|Sort)Aggregate\(keys?=\[(_range#\d+)?\]", child), child
+
+
+def test_compaction_without_a_limit_moves_the_outbox_once(spark, sf0001):
+    plan = _plan(OB.compact_outbox(Tables(spark, sf0001).sync_outbox, None, by_store=True))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
