@@ -29,3 +29,10 @@ def test_purge_runs_with_state_on_the_heap_by_default(heap_session, sf0001):
     purged = jobs.purge_confirmed(heap_session, sf0001).collect()
     pending = Tables(heap_session, sf0001).sync_outbox.where("fecha_actualizacion_stock is null").select("id").collect()
     assert purged and len({r.id for r in purged}) == len(purged) and {r.id for r in purged} <= {r.id for r in pending}
+
+
+def test_order_stream_accepts_what_the_batch_intake_accepts(heap_session, sf001):
+    def outcomes(job):
+        return sorted((r.delivery_id, r.order_id or 0, r.outcome) for r in job(heap_session, sf001).collect())
+
+    assert outcomes(jobs.order_stream) == outcomes(jobs.ingest_orders)
