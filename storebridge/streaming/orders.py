@@ -20,29 +20,34 @@ from storebridge.plans import intake
 from storebridge.session import materialize, rocksdb_state
 
 
-class SeenOrders(StatefulProcessor):
-    """Drops deliveries that came before and marks those whose order is known."""
+def seen_orders() -> StatefulProcessor:
+    """The stream's memory.  Spark also loads it in a worker that sees no files added to the
+    session; a class made in here travels whole instead of being imported there."""
+    class SeenOrders(StatefulProcessor):
+        """Drops deliveries that came before and marks those whose order is known."""
 
-    def init(self, handle) -> None:
-        # An order has a handful of deliveries, so one value holds all there is to know.
-        self.seen = handle.getValueState("seen", "known boolean, deliveries array<string>")
+        def init(self, handle) -> None:
+            # An order has a handful of deliveries, so one value holds all there is to know.
+            self.seen = handle.getValueState("seen", "known boolean, deliveries array<string>")
 
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.seen.update((True, []))
+        def handleInitialState(self, key, initialState, timerValues) -> None:
+            self.seen.update((True, []))
 
-    def handleInputRows(self, key, rows, timerValues):
-        known, earlier = self.seen.get() or (False, [])
-        seen, accepted = set(earlier), known
-        for row in rows:
-            if row.delivery_id not in seen:
-                seen.add(row.delivery_id)
-                accepted = accepted or row.verdict == "accepted" and row.order_id is not None
-                yield Row(**{**row.asDict(), "known": known})
-        if len(seen) > len(earlier):
-            self.seen.update((accepted, sorted(seen)))
+        def handleInputRows(self, key, rows, timerValues):
+            known, earlier = self.seen.get() or (False, [])
+            seen, accepted = set(earlier), known
+            for row in rows:
+                if row.delivery_id not in seen:
+                    seen.add(row.delivery_id)
+                    accepted = accepted or row.verdict == "accepted" and row.order_id is not None
+                    yield Row(**{**row.asDict(), "known": known})
+            if len(seen) > len(earlier):
+                self.seen.update((accepted, sorted(seen)))
 
-    def close(self) -> None:
-        pass
+        def close(self) -> None:
+            pass
+
+    return SeenOrders()
 
 
 def unseen_deliveries(deliveries: DataFrame, ledger: DataFrame, secret: str) -> DataFrame:
@@ -53,7 +58,7 @@ def unseen_deliveries(deliveries: DataFrame, ledger: DataFrame, secret: str) ->
         "key", F.coalesce(order("order_id"), F.concat(F.lit("delivery "), "delivery_id")))
     schema = StructType([*typed.schema, StructField("known", BooleanType())])
     first = ledger.select(order("order_id").alias("key")).groupBy("key")
-    return typed.groupBy("key").transformWithState(SeenOrders(), schema, "Append", "None", first)
+    return typed.groupBy("key").transformWithState(seen_orders(), schema, "Append", "None", first)
 
 
 def run_order_stream(spark: SparkSession, deliveries: DataFrame, tables, store_path: str, checkpoint: str,
